@@ -1,0 +1,59 @@
+"""Lookups of values in small ordered tables.
+
+``interval_lookup`` answers "which step of a cumulative distribution does this
+value fall on?" for many values at once: an as-of join. The distribution is
+one histogram reduced to its distinct values, a size that does not grow with
+the number of observations; its size is checked before it is broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Largest step table that is broadcast to every task.
+MAX_BROADCAST_STEPS = 1_000_000
+
+
+class StepTableTooLarge(ValueError):
+    """A step table exceeded the size that may be broadcast."""
+
+
+class interval_lookup:
+    """Cumulative step tables and as-of lookups into them."""
+
+    @staticmethod
+    def cumulative(pop: DataFrame, value: str, weight: str) -> DataFrame:
+        """Steps ``lo, hi, w, below, total`` of a distribution of distinct values.
+
+        ``below`` is the weight of all values under ``lo`` and ``hi`` the next
+        value (NULL for the last). A leading step with NULL ``lo`` covers
+        everything under the smallest value. The ordered window runs in one
+        task, which is why the step count is checked first.
+        """
+        n = pop.count()
+        if n > MAX_BROADCAST_STEPS:
+            raise StepTableTooLarge(
+                f"{n} distinct values exceed {MAX_BROADCAST_STEPS}; round the values first")
+        order = Window.orderBy(value)
+        running = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        whole = Window.partitionBy()
+        steps = pop.select(
+            F.col(value).cast("double").alias("lo"),
+            F.lead(value).over(order).cast("double").alias("hi"),
+            F.col(weight).cast("double").alias("w"),
+            F.coalesce(F.sum(weight).over(running), F.lit(0)).cast("double").alias("below"),
+            F.sum(weight).over(whole).cast("double").alias("total"),
+        )
+        first = pop.agg(F.min(value).cast("double").alias("hi"),
+                        F.coalesce(F.sum(weight), F.lit(0)).cast("double").alias("total"))
+        lead_in = first.select(F.lit(None).cast("double").alias("lo"), "hi",
+                               F.lit(0.0).alias("w"), F.lit(0.0).alias("below"), "total")
+        return steps.unionByName(lead_in)
+
+    @staticmethod
+    def lookup(left: DataFrame, value: str, steps: DataFrame) -> DataFrame:
+        """Each row of ``left`` with the step whose ``[lo, hi)`` holds ``left[value]``."""
+        cond = (((F.col("lo").isNull()) | (F.col(value) >= F.col("lo")))
+                & ((F.col("hi").isNull()) | (F.col(value) < F.col("hi"))))
+        return left.join(F.broadcast(steps), cond, "left")
