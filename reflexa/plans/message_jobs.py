@@ -144,8 +144,7 @@ def late_tolerant_tumbling_count(spark: SparkSession, tables_dir: str, size: str
     total of dropped rows as ``n_dropped_late``.
     """
     root = fresh_dir(spark, "late-counts")
-    tests = J.valid_test_stream(J.parsed_stream(_messages_stream(spark, tables_dir)))
-    q = J.late_tolerant_counts(tests, f"{root}/windows", f"{root}/checkpoint", size, watermark)
+    q = J.late_tolerant_counts(_messages_stream(spark, tables_dir), f"{root}/windows", f"{root}/checkpoint", size, watermark)
     J.await_all([q])
     dropped = J.dropped_by_watermark(q)
     return spark.read.parquet(f"{root}/windows").withColumn("n_dropped_late", F.lit(dropped).cast("bigint"))

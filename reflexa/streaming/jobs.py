@@ -133,15 +133,19 @@ def ingest_and_monitor(messages: DataFrame, archive_path: str, rejects_path: str
     return queries
 
 
-def late_tolerant_counts(tests: DataFrame, out: str, checkpoint: str, size: str = DEFAULT_SIZE,
+def late_tolerant_counts(messages: DataFrame, out: str, checkpoint: str, size: str = DEFAULT_SIZE,
                          watermark: str = "1 minute", available_now: bool = True) -> StreamingQuery:
-    """Event-time window counts in append mode: a window is written once, when it closes.
+    """Event-time window counts of valid tests in append mode: a window is written once, when it closes.
 
-    Tests arriving after the watermark passed their window are dropped; the
-    query's progress reports them as ``numRowsDroppedByWatermark``.
+    One watermark on the test time bounds both the deduplication of repeated
+    records (copies share their test time) and the window state. Tests
+    arriving after the watermark passed their window are dropped; the query's
+    progress reports them as ``numRowsDroppedByWatermark``.
     """
-    counts = (tests.withWatermark("datetime", watermark)
-              .groupBy(F.window("datetime", size).alias("w"))
+    tests = (valid_test_stream(parse_messages(messages))
+             .withWatermark("datetime", watermark)
+             .dropDuplicates([*RECORD_KEY, "datetime"]))
+    counts = (tests.groupBy(F.window("datetime", size).alias("w"))
               .agg(F.count(F.lit(1)).alias("n_tests"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_tests"))
     w = counts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
