@@ -86,6 +86,24 @@ FROM q LEFT JOIN m USING (request_id) GROUP BY 1, 2
 """
 
 
+ARCHIVE_MATCH_SEARCH_SQL = r"""
+WITH toks AS (
+  SELECT test_id, 'operationissue' AS field, list_distinct(regexp_extract_all(lower(operationissue), '[\p{L}\p{N}]+')) AS tk FROM reaction_tests
+  UNION ALL SELECT test_id, 'type', list_distinct(regexp_extract_all(lower(type), '[\p{L}\p{N}]+')) FROM reaction_tests
+  UNION ALL SELECT test_id, 'gender', list_distinct(regexp_extract_all(lower(gender), '[\p{L}\p{N}]+')) FROM reaction_tests),
+q AS (SELECT request_id, field, query_text, COALESCE(k, 10) AS k,
+             list_distinct(regexp_extract_all(lower(query_text), '[\p{L}\p{N}]+')) AS qt FROM search_requests),
+hits AS (SELECT q.request_id, q.k, t.test_id, CAST(len(list_intersect(q.qt, t.tk)) AS INTEGER) AS score
+         FROM q JOIN toks t ON q.field = t.field WHERE len(list_intersect(q.qt, t.tk)) > 0
+         UNION ALL
+         SELECT q.request_id, q.k, r.test_id, 1 FROM q JOIN reaction_tests r
+           ON q.field = 'medicalid' AND r.medicalid = q.query_text),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, test_id) AS INTEGER) AS rank
+           FROM hits)
+SELECT request_id, rank, test_id, score FROM ranked WHERE rank <= k
+"""
+
+
 def tests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "reaction_tests")
 

@@ -82,6 +82,16 @@ FROM histogram_lines GROUP BY file_name, line_no
 """
 
 
+HISTOGRAM_DATASET_COMPARE_SQL = f"""
+WITH m AS ({HISTOGRAM_WEIGHTED_MEAN_SQL}), d AS ({HISTOGRAM_WEIGHTED_MEDIAN_SQL}),
+s AS (SELECT m.dataset, m.weighted_mean, d.weighted_median FROM m JOIN d USING (dataset)),
+r AS (SELECT weighted_mean AS rm, weighted_median AS rd FROM s WHERE dataset = 'population-alltime')
+SELECT s.dataset, s.weighted_mean, s.weighted_median, s.weighted_mean - r.rm AS mean_diff,
+       s.weighted_median - r.rd AS median_diff
+FROM s LEFT JOIN r ON TRUE
+"""
+
+
 def bins_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "histogram_bins")
 

@@ -86,6 +86,30 @@ LEFT JOIN (SELECT day, type, COUNT(rt) AS n, AVG(rt) AS mean_rt FROM s GROUP BY
 """
 
 
+ISSUE_SAMPLE_STATS_SQL = r"""
+WITH t AS (SELECT trim(regexp_replace(lower(operationissue), '\s+', ' ', 'g')) AS issue, times FROM reaction_tests),
+s AS (SELECT issue, unnest(times) AS rt FROM t)
+SELECT a.issue, a.n_tests, CAST(COALESCE(b.n, 0) AS BIGINT) AS n_samples, b.mean, b.median
+FROM (SELECT issue, CAST(COUNT(*) AS BIGINT) AS n_tests FROM t GROUP BY 1) a
+LEFT JOIN (SELECT issue, COUNT(rt) AS n, AVG(rt) AS mean, MEDIAN(rt) AS median FROM s GROUP BY 1) b
+  ON a.issue IS NOT DISTINCT FROM b.issue
+"""
+
+SUBJECT_POPULATION_RANK_SQL = """
+WITH p AS (SELECT reactiontime, usercount FROM histogram_bins
+           WHERE dataset = 'population-alltime' AND reactiontime IS NOT NULL AND usercount >= 0),
+tot AS (SELECT SUM(usercount) AS total FROM p),
+m AS (SELECT medicalid, CAST(COUNT(rt) AS BIGINT) AS n_samples, AVG(rt) AS subject_mean
+      FROM (SELECT medicalid, unnest(times) AS rt FROM reaction_tests) GROUP BY 1)
+SELECT m.medicalid, m.n_samples, m.subject_mean,
+       CASE WHEN tot.total > 0 THEN
+         (COALESCE((SELECT SUM(usercount) FROM p WHERE p.reactiontime < m.subject_mean), 0)
+          + COALESCE((SELECT SUM(usercount) FROM p WHERE p.reactiontime = m.subject_mean), 0) / 2.0) / tot.total
+       END AS faster_share
+FROM m, tot
+"""
+
+
 def tests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "reaction_tests")
 

@@ -95,6 +95,73 @@ FROM reaction_tests WHERE type IN ('PreOperation', 'InOperation') GROUP BY medic
 """
 
 
+_POP_BINS = """
+SELECT reactiontime, usercount FROM histogram_bins
+WHERE dataset = 'population-2025-04' AND reactiontime IS NOT NULL AND usercount >= 0
+"""
+
+BASELINE_BLENDED_MEAN_SQL = f"""
+WITH p AS (SELECT SUM(reactiontime * usercount) / NULLIF(SUM(usercount), 0) AS population_mean FROM ({_POP_BINS})),
+a AS (SELECT SUM(list_sum(times)) / NULLIF(SUM(len(times)), 0) AS archive_mean FROM reaction_tests)
+SELECT CAST(population_mean AS DOUBLE) AS population_mean, CAST(archive_mean AS DOUBLE) AS archive_mean,
+       CAST(COALESCE((population_mean + archive_mean) / 2, population_mean, archive_mean) AS DOUBLE) AS baseline
+FROM p, a
+"""
+
+# The weighted median by cumulative counts: the mean of the values at the two middle ranks.
+BASELINE_BLENDED_MEDIAN_SQL = f"""
+WITH v AS (SELECT reactiontime, SUM(usercount) AS w FROM ({_POP_BINS}) GROUP BY 1 HAVING SUM(usercount) > 0),
+c AS (SELECT reactiontime, SUM(w) OVER (ORDER BY reactiontime) AS cum, SUM(w) OVER () AS n FROM v),
+p AS (SELECT (MIN(reactiontime) FILTER (WHERE cum >= (n + 1) // 2)
+              + MIN(reactiontime) FILTER (WHERE cum >= n // 2 + 1)) / 2.0 AS population_median FROM c),
+a AS (SELECT MEDIAN(rt) AS archive_median FROM (SELECT unnest(times) AS rt FROM reaction_tests))
+SELECT population_median, archive_median,
+       COALESCE((population_median + archive_median) / 2, population_median, archive_median) AS baseline
+FROM p, a
+"""
+
+_TUMBLING_MEANS = f"""
+SELECT {_WIN10} AS window_start, {_WIN10} + INTERVAL 10 SECOND AS window_end,
+       CAST(COUNT(*) AS BIGINT) AS n_tests, CAST(SUM(len(times)) AS BIGINT) AS n_samples,
+       COALESCE(SUM(list_sum(times)) / NULLIF(SUM(len(times)), 0), 0.0) AS mean_rt
+FROM reaction_tests GROUP BY 1, 2
+"""
+
+PREDICT_TUMBLING_MEAN_SQL = f"""
+SELECT w.*, b.baseline, (b.baseline + w.mean_rt) / 2 AS prediction
+FROM ({_TUMBLING_MEANS}) w, ({BASELINE_BLENDED_MEAN_SQL}) b
+"""
+
+PREDICT_SLIDING_MEAN_SQL = f"""
+SELECT w.*, (b.baseline + w.mean_rt) / 2 AS prediction
+FROM ({SLIDING_MEAN_SQL}) w, ({BASELINE_BLENDED_MEAN_SQL}) b
+"""
+
+PREDICT_TUMBLING_MEDIAN_SQL = f"""
+SELECT w.*, (b.baseline + w.median_rt) / 2 AS prediction
+FROM ({TUMBLING_MEDIAN_SQL}) w, ({BASELINE_BLENDED_MEDIAN_SQL}) b
+"""
+
+PREDICTION_BACKTEST_SQL = f"""
+WITH w AS (SELECT * FROM ({_TUMBLING_MEANS}) WHERE n_samples > 0),
+b AS ({BASELINE_BLENDED_MEAN_SQL})
+SELECT w.window_start, (b.baseline + w.mean_rt) / 2 AS prediction, nx.mean_rt AS next_mean,
+       (b.baseline + w.mean_rt) / 2 - nx.mean_rt AS error, abs((b.baseline + w.mean_rt) / 2 - nx.mean_rt) AS abs_error
+FROM w JOIN w nx ON nx.window_start = w.window_end, b
+"""
+
+DAILY_SUBJECT_STATS_SQL = """
+WITH t AS (SELECT medicalid, to_timestamp(floor(epoch_us(datetime) / 86400000000) * 86400) AS window_start, times
+           FROM reaction_tests),
+s AS (SELECT medicalid, window_start, unnest(times) AS rt FROM t)
+SELECT a.medicalid, a.window_start, a.window_start + INTERVAL 1 DAY AS window_end, a.n_tests,
+       CAST(COALESCE(b.n, 0) AS BIGINT) AS n_samples, COALESCE(b.mean_rt, 0.0) AS mean_rt, b.median_rt
+FROM (SELECT medicalid, window_start, CAST(COUNT(*) AS BIGINT) AS n_tests FROM t GROUP BY 1, 2) a
+LEFT JOIN (SELECT medicalid, window_start, COUNT(rt) AS n, AVG(rt) AS mean_rt, MEDIAN(rt) AS median_rt
+           FROM s GROUP BY 1, 2) b USING (medicalid, window_start)
+"""
+
+
 def tests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "reaction_tests")
 
