@@ -6,8 +6,9 @@ the same statistic over the archive, whatever their sample sizes: with
 weights ¼ population, ¼ archive, ½ current window.
 
 Baselines are one-row tables. They are computed in one aggregate over the
-union of both inputs (no join of two aggregates), and attached to window rows
-by a broadcast join on a constant key, a side of exactly one row.
+union of both inputs (no join of two aggregates). A prediction job fixes the
+baseline once: it reads the single value and attaches it to every window row
+as a literal, so the window plan has no join at all.
 """
 
 from __future__ import annotations
@@ -62,10 +63,22 @@ def median_baseline(bins: DataFrame, tests: DataFrame, population: str) -> DataF
             .withColumn("baseline", _midpoint(F.col("population_median"), F.col("archive_median"))))
 
 
-def attach_baseline(windows: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Every window row with the one-row baseline's ``baseline`` column."""
-    b = baseline.select("baseline", F.lit(0).alias("_k"))
-    return windows.withColumn("_k", F.lit(0)).join(F.broadcast(b), "_k", "left").drop("_k")
+class BaselineShapeError(ValueError):
+    """A baseline table did not hold exactly one row."""
+
+
+def baseline_value(baseline: DataFrame) -> float | None:
+    """The value of a one-row baseline table; an action over one aggregated row."""
+    rows = baseline.select("baseline").limit(2).collect()
+    if len(rows) != 1:
+        raise BaselineShapeError(f"a baseline holds one row, not {len(rows)}")
+    return rows[0][0]
+
+
+def attach_baseline(windows: DataFrame, baseline: DataFrame | float | None) -> DataFrame:
+    """Every window row with the fixed ``baseline`` value (a one-row table or the value itself)."""
+    value = baseline_value(baseline) if isinstance(baseline, DataFrame) else baseline
+    return windows.withColumn("baseline", F.lit(value).cast("double"))
 
 
 def predict(windows: DataFrame, baseline: DataFrame, value: str) -> DataFrame:

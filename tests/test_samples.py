@@ -17,7 +17,7 @@ T = ts("2016-11-03 21:00:00.000")
 
 
 def _t(i, mid, times, typ="PreOperation", issue="a", gender="Male", age=40):
-    return (i, mid, issue, age, gender, T, typ, list(times))
+    return (i, mid, issue, age, gender, T, typ, [float(x) for x in times])
 
 
 def test_demo_statistics(spark):
