@@ -1,4 +1,4 @@
-"""Column expressions that validate and type raw JSON text.
+"""Expressions and staged projections that validate and type raw JSON text.
 
 Everything here is a built-in Spark expression, evaluated in the JVM inside
 whole-stage code generation; no Python runs per row.
@@ -6,14 +6,12 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reflexa.schemas import TEST_FIELDS
 
-# JSON white space around a document: space, tab, line feed, carriage return.
-_JSON_WS = "[ \\t\\r\\n]*"
 # A JSON number, optionally padded with white space (as a quoted number may be).
 NUMBER_PATTERN = r"^\s*-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # A decimal integer with an optional sign and no padding.
@@ -29,25 +27,46 @@ RAW_TEST_SCHEMA = T.StructType(
 )
 
 
+def _json_trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n"))
+
+
 def is_json_object_text(text: Column) -> Column:
-    """True when the text is one JSON object, white space around it allowed."""
-    return text.rlike("^" + _JSON_WS + r"\{[\s\S]*\}" + _JSON_WS + "$")
+    """True when the text is one JSON object, white space around it allowed.
+
+    Checked by its first and last characters; ``from_json`` checks the rest.
+    """
+    t = _json_trimmed(text)
+    return t.startswith("{") & t.endswith("}")
 
 
 def is_json_array_text(text: Column) -> Column:
     """True when the text is one JSON array, white space around it allowed."""
-    return text.rlike("^" + _JSON_WS + r"\[[\s\S]*\]" + _JSON_WS + "$")
+    t = _json_trimmed(text)
+    return t.startswith("[") & t.endswith("]")
+
+
+def number_text(text: Column) -> Column:
+    """The number written in ``text`` as a double, or NULL unless it looks like a JSON number.
+
+    The pattern admits no NaN or Infinity spelling; only an overflow such as
+    ``1e400`` still yields an infinite value, which ``finite`` removes.
+    """
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
+def finite(d: Column) -> Column:
+    """``d`` if it is a finite double, else NULL (NaN fails the comparison)."""
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def finite_number(text: Column) -> Column:
-    """The number written in ``text`` as a double, or NULL unless it is finite."""
-    d = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    """The finite number written in ``text``, else NULL."""
+    return finite(number_text(text))
 
 
-def whole_count(text: Column) -> Column:
-    """A non-negative whole number written in ``text``, as a bigint, else NULL."""
-    d = finite_number(text)
+def whole_count(d: Column) -> Column:
+    """A finite double that is a non-negative whole number, as a bigint, else NULL."""
     return F.when((d >= 0) & (d == F.floor(d)) & (d < F.lit(9.2e18)), d.cast("bigint"))
 
 
@@ -79,54 +98,67 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def parse_test_json(value: Column) -> tuple[Column, Column]:
-    """Type one JSON test message.
+def type_test_messages(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``t`` (the seven typed fields) and ``reason`` (NULL when valid) to a frame of messages.
 
-    Returns ``(fields, reason)``: ``fields`` is a struct of the seven typed
-    fields and ``reason`` is NULL for a valid message, else why it was rejected.
     A valid message is one JSON object with all seven fields present and
     non-null; ``age`` an integer or a string of one; ``datetime`` exactly
     ``yyyy-MM-dd HH:mm:ss.SSS``; ``times`` an array of finite numbers or strings
     of them. Extra keys are ignored.
+
+    The work is staged in projections so that each message is parsed once and
+    each field typed once: a costly expression referenced more than once is
+    never inlined into the next projection.
     """
-    raw = F.from_json(value, RAW_TEST_SCHEMA)
-    age = strict_int(raw["age"])
-    dt = utc_timestamp(raw["datetime"])
-    samples = F.transform(raw["times"], finite_number)
-    times_ok = F.forall(samples, lambda x: x.isNotNull())
-
-    reason = F.when(value.isNull(), F.lit("null message"))
-    reason = reason.when(~is_json_object_text(value) | raw.isNull(), F.lit("not a JSON object"))
+    keep = [c for c in df.columns]
+    staged = df.select(*keep, F.from_json(F.col(value), RAW_TEST_SCHEMA).alias("_raw"),
+                       is_json_object_text(F.col(value)).alias("_obj"))
+    typed = staged.select(
+        *keep, "_raw", "_obj",
+        strict_int(F.col("_raw.age")).alias("_age"),
+        utc_timestamp(F.col("_raw.datetime")).alias("_dt"),
+        F.transform(F.transform(F.col("_raw.times"), number_text), finite).alias("_times"))
+    times_ok = F.forall(F.col("_times"), lambda x: x.isNotNull())
+    reason = F.when(F.col(value).isNull(), F.lit("null message"))
+    reason = reason.when(~F.col("_obj") | F.col("_raw").isNull(), F.lit("not a JSON object"))
     for f in TEST_FIELDS:
-        reason = reason.when(raw[f].isNull(), F.lit(f"missing or null field {f}"))
+        reason = reason.when(F.col(f"_raw.{f}").isNull(), F.lit(f"missing or null field {f}"))
     reason = (reason
-              .when(age.isNull(), F.lit("age is not an integer"))
-              .when(dt.isNull(), F.lit("datetime is not yyyy-MM-dd HH:mm:ss.SSS"))
+              .when(F.col("_age").isNull(), F.lit("age is not an integer"))
+              .when(F.col("_dt").isNull(), F.lit("datetime is not yyyy-MM-dd HH:mm:ss.SSS"))
               .when(~times_ok, F.lit("times holds a value that is not a finite number")))
-
     fields = F.struct(
-        raw["medicalid"].alias("medicalid"),
-        raw["operationissue"].alias("operationissue"),
-        age.alias("age"),
-        raw["gender"].alias("gender"),
-        dt.alias("datetime"),
-        raw["type"].alias("type"),
-        samples.alias("times"),
+        F.col("_raw.medicalid").alias("medicalid"),
+        F.col("_raw.operationissue").alias("operationissue"),
+        F.col("_age").alias("age"),
+        F.col("_raw.gender").alias("gender"),
+        F.col("_dt").alias("datetime"),
+        F.col("_raw.type").alias("type"),
+        F.col("_times").alias("times"),
     )
-    return fields, reason
+    return typed.select(*keep, fields.alias("t"), reason.alias("reason"))
 
 
-def parse_bin_pair(element: Column) -> tuple[Column, Column, Column]:
-    """Type one ``[reactiontime, usercount, ...]`` element of a histogram line.
+def type_bin_elements(df: DataFrame, element: str = "element") -> DataFrame:
+    """Add ``reactiontime``, ``usercount`` and ``pair_reason`` for one histogram element per row.
 
-    Returns ``(reactiontime, usercount, reason)``; ``reason`` is NULL when valid.
-    Quoted numbers pass and elements beyond the second are ignored.
+    The element must be an array of at least two values; the first a finite
+    number, the second a whole count of at least 0 (quoted forms allowed,
+    extra values ignored). Staged like ``type_test_messages``: the element is
+    parsed once and each value typed once.
     """
-    pair = F.from_json(element, "array<string>")
-    rt = finite_number(F.get(pair, 0))
-    uc = whole_count(F.get(pair, 1))
-    reason = (F.when(pair.isNull(), F.lit("element is not an array"))
-              .when(F.size(pair) < 2, F.lit("pair has fewer than two elements"))
-              .when(rt.isNull(), F.lit("reaction time is not a finite number"))
-              .when(uc.isNull(), F.lit("count is not a whole number of at least 0")))
-    return rt, uc, reason
+    keep = [c for c in df.columns]
+    pair = df.select(*keep, F.from_json(F.col(element), "array<string>").alias("_pair"))
+    raw = pair.select(*keep, F.col("_pair").isNull().alias("_not_array"), F.size("_pair").alias("_n"),
+                      number_text(F.get(F.col("_pair"), 0)).alias("_v0"),
+                      number_text(F.get(F.col("_pair"), 1)).alias("_v1"))
+    vals = raw.select(*keep, "_not_array", "_n", finite(F.col("_v0")).alias("_rt"),
+                      finite(F.col("_v1")).alias("_w"))
+    typed = vals.select(*keep, "_not_array", "_n", "_rt", whole_count(F.col("_w")).alias("_uc"))
+    reason = (F.when(F.col(element).isNull(), F.lit(None).cast("string"))
+              .when(F.col("_not_array"), F.lit("element is not an array"))
+              .when(F.col("_n") < 2, F.lit("pair has fewer than two elements"))
+              .when(F.col("_rt").isNull(), F.lit("reaction time is not a finite number"))
+              .when(F.col("_uc").isNull(), F.lit("count is not a whole number of at least 0")))
+    return typed.select(*keep, F.col("_rt").alias("reactiontime"), F.col("_uc").alias("usercount"),
+                        reason.alias("pair_reason"))

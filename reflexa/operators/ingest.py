@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reflexa.functions.parsing import format_utc, is_json_array_text, parse_bin_pair, parse_test_json, utc_date
+from reflexa.functions.parsing import format_utc, is_json_array_text, type_bin_elements, type_test_messages, utc_date
 from reflexa.functions.stats import exact_median
 from reflexa.schemas import RECORD_KEY, TEST_FIELDS
 
@@ -31,10 +31,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Keeps ``key``, ``value`` and ``timestamp`` for checks that need them. The
     caller decides whether to deduplicate records first.
     """
-    fields, reason = parse_test_json(F.col("value"))
-    return messages.select(
-        *RECORD_KEY, "key", "value", "timestamp",
-        fields.alias("t"), reason.alias("reason"))
+    return type_test_messages(messages.select(*RECORD_KEY, "key", "value", "timestamp"))
 
 
 def _flatten_tests(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -99,23 +96,24 @@ def parse_histogram_elements(lines: DataFrame, keep_empty: bool = False) -> Data
     ``keep_empty`` it still gives one row with NULL values, so that its data
     set is seen.
     """
-    arr = F.from_json(F.col("line"), "array<string>")
-    line_ok = is_json_array_text(F.col("line")) & arr.isNotNull()
-    staged = lines.select(
+    staged = lines.select("dataset", "line_no", "line", F.from_json(F.col("line"), "array<string>").alias("arr"))
+    checked = staged.select(
         "dataset", "line_no", "line",
-        F.when(line_ok, arr).alias("elements"),
-        F.when(~line_ok | F.col("line").isNull(), F.lit("line is not one JSON array")).alias("line_reason"))
-    exploded = staged.select(
-        "dataset", "line_no", "line", "line_reason",
+        F.when(is_json_array_text(F.col("line")) & F.col("arr").isNotNull(), F.col("arr")).alias("elements"))
+    # Only an unreadable line keeps its text, so element rows do not each carry the whole line.
+    exploded = checked.select(
+        "dataset", "line_no",
+        F.when(F.col("elements").isNull(), F.col("line")).alias("line"),
+        F.when(F.col("elements").isNull(), F.lit("line is not one JSON array")).alias("line_reason"),
         F.posexplode_outer("elements").alias("p", "element"))
-    rt, uc, pair_reason = parse_bin_pair(F.col("element"))
-    parsed = exploded.select(
+    typed = type_bin_elements(exploded, "element")
+    parsed = typed.select(
         "dataset", "line_no",
         F.when(F.col("p").isNotNull(), (F.col("p") + 1).cast("int")).alias("pos"),
-        F.when(F.col("line_reason").isNull(), rt).alias("reactiontime"),
-        F.when(F.col("line_reason").isNull(), uc).alias("usercount"),
+        F.when(F.col("line_reason").isNull(), F.col("reactiontime")).alias("reactiontime"),
+        F.when(F.col("line_reason").isNull(), F.col("usercount")).alias("usercount"),
         F.coalesce(F.col("element"), F.col("line")).alias("raw"),
-        F.coalesce(F.col("line_reason"), F.when(F.col("p").isNotNull(), pair_reason)).alias("reason"),
+        F.coalesce(F.col("line_reason"), F.col("pair_reason")).alias("reason"),
         (F.col("p").isNull() & F.col("line_reason").isNull()).alias("empty_line"),
     )
     return (parsed if keep_empty else parsed.filter(~F.col("empty_line"))).drop("empty_line")
