@@ -98,6 +98,18 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Fix each row's computed columns before a filter reads them.
+
+    Catalyst pushes a filter below the projections it reads from and inlines
+    their expressions; a ``reason`` column that refers to a parsed document
+    many times would then parse the document once per reference. Passing the
+    row through a one-element generator evaluates every column once; a filter
+    above it reads them as plain values and cannot be pushed past it.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def type_test_messages(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``t`` (the seven typed fields) and ``reason`` (NULL when valid) to a frame of messages.
 

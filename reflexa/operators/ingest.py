@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reflexa.functions.parsing import format_utc, is_json_array_text, type_bin_elements, type_test_messages, utc_date
+from reflexa.functions.parsing import (format_utc, is_json_array_text, settle, type_bin_elements, type_test_messages,
+                                      utc_date)
 from reflexa.functions.stats import exact_median
 from reflexa.schemas import RECORD_KEY, TEST_FIELDS
 
@@ -31,7 +32,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Keeps ``key``, ``value`` and ``timestamp`` for checks that need them. The
     caller decides whether to deduplicate records first.
     """
-    return type_test_messages(messages.select(*RECORD_KEY, "key", "value", "timestamp"))
+    return settle(type_test_messages(messages.select(*RECORD_KEY, "key", "value", "timestamp")))
 
 
 def _flatten_tests(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -116,6 +117,7 @@ def parse_histogram_elements(lines: DataFrame, keep_empty: bool = False) -> Data
         F.coalesce(F.col("line_reason"), F.col("pair_reason")).alias("reason"),
         (F.col("p").isNull() & F.col("line_reason").isNull()).alias("empty_line"),
     )
+    parsed = settle(parsed)
     return (parsed if keep_empty else parsed.filter(~F.col("empty_line"))).drop("empty_line")
 
 
