@@ -70,6 +70,24 @@ def capture_messages(messages: DataFrame, out: str, checkpoint: str,
     return _start(w, available_now, out)
 
 
+# Tasks that write one date of one micro-batch into the date-partitioned archive.
+WRITERS_PER_DATE = 8
+
+
+def cluster_by_date(tests: DataFrame, writers_per_date: int = WRITERS_PER_DATE) -> DataFrame:
+    """Gather a batch's rows of each test date into a few tasks before a date-partitioned write.
+
+    Without it every task writes a file for every date it holds, so a batch
+    spanning many dates (a replay of history) leaves tasks x dates small files.
+    Here each date goes to ``writers_per_date`` tasks, picked by a hash of the
+    record: a batch writes at most that many files per date, and a date that
+    holds most of a batch is still written by several tasks. No sampling pass
+    is needed, so the stateful stages above run once per batch.
+    """
+    salt = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(writers_per_date))
+    return tests.repartition(F.col("test_date"), salt)
+
+
 def archive_sink(messages: DataFrame, archive_path: str, checkpoint: str,
                  rejects_path: str | None = None, rejects_checkpoint: str | None = None,
                  available_now: bool = True, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> list[StreamingQuery]:
@@ -80,7 +98,7 @@ def archive_sink(messages: DataFrame, archive_path: str, checkpoint: str,
     checkpoint neither loses nor repeats a record.
     """
     parsed = parsed_stream(messages, dedupe_delay)
-    tests = valid_test_stream(parsed).withColumn("test_date", utc_date(F.col("datetime")))
+    tests = cluster_by_date(valid_test_stream(parsed).withColumn("test_date", utc_date(F.col("datetime"))))
     w = (tests.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .partitionBy("test_date").outputMode("append"))
     queries = [_start(w, available_now, archive_path)]
