@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reflexa.functions.text import tokens
 from reflexa.schemas import ARCHIVE_COLUMNS, TEST_FIELDS
+from reflexa.session import fresh_dir
 
 DEFAULT_K = 10
 TOKEN_FIELDS = ("operationissue", "type", "gender")
@@ -136,16 +138,58 @@ def apply_changes(archive: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
     return result, ignored_changes(archive, keyed)
 
 
-def ignored_changes(archive: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Updates and deletes that, in change order, found no test to act on."""
-    ordered = Window.partitionBy("test_id").orderBy("changed_at", "change_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = keyed.join(archive.select("test_id", F.lit(True).alias("in_archive")), "test_id", "left")
-    last_reset = F.last(F.when(F.col("action").isin("index", "delete"), F.col("action")), ignorenulls=True).over(ordered)
-    with_state = marks.withColumn("prior", last_reset)
-    present_before = F.when(F.col("prior").isNotNull(), F.col("prior") == "index").otherwise(
-        F.coalesce(F.col("in_archive"), F.lit(False)))
-    return (with_state.filter(F.col("action").isin("update", "delete") & ~present_before)
-            .select("change_id", "test_id", "action", "changed_at"))
+def ignored_changes(archive: DataFrame, keyed: DataFrame, slices: int | None = None) -> DataFrame:
+    """Updates and deletes that, in change order, found no test to act on.
+
+    A change finds its test absent when the last index or delete before it
+    was a delete, or when there was none and the archive lacks the id.
+    ``slices`` fixes the number of ordered slices (see ``_prior_resets``).
+    """
+    acting = _prior_resets(keyed, slices).filter(F.col("action").isin("update", "delete"))
+    after_delete = acting.filter(F.col("prior") == "delete")
+    never_there = (acting.filter(F.col("prior").isNull())
+                   .join(archive.select("test_id"), "test_id", "left_anti"))
+    return after_delete.unionByName(never_there).select("change_id", "test_id", "action", "changed_at")
+
+
+def _prior_resets(keyed: DataFrame, slices: int | None = None) -> DataFrame:
+    """Each change with ``prior``: the action of the last index or delete before it on its id, else NULL.
+
+    A window per id would sort every change of an id in one task, however
+    many there are. Instead the changes are range-partitioned on (id, time,
+    change id) into slices, pinned in a staged table: the range bounds are
+    sampled over the whole order, so an id with many changes spans several
+    slices. The last reset is found within each (id, slice), and one summary
+    row per (id, slice) carries a slice's last reset into the later slices of
+    its id; an id has at most one summary row per slice. By default adaptive
+    execution sizes the slices; ``slices`` fixes their number.
+    """
+    spark = keyed.sparkSession
+    staged = fresh_dir(spark, "change-slices")
+    (keyed.select("change_id", "test_id", "action", "changed_at")
+     .repartitionByRange(*([slices] if slices else []), "test_id", "changed_at", "change_id")
+     .withColumn("slice", F.spark_partition_id())
+     .write.parquet(staged))
+    sliced = spark.read.schema(_SLICE_SCHEMA).parquet(staged)
+    reset = F.when(F.col("action").isin("index", "delete"), F.col("action"))
+    before = (Window.partitionBy("test_id", "slice").orderBy("changed_at", "change_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = sliced.withColumn("local_prior", F.last(reset, ignorenulls=True).over(before))
+    summary = sliced.groupBy("test_id", "slice").agg(
+        F.max_by(reset, F.when(reset.isNotNull(), _order())).alias("slice_last"))
+    earlier = Window.partitionBy("test_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("test_id", "slice", F.last("slice_last", ignorenulls=True).over(earlier).alias("carried"))
+    return (local.join(carry, ["test_id", "slice"])
+            .withColumn("prior", F.coalesce(F.col("local_prior"), F.col("carried"))))
+
+
+_SLICE_SCHEMA = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("test_id", T.LongType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("slice", T.IntegerType()),
+])
 
 
 # ---------------------------------------------------------------- duplicates

@@ -55,9 +55,14 @@ def load_histograms(bins: DataFrame, table_path: str) -> None:
     Dynamic partition overwrite replaces exactly the data sets present in
     ``bins``; other data sets stay as they were, and a rerun of the same load
     gives the same content instead of a second copy.
+
+    Rows are range-partitioned on (dataset, reactiontime): each task writes a
+    contiguous run of data sets, so the load leaves about one file per task
+    plus one per data set, and a data set larger than a task's share is
+    split over several tasks instead of landing in one.
     """
     (bins.select("dataset", "reactiontime", "usercount")
-     .repartition("dataset")
+     .repartitionByRange("dataset", "reactiontime")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset").parquet(table_path))
 

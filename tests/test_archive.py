@@ -115,6 +115,26 @@ def test_apply_changes_matches_sequential_model(spark):
         assert sorted(r.change_id for r in ignored.collect()) == sorted(want_ignored), seed
 
 
+def test_ignored_changes_with_one_hot_id(spark):
+    rnd = random.Random(11)
+    # Odd rows: id 2 is archived twice, and id 1 receives most of the changes.
+    archive = [_test(1, "s1", "a"), _test(2, "s2", "b"), _test(2, "s2", "b"), _test(3, "s3", None)]
+    changes = []
+    for c in range(300):
+        tid = 1 if c % 10 < 7 else rnd.choice([2, 3, 4])
+        action = rnd.choice(["update", "update", "delete", "index"])
+        at = T0 + dt.timedelta(seconds=rnd.randint(0, 40))
+        fields = (f"n{c}", None, None, None, None, None, None) if action != "delete" else (None,) * 7
+        changes.append((1000 + c, tid, action, at) + fields)
+    ch = changes_df(spark, changes)
+    keyed = ch.filter(F.col("test_id").isNotNull())
+    slices = A._prior_resets(keyed, slices=8).filter(F.col("test_id") == 1).select("slice").distinct().count()
+    assert slices > 1
+    _, want_ignored = _simulate([r for i, r in enumerate(archive) if i != 2], changes)
+    got = [r.change_id for r in A.ignored_changes(tests_df(spark, archive), keyed, slices=8).collect()]
+    assert sorted(got) == sorted(want_ignored)
+
+
 def test_upsert_patch_delete(spark):
     archive, changes = _random_case(7)
     arch, ch = tests_df(spark, archive), changes_df(spark, changes)
