@@ -86,16 +86,17 @@ def window_partials(tests: DataFrame, size: str = DEFAULT_SIZE, slide: str | Non
     Rows with NULL ``rt`` carry test counts; the others carry how many samples
     of value ``rt`` the window holds. Whole-millisecond samples have few
     distinct values per window, so the summary is much smaller than the input.
+
+    Each test contributes one NULL marker ahead of its samples, so a single
+    aggregate over ``(window, rt)`` counts both, and a stream's micro-batch
+    is read and deduplicated once.
     """
     w = _window(time_col, size, slide).alias("window")
-    rows = explode_samples(tests.select(*by, w, "times"), keep=[*by, "window"])
-    tests_part = (rows.filter(F.coalesce(F.col("pos"), F.lit(0)) == 0)
-                  .groupBy(*by, "window").agg(F.count(F.lit(1)).alias("cnt"))
-                  .withColumn("rt", F.lit(None).cast("double")))
-    values_part = (rows.filter(F.col("rt").isNotNull())
-                   .groupBy(*by, "window", "rt").agg(F.count(F.lit(1)).alias("cnt")))
-    cols = [*by, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rt", "cnt"]
-    return tests_part.select(*cols).unionByName(values_part.select(*cols))
+    marked = F.concat(F.array(F.lit(None).cast("double")), F.col("times"))
+    rows = tests.select(*by, w, F.explode(marked).alias("rt"))
+    counts = rows.groupBy(*by, "window", "rt").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.select(*by, F.col("window.start").alias("window_start"),
+                         F.col("window.end").alias("window_end"), "rt", "cnt")
 
 
 def merge_partials(partials: DataFrame, stats: Sequence[str] = ("n_tests",),

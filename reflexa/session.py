@@ -44,8 +44,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor can reach (HDFS, object
-    store). Only when the session names none, as in a local test session, a
-    fresh local folder is taken and registered as the checkpoint folder.
+    store), and a session that names none is refused. Only a local session
+    (``local`` master) without one gets a fresh local folder, registered as
+    its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -54,6 +55,8 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage every executor can reach")
         root = tempfile.mkdtemp(prefix="reflexa-")
         spark.conf.set("spark.checkpoint.dir", root)
         try:
