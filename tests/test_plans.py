@@ -57,3 +57,26 @@ def test_prediction_fixes_the_baseline_without_a_join(spark, sf0001):
 def test_median_is_aggregated_partially(spark, sf0001):
     plan = _plan(SJ.subject_sample_stats(spark, sf0001))
     assert "partial_percentile" in plan or "partial_median" in plan
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_messages_are_parsed_once(spark, sf0001):
+    from reflexa.operators.ingest import parse_tests
+    tests, rejects = parse_tests(MJ.messages_table(spark, sf0001))
+    for df in (tests, rejects):
+        assert _optimized(df).count("from_json(") == 1
+
+
+def test_histogram_elements_are_parsed_once(spark, sf0001):
+    plan = _optimized(HJ.histogram_parse(spark, sf0001))
+    # The line is parsed once, then each of its elements once.
+    assert plan.count("from_json(") == 2
+
+
+def test_window_summary_reads_each_batch_once(spark, sf0001):
+    from reflexa.operators.windows import window_partials
+    plan = _plan(window_partials(WJ.tests_table(spark, sf0001), slide="3 seconds"))
+    assert plan.count("FileScan") == 1
