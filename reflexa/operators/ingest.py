@@ -46,7 +46,11 @@ def parse_tests(messages: DataFrame, dedupe: bool = True) -> tuple[DataFrame, Da
     ``rejects`` has the coordinates, the raw text and a reason.
     """
     src = distinct_records(messages) if dedupe else messages
-    parsed = parse_messages(src)
+    return split_parsed(parse_messages(src))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(tests, rejects)`` of parsed records, as ``parse_tests`` returns them."""
     tests = _flatten_tests(parsed.filter(F.col("reason").isNull()))
     rejects = parsed.filter(F.col("reason").isNotNull()).select(
         *RECORD_KEY, F.col("value").alias("raw"), "reason")

@@ -42,9 +42,15 @@ def tests_parse(spark: SparkSession, tables_dir: str, quarantine: str | None = N
                 fail_fast: bool = False) -> DataFrame:
     """Valid typed tests of the topic; rejects with raw text and reason go to quarantine.
 
-    With ``fail_fast`` the job stops at the first reject instead.
+    With ``fail_fast`` the job stops at the first reject instead. The topic
+    is parsed once into a staged table under the shared folder (raw text kept
+    only for rejects); the quarantine and the returned tests both read it.
     """
-    tests, rejects = I.parse_tests(messages_table(spark, tables_dir))
+    parsed = I.parse_messages(I.distinct_records(messages_table(spark, tables_dir)))
+    staged = fresh_dir(spark, "parsed-messages")
+    parsed.select(*RECORD_KEY, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+                  "t", "reason").write.parquet(staged)
+    tests, rejects = I.split_parsed(spark.read.parquet(staged))
     if fail_fast:
         I.fail_fast(rejects)
     rejects.write.mode("overwrite").parquet(quarantine or fresh_dir(spark, "message-rejects"))
