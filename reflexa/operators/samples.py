@@ -17,6 +17,7 @@ from reflexa.functions.parsing import utc_date
 from reflexa.functions.stats import exact_median, explode_samples, mean_or_zero, n_samples, n_tests
 from reflexa.functions.text import normalize_space
 from reflexa.operators.joins import interval_lookup
+from reflexa.operators.quantiles import exact_medians, join_on_keys
 
 SAMPLE_STATS = ("n_tests", "n_samples", "mean", "variance", "stddev", "median", "min_rt", "max_rt")
 
@@ -48,12 +49,19 @@ def describe(tests: DataFrame, by: Sequence[Column | str] = (),
     ``stats`` picks from n_tests, n_samples, mean, mean_or_zero, variance,
     stddev, median, min_rt and max_rt; ``names`` renames output columns.
     Variance and standard deviation are population figures (divide by n).
+    The median comes from ``exact_medians``, which stays exact and
+    distributed for groups of any size and any number of distinct values.
     """
     names = names or {}
     by_cols = [F.col(b) if isinstance(b, str) else b for b in by]
     rows = explode_samples(tests.select(*by_cols, "times"), keep=[c for c in tests.select(*by_cols).columns])
     group_names = rows.columns[:-2]
-    return rows.groupBy(*group_names).agg(*[_EXPRS[s]().alias(names.get(s, s)) for s in stats])
+    others = [s for s in stats if s != "median"] or ["n_tests"]
+    agg = rows.groupBy(*group_names).agg(*[_EXPRS[s]().alias(f"_s_{s}") for s in others])
+    if "median" in stats:
+        agg = join_on_keys(agg, exact_medians(rows, "rt", group_names).withColumnRenamed("median", "_s_median"),
+                           group_names)
+    return agg.select(*group_names, *[F.col(f"_s_{s}").alias(names.get(s, s)) for s in stats])
 
 
 def by_issue(tests: DataFrame) -> DataFrame:

@@ -101,3 +101,33 @@ def test_learned_model_beats_constant_guess(spark, sf001):
     assert pred.count() > 0
     # A constant guess at the held-out mean scores the variance; the model must do better.
     assert stats.mse < stats.var
+
+
+def test_exact_medians_both_methods_match_a_sort(spark):
+    import random
+    import statistics
+
+    from reflexa.operators.quantiles import exact_medians
+
+    rnd = random.Random(5)
+    rows = []
+    # Odd rows: one hot group with fractional values, a NULL group, a group of one repeated value,
+    # groups of even and odd size, and NULL values that must be ignored.
+    rows += [("hot", round(rnd.uniform(100, 900), 3)) for _ in range(2001)]
+    rows += [(None, float(v)) for v in (5, 1, 4, 2)]
+    rows += [("same", 300.0)] * 7
+    rows += [("even", float(v)) for v in (10, 40, 20, 30)]
+    rows += [("odd", float(v)) for v in (3, 1, 2)]
+    rows += [("odd", None), ("nulls_only", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    want = {}
+    for g, v in rows:
+        if v is not None:
+            want.setdefault(g, []).append(v)
+    want = {g: statistics.median(vs) for g, vs in want.items()}
+    for kwargs in ({}, {"max_values": 3, "slices": 8}):
+        got = {r.g: r.median for r in exact_medians(df, "v", ["g"], **kwargs).collect()}
+        assert set(got) == set(want), kwargs
+        assert all(math.isclose(got[g], want[g], rel_tol=1e-12) for g in want), (kwargs, got, want)
+        whole = exact_medians(df, "v", (), **kwargs).collect()[0].median
+        assert math.isclose(whole, statistics.median([v for _, v in rows if v is not None]), rel_tol=1e-12)
