@@ -5,8 +5,8 @@ The baseline itself is the midpoint of a population histogram statistic and
 the same statistic over the archive, whatever their sample sizes: with
 weights ¼ population, ¼ archive, ½ current window.
 
-Baselines are one-row tables. They are computed in one aggregate over the
-union of both inputs (no join of two aggregates). A prediction job fixes the
+Baselines are one-row tables. The mean baseline is one aggregate over the
+union of both inputs; the median baseline joins two one-row aggregates. A prediction job fixes the
 baseline once: it reads the single value and attaches it to every window row
 as a literal, so the window plan has no join at all.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reflexa.functions.stats import array_sum
 from reflexa.operators.histogram import is_valid_bin
+from reflexa.operators.quantiles import exact_medians, join_on_keys
 from reflexa.schemas import IN_OPERATION, PRE_OPERATION
 
 
@@ -26,26 +27,21 @@ def _midpoint(a: Column, b: Column) -> Column:
     return F.coalesce((a + b) / 2.0, a, b)
 
 
-def _baseline_inputs(bins: DataFrame, tests: DataFrame, population: str, samples: bool) -> DataFrame:
-    """Population bins and archive data in one frame, tagged by side."""
+def _baseline_inputs(bins: DataFrame, tests: DataFrame, population: str) -> DataFrame:
+    """Population bins and per-test sample sums and counts in one frame, tagged by side."""
     pop = (bins.filter((F.col("dataset") == population) & is_valid_bin())
            .select(F.lit("pop").alias("side"),
                    F.col("reactiontime").alias("v"), F.col("usercount").alias("w"),
                    F.lit(None).cast("double").alias("s"), F.lit(None).cast("bigint").alias("n")))
-    if samples:
-        arch = tests.select(F.lit("arch").alias("side"), F.explode("times").alias("v"),
-                            F.lit(1).cast("bigint").alias("w"),
-                            F.lit(None).cast("double").alias("s"), F.lit(None).cast("bigint").alias("n"))
-    else:
-        arch = tests.select(F.lit("arch").alias("side"), F.lit(None).cast("double").alias("v"),
-                            F.lit(None).cast("bigint").alias("w"),
-                            array_sum(F.col("times")).alias("s"), F.size("times").cast("bigint").alias("n"))
+    arch = tests.select(F.lit("arch").alias("side"), F.lit(None).cast("double").alias("v"),
+                        F.lit(None).cast("bigint").alias("w"),
+                        array_sum(F.col("times")).alias("s"), F.size("times").cast("bigint").alias("n"))
     return pop.unionByName(arch)
 
 
 def mean_baseline(bins: DataFrame, tests: DataFrame, population: str) -> DataFrame:
     """One row: population weighted mean, archive pooled mean and their midpoint."""
-    u = _baseline_inputs(bins, tests, population, samples=False)
+    u = _baseline_inputs(bins, tests, population)
     is_pop = F.col("side") == "pop"
     pop_mean = F.try_divide(F.sum(F.when(is_pop, F.col("v") * F.col("w"))), F.sum(F.when(is_pop, F.col("w"))))
     arch_mean = F.try_divide(F.sum(F.when(~is_pop, F.col("s"))), F.sum(F.when(~is_pop, F.col("n"))))
@@ -54,12 +50,17 @@ def mean_baseline(bins: DataFrame, tests: DataFrame, population: str) -> DataFra
 
 
 def median_baseline(bins: DataFrame, tests: DataFrame, population: str) -> DataFrame:
-    """One row: population weighted median, archive exact median and their midpoint."""
-    u = _baseline_inputs(bins, tests, population, samples=True)
-    is_pop = F.col("side") == "pop"
-    pop_med = F.percentile(F.when(is_pop, F.col("v")), F.lit(0.5), F.when(is_pop, F.col("w")).otherwise(F.lit(0)))
-    arch_med = F.percentile(F.when(~is_pop, F.col("v")), F.lit(0.5), F.when(~is_pop, F.col("w")).otherwise(F.lit(0)))
-    return (u.agg(pop_med.alias("population_median"), arch_med.alias("archive_median"))
+    """One row: population weighted median, archive exact median and their midpoint.
+
+    The population side is one histogram, weighted by its counts; the archive
+    median pools every sample and comes from ``exact_medians``, which never
+    needs all distinct sample values in one task.
+    """
+    pop = (bins.filter((F.col("dataset") == population) & is_valid_bin())
+           .agg(F.percentile(F.col("reactiontime"), F.lit(0.5), F.col("usercount")).alias("population_median")))
+    samples = tests.select(F.explode("times").alias("rt"))
+    arch = exact_medians(samples, "rt").withColumnRenamed("median", "archive_median")
+    return (join_on_keys(pop, arch, ())
             .withColumn("baseline", _midpoint(F.col("population_median"), F.col("archive_median"))))
 
 
