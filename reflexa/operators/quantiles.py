@@ -1,4 +1,4 @@
-"""Exact medians of groups of any size and any number of distinct values.
+"""Exact medians and ordered running sums over groups of any size.
 
 ``percentile`` keeps one counter per distinct value of a group and merges
 them in one task, in memory. That is cheap while a group holds few distinct
@@ -9,9 +9,9 @@ group's count of distinct values then decides the method:
 
 * up to ``max_values`` distinct values, a weighted ``percentile`` over the
   counts, whose buffer holds at most that many entries;
-* beyond it, a prefix sum over the counts in value order, computed on
-  range-partitioned slices so that no group needs to fit in one task, and a
-  final aggregate that picks the middle value or values.
+* beyond it, a prefix sum over the counts in value order (``running_sums``,
+  computed on range-partitioned slices so that no group needs to fit in one
+  task), and a final aggregate that picks the middle value or values.
 
 Both give the exact median: the middle value, or the mean of the middle two
 for an even count.
@@ -56,33 +56,52 @@ def exact_medians(rows: DataFrame, value: str, by: Sequence[str] = (), max_value
 
 
 def _sliced_medians(counts: DataFrame, value: str, keys: list[str], slices: int | None) -> DataFrame:
-    """Medians from ``(*keys, value, cnt)`` by a prefix sum over range-partitioned slices."""
-    spark = counts.sparkSession
-    staged = fresh_dir(spark, "value-slices")
-    (counts.repartitionByRange(*([slices] if slices else []), *keys, value)
-     .withColumn("slice", F.spark_partition_id())
-     .write.parquet(staged))
-    sliced = spark.read.parquet(staged)
-    within = (Window.partitionBy(*keys, "slice").orderBy(value)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = sliced.withColumn("local_cum", F.sum("cnt").over(within))
-    summary = sliced.groupBy(*keys, "slice").agg(F.sum("cnt").alias("slice_n"))
-    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *[F.col(k).alias(f"_c_{k}") for k in keys], F.col("slice").alias("_c_slice"),
-        F.coalesce(F.sum("slice_n").over(earlier), F.lit(0)).alias("offset"),
-        F.sum("slice_n").over(Window.partitionBy(*keys)).alias("n"))
-    on = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys] + [F.col("slice") == F.col("_c_slice")]
-    ranked = local.join(carry, on)
-    pos = F.col("local_cum") + F.col("offset")
-    low_rank = F.floor((F.col("n") + 1) / 2)
-    high_rank = F.floor(F.col("n") / 2) + 1
+    """Medians from ``(*keys, value, cnt)`` by a prefix sum of counts in value order."""
+    ranked = running_sums(counts, [value], "cnt", keys, slices)
+    pos, n = F.col("running"), F.col("group_total")
+    low_rank = F.floor((n + 1) / 2)
+    high_rank = F.floor(n / 2) + 1
     picks = ranked.groupBy(*keys).agg(
         F.min(F.when(pos >= low_rank, F.col(value))).alias("low"),
         F.min(F.when(pos >= high_rank, F.col(value))).alias("high"))
     return picks.select(*keys, (F.col("low") + (F.col("high") - F.col("low")) * 0.5).alias("median"))
 
 
+def running_sums(rows: DataFrame, order: Sequence[str], weight: str, keys: Sequence[str] = (),
+                 slices: int | None = None) -> DataFrame:
+    """Each row with ``running`` (the sum of ``weight`` up to and including it in ``order``
+    within its ``keys`` group) and ``group_total``.
+
+    Rows tied in ``order`` are summed in any order among themselves. The rows
+    are range-partitioned on (keys, order) into slices pinned in a staged
+    table: the range bounds are sampled over the whole order, so a large group
+    spans several slices. Sums run within each (group, slice); one summary row
+    per (group, slice) carries the slice totals into later slices, so no group
+    needs to fit in one task. ``slices`` fixes the number of slices; by
+    default adaptive execution sizes them.
+    """
+    spark = rows.sparkSession
+    keys = list(keys)
+    staged = fresh_dir(spark, "ordered-slices")
+    (rows.repartitionByRange(*([slices] if slices else []), *keys, *order)
+     .withColumn("_slice", F.spark_partition_id())
+     .write.parquet(staged))
+    sliced = spark.read.parquet(staged)
+    within = (Window.partitionBy(*keys, "_slice").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = sliced.withColumn("_local", F.sum(weight).over(within))
+    summary = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_slice_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_slice").alias("_c_slice"),
+        F.coalesce(F.sum("_slice_sum").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_slice_sum").over(Window.partitionBy(*keys)).alias("group_total"))
+    on = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys] + [F.col("_slice") == F.col("_c_slice")]
+    out = [c for c in rows.columns]
+    return (local.join(carry, on)
+            .select(*out, (F.col("_local") + F.col("_offset")).alias("running"), "group_total"))
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` treating NULL keys as equal, keeping the left key columns."""
     if not keys:

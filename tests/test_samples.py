@@ -48,16 +48,20 @@ def test_population_rank_against_brute_force(spark):
     pop = [(100.0, 10), (200.0, 30), (250.0, 0), (300.0, 60), (None, 5), (300.0, -1)]
     df = tests_df(spark, [_t(1, "low", [50.0]), _t(2, "at", [200.0]), _t(3, "mid", [240.0, 260.0]),
                           _t(4, "top", [999.0]), _t(5, "none", [])])
-    got = {r[0]: r[3] for r in rows_of(S.population_rank(df, bins(spark, [("p",) + b for b in pop]), "p"))}
     valid = [(v, w) for v, w in pop if v is not None and w >= 0]
     total = sum(w for _, w in valid)
 
     def share(m):
         return (sum(w for v, w in valid if v < m) + sum(w for v, w in valid if v == m) / 2) / total
-    assert got == {"low": share(50.0), "at": share(200.0), "mid": share(250.0), "top": share(999.0)}
-    assert got["at"] == 0.25
-    none = {r[0]: r[3] for r in rows_of(S.population_rank(df, bins(spark, [("q", 1.0, 0)]), "q"))}
-    assert set(none.values()) == {None}
+    # max_steps=0 takes the running-sum method instead of the broadcast step table.
+    for kwargs in ({}, {"max_steps": 0}):
+        ranked = S.population_rank(df, bins(spark, [("p",) + b for b in pop]), "p", **kwargs)
+        got = {r[0]: r[3] for r in rows_of(ranked)}
+        assert got == {"low": share(50.0), "at": share(200.0), "mid": share(250.0), "top": share(999.0)}, kwargs
+        assert got["at"] == 0.25
+        assert {r.medicalid: r.subject_mean for r in ranked.collect()}["mid"] == 250.0
+        none = {r[0]: r[3] for r in rows_of(S.population_rank(df, bins(spark, [("q", 1.0, 0)]), "q", **kwargs))}
+        assert set(none.values()) == {None}, kwargs
 
 
 def test_percent_of_baseline(spark):
