@@ -175,3 +175,37 @@ def test_content_dedup_keeps_first_record(spark):
                                      "type string, times array<double>")
     got = rows_of(A.content_dedup(df, ["topic", "partition", "offset"]).select("partition", "offset", "n_copies"))
     assert got == [(0, 2, 2), (1, 1, 1)]
+
+
+def test_subject_export_parses_back_to_the_same_tests(spark, sf001, scratch):
+    from reflexa.operators.ingest import parse_tests
+    from reflexa.plans import archive_jobs
+    from reflexa.plans.common import load
+
+    archived = load(spark, sf001, "reaction_tests")
+    subject = archived.groupBy("medicalid").count().orderBy(F.desc("count"), "medicalid").first().medicalid
+    docs = archive_jobs.subject_history_export(spark, sf001, subject, out=f"{scratch}/export")
+    written = spark.read.text(f"{scratch}/export").withColumnRenamed("value", "json")
+    assert rows_of(written) == rows_of(docs.select("json"))
+    msgs = written.select(F.lit(None).cast("string").alias("key"), F.col("json").alias("value"),
+                          F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                          F.monotonically_increasing_id().alias("offset"),
+                          F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    back, rejects = parse_tests(msgs)
+    mine = archived.filter(F.col("medicalid") == subject)
+    complete = F.lit(True)
+    for f in TEST_FIELDS:
+        complete = complete & F.col(f).isNotNull()
+    # Rows with a NULL field export that field as JSON null, which the parser rejects.
+    assert rejects.count() == mine.filter(~complete).count()
+    assert rows_of(back.select(*TEST_FIELDS)) == rows_of(mine.filter(complete).select(*TEST_FIELDS))
+
+
+def test_results_sink_round_trip(spark, sf001, scratch):
+    from reflexa.operators.samples import daily_summary
+    from reflexa.plans import message_jobs
+    from reflexa.plans.common import load
+
+    out = message_jobs.results_sink(spark, sf001, out=f"{scratch}/results")
+    want = daily_summary(load(spark, sf001, "reaction_tests"))
+    assert rows_of(out) == rows_of(want.select(*out.columns))

@@ -149,3 +149,17 @@ def test_sites_combine_by_month(spark):
                      ("histograms/site-2/2025-03-00002.json", 100.0, 3),
                      ("histograms/site-2/2025-04-00003.json", 100.0, 0)])
     assert rows_of(H.combine_by_month(b)) == [("sites-2025-03", 100.0, 5), ("sites-2025-04", 100.0, 0)]
+
+
+def test_load_replaces_only_the_loaded_data_sets(spark, scratch):
+    from reflexa.sources.sinks import load_histograms, read_histograms
+
+    table = f"{scratch}/histograms"
+    first = bins(spark, [("x", 100.0, 1), ("x", 100.0, 1), ("y", 200.0, 2)])
+    load_histograms(first, table)
+    second = bins(spark, [("y", 300.0, 3), ("z", 400.0, 4)])
+    load_histograms(second, table)
+    want = [("x", 100.0, 1), ("x", 100.0, 1), ("y", 300.0, 3), ("z", 400.0, 4)]
+    assert rows_of(read_histograms(spark, table)) == want
+    load_histograms(second, table)
+    assert rows_of(read_histograms(spark, table)) == want
