@@ -9,8 +9,8 @@ from reflexa.operators.ingest import parse_histogram_lines
 
 from .helpers import bins, rows_of
 
-# Bin counts of two public reaction-time histograms (humanbenchmark.com, October
-# and all time), for reaction times 100, 105, ..., 500 ms in that order.
+# Bin counts of two published reaction-time histograms (one October and one all-time
+# population), for reaction times 100, 105, ..., 500 ms in that order.
 OCTOBER_COUNTS = """
 338 151 100 149 84 78 68 66 119
 197 163 269 417 735 805 1121 1873 2904
