@@ -92,6 +92,30 @@ def weighted_median(bins: DataFrame, by: Sequence[str] = ("dataset",)) -> DataFr
     )
 
 
+# Levels of ``weighted_quantiles`` by default: deciles and quartiles around the median.
+QUANTILE_LEVELS = (0.1, 0.25, 0.5, 0.75, 0.9)
+
+
+def quantile_name(level: float) -> str:
+    """Column name of a quantile level: 0.25 -> ``p25``."""
+    return f"p{round(level * 100):d}"
+
+
+def weighted_quantiles(bins: DataFrame, levels: Sequence[float] = QUANTILE_LEVELS,
+                       by: Sequence[str] = ("dataset",)) -> DataFrame:
+    """Exact quantiles of each histogram's observations, without expanding it.
+
+    As ``percentile`` does, the quantile at level p sits at 0-based position
+    p * (n - 1) of the sorted observations, interpolated linearly between the
+    two observations around it. NULL for a histogram without observations.
+    """
+    q = F.percentile(_valid(F.col(V)), F.array(*[F.lit(float(p)) for p in levels]),
+                     F.coalesce(_valid(F.col(W)), F.lit(0)))
+    agg = bins.groupBy(*by).agg(
+        F.coalesce(F.sum(_valid(F.col(W))), F.lit(0)).cast("bigint").alias("total_count"), q.alias("q"))
+    return agg.select(*by, "total_count", *[F.col("q")[i].alias(quantile_name(p)) for i, p in enumerate(levels)])
+
+
 def weighted_terms(bins: DataFrame) -> DataFrame:
     """Each valid bin with its weighted term reactiontime * usercount."""
     return valid_bins(bins).select(

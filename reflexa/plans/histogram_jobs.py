@@ -76,6 +76,32 @@ SELECT d.dataset, CAST(COALESCE(m.n, 0) AS BIGINT) AS total_count,
 FROM (SELECT DISTINCT dataset FROM histogram_bins) d LEFT JOIN m USING (dataset)
 """
 
+HISTOGRAM_WEIGHTED_QUANTILES_SQL = """
+WITH v AS (SELECT dataset, reactiontime, SUM(usercount) AS w FROM histogram_bins
+           WHERE reactiontime IS NOT NULL AND usercount >= 0 GROUP BY 1, 2),
+c AS (SELECT dataset, reactiontime, w,
+             SUM(w) OVER (PARTITION BY dataset ORDER BY reactiontime) AS cum,
+             SUM(w) OVER (PARTITION BY dataset) AS n FROM v),
+levels AS (SELECT CAST(p AS DOUBLE) AS p, name
+           FROM (VALUES (0.1, 'p10'), (0.25, 'p25'), (0.5, 'p50'), (0.75, 'p75'), (0.9, 'p90')) t(p, name)),
+r AS (SELECT dataset, name, (n - 1) * p AS x
+      FROM (SELECT DISTINCT dataset, n FROM c WHERE n > 0) s, levels),
+q AS (SELECT dataset, name, x, FLOOR(x) AS fx, CEIL(x) AS cx,
+             (SELECT MIN(reactiontime) FROM c WHERE c.dataset = r.dataset AND c.w > 0 AND c.cum >= FLOOR(r.x) + 1) AS lo,
+             (SELECT MIN(reactiontime) FROM c WHERE c.dataset = r.dataset AND c.w > 0 AND c.cum >= CEIL(r.x) + 1) AS hi
+      FROM r),
+val AS (SELECT dataset, name, CASE WHEN cx = fx THEN lo ELSE (cx - x) * lo + (x - fx) * hi END AS v FROM q),
+t AS (SELECT dataset, CAST(COALESCE(SUM(usercount) FILTER (WHERE reactiontime IS NOT NULL AND usercount >= 0), 0)
+                           AS BIGINT) AS total_count
+      FROM histogram_bins GROUP BY dataset)
+SELECT t.dataset, t.total_count,
+       MAX(v) FILTER (WHERE name = 'p10') AS p10, MAX(v) FILTER (WHERE name = 'p25') AS p25,
+       MAX(v) FILTER (WHERE name = 'p50') AS p50, MAX(v) FILTER (WHERE name = 'p75') AS p75,
+       MAX(v) FILTER (WHERE name = 'p90') AS p90
+FROM t LEFT JOIN val USING (dataset)
+GROUP BY t.dataset, t.total_count
+"""
+
 HISTOGRAM_SCAN_SQL = """
 SELECT file_name AS dataset, line_no, any_value(line) AS line
 FROM histogram_lines GROUP BY file_name, line_no
@@ -126,6 +152,11 @@ def histogram_weighted_median(spark: SparkSession, tables_dir: str) -> DataFrame
     return H.weighted_median(bins_table(spark, tables_dir))
 
 
+def histogram_weighted_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact 10th, 25th, 50th, 75th and 90th percentiles of each stored histogram's observations."""
+    return H.weighted_quantiles(bins_table(spark, tables_dir))
+
+
 def histogram_weighted_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid bin with reactiontime * usercount."""
     return H.weighted_terms(bins_table(spark, tables_dir))

@@ -25,6 +25,7 @@ CASES = [
     (HJ.histogram_column_max, HJ.HISTOGRAM_COLUMN_MAX_SQL),
     (HJ.histogram_weighted_mean, HJ.HISTOGRAM_WEIGHTED_MEAN_SQL),
     (HJ.histogram_weighted_median, HJ.HISTOGRAM_WEIGHTED_MEDIAN_SQL),
+    (HJ.histogram_weighted_quantiles, HJ.HISTOGRAM_WEIGHTED_QUANTILES_SQL),
     (HJ.histogram_weighted_terms, HJ.HISTOGRAM_WEIGHTED_TERMS_SQL),
     (AJ.archive_scan, AJ.ARCHIVE_SCAN_SQL),
     (AJ.archive_subject_filter, AJ.ARCHIVE_SUBJECT_FILTER_SQL),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from reflexa.operators import histogram as H
@@ -163,3 +165,22 @@ def test_load_replaces_only_the_loaded_data_sets(spark, scratch):
     assert rows_of(read_histograms(spark, table)) == want
     load_histograms(second, table)
     assert rows_of(read_histograms(spark, table)) == want
+
+
+def test_weighted_quantiles_equal_quantiles_of_the_expanded_histogram(spark):
+    # Odd rows: a repeated reaction time, a zero count, an invalid bin, and a set with no observations.
+    rows = [("a", 300.0, 3), ("a", 100.0, 1), ("a", 200.0, 0), ("a", 300.0, 2), ("a", 250.0, 4),
+            ("a", None, 9), ("b", 50.0, 0)]
+
+    def brute(values, p):
+        xs = sorted(values)
+        pos = p * (len(xs) - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        return xs[lo] if lo == hi else (hi - pos) * xs[lo] + (pos - lo) * xs[hi]
+
+    expanded = [v for d, v, w in rows if d == "a" and v is not None for _ in range(w)]
+    got = {r["dataset"]: r for r in H.weighted_quantiles(bins(spark, rows)).collect()}
+    assert got["a"]["total_count"] == 10
+    for p in H.QUANTILE_LEVELS:
+        assert math.isclose(got["a"][H.quantile_name(p)], brute(expanded, p), rel_tol=1e-12), p
+    assert got["b"]["total_count"] == 0 and got["b"]["p50"] is None
