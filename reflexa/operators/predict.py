@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reflexa.functions.stats import array_sum
 from reflexa.operators.histogram import is_valid_bin
 from reflexa.operators.quantiles import exact_medians, join_on_keys
+from reflexa.operators.windows import window_stats
 from reflexa.schemas import IN_OPERATION, PRE_OPERATION
 
 
@@ -105,6 +106,43 @@ def backtest(windows: DataFrame, baseline: DataFrame, size_seconds: int) -> Data
             .withColumn("abs_error", F.abs("error")))
 
 
+# Blending methods scored by ``backtest_methods``: name, window statistic, sliding or not.
+BLEND_METHODS = (("tumbling_mean", "mean_rt", False), ("tumbling_median", "median_rt", False),
+                 ("sliding_mean", "mean_rt", True))
+
+
+def backtest_methods(tests: DataFrame, mean_base: DataFrame, median_base: DataFrame,
+                     size_seconds: int = 10, slide_seconds: int = 3) -> DataFrame:
+    """Score every blending method: per method, how far predictions fall from what followed.
+
+    A window W with samples predicts (baseline + its statistic) / 2; it is
+    scored against the same statistic over the period that follows it,
+    ``[W.end, W.end + size)``, when that period has samples. The following
+    period is found by windowing the tests shifted back by one window size,
+    so it exists for sliding windows too, and for tumbling windows it is the
+    next window. One row per method: ``n_windows`` scored, ``mean_abs_error``,
+    ``rmse`` and ``mean_error`` (prediction minus observed).
+    """
+    size = f"{size_seconds} seconds"
+    shift = F.expr(f"INTERVAL {int(size_seconds)} SECONDS")
+    shifted = tests.withColumn("datetime", F.col("datetime") - shift)
+    scored = None
+    for name, stat, sliding in BLEND_METHODS:
+        slide = f"{slide_seconds} seconds" if sliding else None
+        base = median_base if stat == "median_rt" else mean_base
+        current = window_stats(tests, size, slide, stats=("n_samples", stat)).filter(F.col("n_samples") > 0)
+        following = (window_stats(shifted, size, slide, stats=("n_samples", stat)).filter(F.col("n_samples") > 0)
+                     .select("window_start", F.col(stat).alias("observed")))
+        rows = (predict(current, base, stat).join(following, "window_start")
+                .select(F.lit(name).alias("method"), (F.col("prediction") - F.col("observed")).alias("error")))
+        scored = rows if scored is None else scored.unionByName(rows)
+    return scored.groupBy("method").agg(
+        F.count("error").alias("n_windows"),
+        F.avg(F.abs(F.col("error"))).alias("mean_abs_error"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+        F.avg("error").alias("mean_error"))
+
+
 def _per_test_mean() -> Column:
     return F.try_divide(array_sum(F.col("times")), F.size("times"))
 

@@ -255,6 +255,13 @@ def prediction_backtest(spark: SparkSession, tables_dir: str, population: str =
     return P.backtest(windows, baseline_blended_mean(spark, tables_dir, population), size_seconds)
 
 
+def prediction_backtest_all_methods(spark: SparkSession, tables_dir: str, population: str = DEFAULT_POPULATION,
+                                    size_seconds: int = 10, slide_seconds: int = 3) -> DataFrame:
+    """Error of each blending method (tumbling mean, tumbling median, sliding mean) against what followed."""
+    return P.backtest_methods(tests_table(spark, tables_dir), baseline_blended_mean(spark, tables_dir, population),
+                              baseline_blended_median(spark, tables_dir, population), size_seconds, slide_seconds)
+
+
 def percent_of_preop_baseline(spark: SparkSession, tables_dir: str, baseline_phase: str = PRE_OPERATION,
                               test_phase: str = IN_OPERATION) -> DataFrame:
     """Each in-operation test as a percentage of its subject's pre-operation mean."""

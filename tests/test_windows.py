@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import time
 
@@ -155,3 +156,53 @@ def test_stream_equals_batch_in_complete_mode(spark, scratch):
     want = rows_of(window_stats(spark.read.schema(ARCHIVE_SCHEMA).parquet(src), "10 seconds", "3 seconds", stats=stats))
     assert got == want
     assert sum(r[2] for r in got if r[0].second % 3 == 0) >= 3
+
+
+def test_backtest_of_all_methods_against_brute_force(spark):
+    import datetime as _dt
+    import random
+    import statistics
+
+    rnd = random.Random(3)
+    base = _dt.datetime(2025, 2, 1, tzinfo=_dt.timezone.utc)  # a multiple of 3 and of 10 seconds since the epoch
+    tests = []
+    for i in range(60):
+        sec = rnd.randint(0, 120)
+        times = [float(rnd.randint(150, 450)) for _ in range(rnd.choice([0, 1, 2, 3]))]
+        tests.append((i, f"s{i % 5}", None, 40, "Male", base + _dt.timedelta(seconds=sec, milliseconds=rnd.randint(0, 999)),
+                      "InOperation", times))
+    df = spark.createDataFrame(tests, ARCHIVE_SCHEMA)
+    mean_b = spark.createDataFrame([(300.0,)], "baseline double")
+    median_b = spark.createDataFrame([(280.0,)], "baseline double")
+    got = {r.method: r for r in P.backtest_methods(df, mean_b, median_b, 10, 3).collect()}
+
+    def pooled(lo, hi):
+        return [x for _, _, _, _, _, t, _, ts_ in tests for x in ts_ if lo <= (t - base).total_seconds() < hi]
+
+    def errors(stat, baseline, starts):
+        out = []
+        for s in starts:
+            now, nxt = pooled(s, s + 10), pooled(s + 10, s + 20)
+            if now and nxt:
+                out.append((baseline + stat(now)) / 2 - stat(nxt))
+        return out
+
+    cases = {"tumbling_mean": errors(statistics.fmean, 300.0, range(0, 130, 10)),
+             "tumbling_median": errors(statistics.median, 280.0, range(0, 130, 10)),
+             "sliding_mean": errors(statistics.fmean, 300.0, range(-9, 130, 3))}
+    assert set(got) == set(cases)
+    for name, errs in cases.items():
+        r = got[name]
+        assert r.n_windows == len(errs) > 0, name
+        assert math.isclose(r.mean_abs_error, statistics.fmean(abs(e) for e in errs), rel_tol=1e-9), name
+        assert math.isclose(r.rmse, math.sqrt(statistics.fmean(e * e for e in errs)), rel_tol=1e-9), name
+        assert math.isclose(r.mean_error, statistics.fmean(errs), rel_tol=1e-9), name
+
+
+def test_tumbling_mean_score_equals_the_single_method_backtest(spark, sf001):
+    from reflexa.plans import window_jobs as W
+
+    scores = {r.method: r for r in W.prediction_backtest_all_methods(spark, sf001).collect()}
+    one = W.prediction_backtest(spark, sf001).agg(F.count(F.lit(1)).alias("n"), F.avg("abs_error").alias("mae")).first()
+    assert scores["tumbling_mean"].n_windows == one.n > 0
+    assert math.isclose(scores["tumbling_mean"].mean_abs_error, one.mae, rel_tol=1e-9)
