@@ -43,9 +43,9 @@ _EXACT, _FOLDED = _byte_values(False), _byte_values(True)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column, end to end, and the offsets of its rows; null counts as empty."""
+    """The bytes of a string or binary column, end to end, and the offsets of its rows; null counts as empty."""
     if column.null_count:
-        column = pc.fill_null(column, "")
+        column = pc.fill_null(column, pa.scalar("" if pa.types.is_string(column.type) else b"", column.type))
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
@@ -137,3 +137,25 @@ def windows(hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndar
         more = k < length
         out = np.where(more, mix(out * _MULTIPLIER + hashes[np.minimum(at + k, len(hashes) - 1)] + np.uint64(1)), out)
     return out, bounds
+
+
+def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of half-open spans, as maximal spans in order; spans that touch are joined."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order]) if len(ends) else ends
+    first = np.ones(len(starts), bool)
+    first[1:] = starts[1:] > ends[:-1]
+    last = np.ones(len(starts), bool)
+    last[:-1] = first[1:]
+    return starts[first], ends[last]
+
+
+def without_spans(text: str | None, spans: Iterable[tuple[int, int]]) -> str | None:
+    """The text without the given byte spans, which are in order and apart; a character that loses a byte goes."""
+    if text is None or not spans:
+        return text
+    data, kept, at = text.encode(), [], 0
+    for start, end in spans:
+        kept.append(data[at:start])
+        at = end
+    return b"".join([*kept, data[at:]]).decode(errors="ignore")
