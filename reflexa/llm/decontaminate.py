@@ -16,10 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from reflexa.llm.fm_index import FMIndex
-from reflexa.llm.text_arrays import ALPHANUMERIC_WORD, SubstringHashes, chunks, merged, text_bytes, without_spans, word_spans
+from reflexa.llm.text_arrays import ALPHANUMERIC_WORD, SubstringHashes, chunks, text_bytes, without_spans, word_spans
 from reflexa.session import fresh_dir, table_path
 
 WINDOW = 10
@@ -162,10 +161,21 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-@F.udf(StringType())
-def remove_spans(text, spans):
-    """The text without its byte ranges ``spans``."""
-    return without_spans(text, spans)
+def cut_spans(documents: DataFrame) -> DataFrame:
+    """The documents without the byte ranges in ``spans``, which is dropped; ``text`` may hold text or bytes.
+
+    A character that loses a byte goes as a whole. Null text stays null.
+    """
+    kept = [f for f in documents.schema if f.name != "spans"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            texts = batch.column("text").to_pylist()
+            for row, spans in enumerate(batch.column("spans").to_pylist()):
+                texts[row] = without_spans(texts[row], [(s["start"], s["end"]) for s in spans or ()])
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if f.name == "text" else batch.column(f.name) for f in kept], [f.name for f in kept])
+
+    return documents.mapInArrow(run, ", ".join(f"`{f.name}` {'string' if f.name == 'text' else f.dataType.simpleString()}" for f in kept))
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

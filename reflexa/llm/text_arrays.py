@@ -150,11 +150,11 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[first], ends[last]
 
 
-def without_spans(text: str | None, spans: Iterable[tuple[int, int]]) -> str | None:
+def without_spans(text: str | bytes | None, spans: list[tuple[int, int]]) -> str | None:
     """The text without the given byte spans, which are in order and apart; a character that loses a byte goes."""
-    if text is None or not spans:
+    if text is None or (isinstance(text, str) and not spans):
         return text
-    data, kept, at = text.encode(), [], 0
+    data, kept, at = text.encode() if isinstance(text, str) else text, [], 0
     for start, end in spans:
         kept.append(data[at:start])
         at = end
