@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reflexa.llm.range_coder import RangeCoder, Table, scaled_frequencies
-from reflexa.llm.text_arrays import chunks
+from reflexa.llm.text_arrays import chunks, text_bytes
 from reflexa.session import fresh_dir, table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -26,9 +27,46 @@ END_ID = 2
 #: A block closes once it holds this many ids; a longer document fills a block alone.
 BLOCK_TOKENS = 1 << 18
 #: Encoded words that a Python worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 
-_remembered: dict[int, tuple[object, dict[str, bytes]]] = {}
+#: The split pattern of the tokenizer, for lower-case text without white space.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+#: Byte-level tokenizers write printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_NAMES = {byte: 0x100 + k for k, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+_SPACES = regex.compile(r"\s").search
+
+
+class _Words(dict):
+    """Ids of space-separated words, found on first use; a full memory is emptied by its owner."""
+
+    def __init__(self, tokenizer, kind: str) -> None:
+        self._tokenizer, self._model, self._kind = tokenizer, tokenizer.model, kind
+        self._pieces: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if not word:
+            found = b""
+        elif max(word) < "\u0100" and not _SPACES(word):
+            # normal form C already, so only lower case and splitting come before the model
+            found = b"".join([self._pieces.get(piece) or self._piece(piece) for piece in _PIECES(word.lower())])
+        else:
+            found = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self._kind).tobytes()
+        self[word] = found
+        return found
+
+    def _piece(self, piece: str) -> bytes:
+        written = piece.encode().decode("latin-1").translate(_BYTE_NAMES)
+        found = self._pieces[piece] = np.array([token.id for token in self._model.tokenize(written)], self._kind).tobytes()
+        return found
+
+    def trim(self) -> None:
+        for known in (self, self._pieces):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+
+
+_remembered: dict[int, _Words] = {}
 
 
 class WordEncoder:
@@ -43,44 +81,37 @@ class WordEncoder:
         if key not in _remembered:
             from tokenizers import Tokenizer
 
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_str(definition)
             tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-            _remembered[key] = tokenizer, {"": b""}
-        self._tokenizer, self._known = _remembered[key]
+            _remembered[key] = _Words(tokenizer, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._words = _remembered[key]
+        self.id_bytes = int(self._words._kind[-1])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Per text, its ids as little-endian unsigned 32-bit integers."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-            known[""] = b""
-        new = list({word for words in split for word in words if word not in known})
-        for k in range(0, len(new), 5000):
-            part = new[k : k + 5000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        """Per text, its ids as little-endian unsigned integers of ``id_bytes`` bytes."""
+        self._words.trim()
+        find = self._words.__getitem__
+        return [b"".join(map(find, (text or "").replace("\n", " ").split(" "))) for text in texts]
 
 
 def encode_words(documents: DataFrame, tokenizer_file: str | None = None, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids``: the ids of each whole text and ``end_id``, as little-endian 32-bit integers.
+    """``doc_id``, ``id_bytes`` and ``ids``: the ids of each whole text and ``end_id``, as little-endian integers of that width.
 
     A null or empty text gives the end id alone. ``tokenizer_file`` defaults to the
     49,000-token word vocabulary in the folder that TOKENIZER_DIR names.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition.value)
+        end = int(end_id).to_bytes(encoder.id_bytes, "little")
         for batch in chunks(batches):
             ids = [found + end for found in encoder.encode(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            width = pa.array([encoder.id_bytes] * len(ids), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), width, pa.array(ids, pa.binary())], ["doc_id", "id_bytes", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, id_bytes int, ids binary")
 
 
 def _id_counts(encoded: DataFrame) -> np.ndarray:
@@ -89,21 +120,22 @@ def _id_counts(encoded: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(counts))
+            if batch.num_rows:
+                ids = text_bytes(batch.column("ids"))[0].view(f"<u{batch.column('id_bytes')[0]}")
+                more = np.bincount(ids, minlength=len(counts))
                 more[: len(counts)] += counts
                 counts = more
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
-    rows = encoded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = encoded.select("id_bytes", "ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 0, np.int64)
     counts[rows["id"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return counts
 
 
 def write_store(encoded: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write ``doc_id`` and ``ids`` as a store of rANS blocks at ``path``.
+    """Write ``doc_id``, ``id_bytes`` (one width for all rows) and ``ids`` as a store of rANS blocks at ``path``.
 
     ``encoded`` is read twice, so pass a stored table. Documents are ordered by
     ``doc_id``, nulls first; rows that share an id stand together in any order.
@@ -120,18 +152,19 @@ def write_store(encoded: DataFrame, path: str, partitions: int | None = None) ->
 
         def close() -> pa.RecordBatch:
             nonlocal block, before, held, names
-            lengths = [len(ids) // 4 for ids in held]
-            payload = coder.encode(np.frombuffer(b"".join(held), "<u4"))
+            lengths = [len(ids) // width for ids in held]
+            payload = coder.encode(np.frombuffer(b"".join(held), f"<u{width}"))
             row = {"part": [part], "block": [block], "tokens_before": [before], "n_tokens": [sum(lengths)], "doc_ids": [names], "lengths": [lengths], "payload": [payload]}
             block, before, held, names = block + 1, before + sum(lengths), [], []
             return pa.RecordBatch.from_pydict(row, schema=_BLOCK_ARROW)
 
-        size = 0
+        size, width = 0, 4
         for batch in batches:
+            width = batch.column("id_bytes")[0].as_py() if batch.num_rows else width
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 names.append(doc_id)
                 held.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // width
                 if size >= BLOCK_TOKENS:
                     yield close()
                     size = 0
@@ -139,7 +172,7 @@ def write_store(encoded: DataFrame, path: str, partitions: int | None = None) ->
             yield close()
 
     count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = encoded.select("doc_id", "ids").repartitionByRange(count, "doc_id").sortWithinPartitions("doc_id")
+    ordered = encoded.select("doc_id", "id_bytes", "ids").repartitionByRange(count, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, _BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
     spark.createDataFrame([(table.frequencies.tolist(),)], "frequencies array<long>").write.parquet(f"{path}/frequencies")
 

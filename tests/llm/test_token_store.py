@@ -58,8 +58,8 @@ def check(spark, documents, path, tokenizer):
 
 
 def test_odd_texts(spark, scratch, tokenizer):
-    texts = [None, "", "  \n ", "Don't STOP", "<|endoftext|> a<|startoftext|>", "été ΣΑΣ İx", "1234 $$$ a,b", "x\u0085y z w", "w" * 3000, "Don't STOP"]
-    rows = [(i * 7 % 10, t, 5) for i, t in enumerate(texts)] + [(None, "no id", 5)]
+    texts = [None, "", "  \n ", "Don't STOP", "<|endoftext|> a<|startoftext|>", "été ΣΑΣ İx", "1234 $$$ a,b", "x\u0085y z w", "w" * 3000, "Don't STOP", "\x00a\x7fb\xad c\xa0d ÀÉß¿µ½²", "ǅ ﬁ e\u0301 x\u1e9b\u0323"]
+    rows = [(i * 7 % 12, t, 5) for i, t in enumerate(texts)] + [(None, "no id", 5)]
     check(spark, spark.createDataFrame(rows, "doc_id long, text string, ids int"), scratch, tokenizer)
 
 
