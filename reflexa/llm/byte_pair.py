@@ -27,7 +27,7 @@ from reflexa.session import table_path
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded pieces that a task remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 
 _NO_PAIR = 1 << 62
 

@@ -24,6 +24,8 @@ from reflexa.session import fresh_dir, table_path
 WINDOW = 10
 #: Benchmark text that tasks hold at once; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 16 << 20
+#: Text that one index covers, about.
+INDEX_BYTES = 1 << 20
 ADDED = "n_words long, n_hit long, items array<string>, spans array<struct<start:long,end:long>>"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
@@ -109,7 +111,7 @@ def _search(documents: DataFrame, phrases: Phrases) -> DataFrame:
     kept = [c for c in documents.columns if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=INDEX_BYTES):
             column = batch.column("text")
             starts, ends, firsts, hit, items = find_in_chunk(column, shared.value)
             offsets = text_bytes(column)[1]

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reflexa.llm.text_arrays import chunks, mix, text_bytes
+from reflexa.llm.text_arrays import chunks, text_bytes
 from reflexa.session import table_path
 
 FEATURES = 4096
@@ -34,38 +34,32 @@ _FOLDED[0x80:] = np.arange(0x80, 0x100)
 _LETTER = regex.compile(r"\p{L}")
 
 
-def _hash_table(width: int) -> np.ndarray:
-    """The feature of each possible n-gram of ``width`` bytes."""
-    return (mix(np.arange(1, 256**width + 1, dtype=np.uint64) * np.uint64(2 * width + 1)) % np.uint64(FEATURES)).astype(np.uint16)
-
-
-class Counter:
-    """Counts the n-gram features of whole texts."""
-
-    def __init__(self) -> None:
-        self._two, self._three = _hash_table(2), _hash_table(3)
-
-    def counts(self, column: pa.Array) -> np.ndarray:
-        """A row of feature counts per text; bytes outside letters only mark word ends."""
-        data, offsets = text_bytes(column)
-        out = np.zeros((len(column), FEATURES), np.float32)
-        if not len(data):
-            return out
-        folded = _FOLDED[data]
-        before, after = np.empty_like(folded), np.empty_like(folded)
-        before[1:], after[:-1] = folded[:-1], folded[1:]
-        full = offsets[:-1] < offsets[1:]
-        before[offsets[:-1][full]] = _SPACE
-        after[offsets[1:][full] - 1] = _SPACE
-        at = np.flatnonzero(folded != _SPACE)
-        two = before[at].astype(np.int64) << 8 | folded[at]
-        three = two << 8 | after[at]
-        ends = np.searchsorted(at, offsets)
-        for row in np.flatnonzero(np.diff(ends)):
-            part = slice(ends[row], ends[row + 1])
-            out[row] = np.bincount(self._two[two[part]], minlength=FEATURES)
-            out[row] += np.bincount(self._three[three[part]], minlength=FEATURES)
+def _features(grams: np.ndarray, factor: int) -> np.ndarray:
+    """The hashed feature of each n-gram, given as a number."""
+    return (grams * np.uint32(factor)) >> np.uint32(20)  # the upper 12 bits: FEATURES values
+
+
+def count_features(column: pa.Array) -> np.ndarray:
+    """A row of n-gram feature counts per text; bytes outside letters only mark word ends."""
+    data, offsets = text_bytes(column)
+    out = np.zeros((len(column), FEATURES), np.float32)
+    if not len(data):
         return out
+    folded = _FOLDED[data]
+    before, after = np.empty_like(folded), np.empty_like(folded)
+    before[1:], after[:-1] = folded[:-1], folded[1:]
+    full = offsets[:-1] < offsets[1:]
+    before[offsets[:-1][full]] = _SPACE
+    after[offsets[1:][full] - 1] = _SPACE
+    at = np.flatnonzero(folded != _SPACE)
+    two = before[at].astype(np.uint32) << np.uint32(8) | folded[at]
+    three = _features(two << np.uint32(8) | after[at], 0x9E3779B1)
+    two = _features(two, 0x85EBCA6B)
+    ends = np.searchsorted(at, offsets)
+    for row in np.flatnonzero(np.diff(ends)):
+        part = slice(ends[row], ends[row + 1])
+        out[row] = np.bincount(two[part], minlength=FEATURES) + np.bincount(three[part], minlength=FEATURES)
+    return out
 
 
 @dataclass(frozen=True)
@@ -111,9 +105,8 @@ def fit(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Langua
     drawn = usable.where(F.pmod(F.xxhash64("text", F.lit(17)), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter()
         for batch in chunks(_few_rows(batches)):
-            counts = np.minimum(counter.counts(batch.column("text")), 65535).astype("<u2")
+            counts = np.minimum(count_features(batch.column("text")), 65535).astype("<u2")
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([row.tobytes() for row in counts], pa.binary())], ["lang", "counts"])
 
     rows = drawn.mapInArrow(run, "lang string, counts binary").toPandas().sort_values(["lang", "counts"])
@@ -152,9 +145,9 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     documents = documents.select(*(F.col(f"`{c.replace('`', '``')}`") for c in kept))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, model = Counter(), shared.value
+        model = shared.value
         for batch in chunks(_few_rows(batches)):
-            counts = counter.counts(batch.column("text"))
+            counts = count_features(batch.column("text"))
             lettered = _has_letter(batch.column("text"))
             if model.languages:
                 cosines = model.cosines(counts)

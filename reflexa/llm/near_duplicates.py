@@ -33,7 +33,7 @@ HASHES = BANDS * ROWS
 LEAST_EQUAL = 74
 #: Signatures, and shingles, that meet in one task at most, about.
 MEETING_SIGNATURES = 20_000
-MEETING_SHINGLES = 4_000_000
+MEETING_SHINGLES = 2_000_000
 
 _rng = np.random.default_rng(75)
 _FACTORS = _rng.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

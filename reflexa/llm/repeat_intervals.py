@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Suffixes that are sorted at once; whole groups of equal prefixes stay together.
-SORTED_SUFFIXES = 100_000
+SORTED_SUFFIXES = 20_000
 
 
 def intervals(lcp: list[int], least: int) -> Iterator[tuple[int, int, int]]:

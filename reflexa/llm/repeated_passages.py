@@ -37,7 +37,7 @@ ANCHOR = 32
 #: An anchor with more different contexts than this is settled by string hashes.
 CONTEXTS_PER_ANCHOR = 5_000
 #: Text whose contexts are compared in one task, about.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 
 _POSITION = np.uint64((1 << 31) - 1)
 _WHOLE, _COMPARE, _BY_HASH = 1, 2, 3
@@ -52,8 +52,9 @@ class Contexts:
         self.anchor = self.whole = np.zeros(0, np.uint64)
         if len(data) < LEAST:
             return
-        grams = np.arange(len(data) - ANCHOR + 1)
-        key = (self.hashes.of(grams, grams + ANCHOR) & ~_POSITION) | grams.astype(np.uint64)
+        key = self.hashes.sliding(ANCHOR)
+        key &= ~_POSITION
+        key |= np.arange(len(key), dtype=np.uint64)
         span, width = LEAST - ANCHOR + 1, 1
         while 2 * width <= span:
             key = np.minimum(key[:-width], key[width:])

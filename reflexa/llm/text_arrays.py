@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes handled at once in a task; a single longer document is handled alone.
-CHUNK_BYTES = 2 << 20
+#: Text bytes handled at once in a task, so that arrays of 8 bytes for each stay in the processor's cache.
+#: A single longer document is handled alone.
+CHUNK_BYTES = 1 << 18
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,6 +118,12 @@ class SubstringHashes:
         """Hashes of ``data[start:end]`` for each pair; equal strings have equal hashes wherever they stand."""
         return mix((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
+    def sliding(self, width: int) -> np.ndarray:
+        """A weaker hash of the ``width`` bytes from each position on; only its upper bits are well spread."""
+        out = self._sums[width:] - self._sums[:-width]
+        out *= self._back[: len(out)]
+        return out
+
 
 def windows(hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``width`` consecutive words of a row, and the window bounds of the rows.
