@@ -46,6 +46,11 @@ def is_json_array_text(text: Column) -> Column:
     return t.startswith("[") & t.endswith("]")
 
 
+def as_only_element(text: Column) -> Column:
+    """The text as a JSON array around it, which has one element unless more text follows the first value."""
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
 def number_text(text: Column) -> Column:
     """The number written in ``text`` as a double, or NULL unless it looks like a JSON number.
 
@@ -123,8 +128,9 @@ def type_test_messages(df: DataFrame, value: str = "value") -> DataFrame:
     never inlined into the next projection.
     """
     keep = [c for c in df.columns]
-    staged = df.select(*keep, F.from_json(F.col(value), RAW_TEST_SCHEMA).alias("_raw"),
+    listed = df.select(*keep, F.from_json(as_only_element(F.col(value)), T.ArrayType(RAW_TEST_SCHEMA)).alias("_docs"),
                        is_json_object_text(F.col(value)).alias("_obj"))
+    staged = listed.select(*keep, F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0))).alias("_raw"), "_obj")
     typed = staged.select(
         *keep, "_raw", "_obj",
         strict_int(F.col("_raw.age")).alias("_age"),
@@ -163,10 +169,13 @@ def type_bin_elements(df: DataFrame, element: str = "element") -> DataFrame:
     pair = df.select(*keep, F.from_json(F.col(element), "array<string>").alias("_pair"))
     raw = pair.select(*keep, F.col("_pair").isNull().alias("_not_array"), F.size("_pair").alias("_n"),
                       number_text(F.get(F.col("_pair"), 0)).alias("_v0"),
-                      number_text(F.get(F.col("_pair"), 1)).alias("_v1"))
+                      number_text(F.get(F.col("_pair"), 1)).alias("_v1"),
+                      F.get(F.col("_pair"), 1).try_cast("bigint").alias("_exact"))
     vals = raw.select(*keep, "_not_array", "_n", finite(F.col("_v0")).alias("_rt"),
-                      finite(F.col("_v1")).alias("_w"))
-    typed = vals.select(*keep, "_not_array", "_n", "_rt", whole_count(F.col("_w")).alias("_uc"))
+                      finite(F.col("_v1")).alias("_w"), "_exact")
+    # a whole number beyond 2**53 is exact as text only
+    count = F.when(F.col("_w") >= 2**53, F.coalesce("_exact", whole_count(F.col("_w")))).otherwise(whole_count(F.col("_w")))
+    typed = vals.select(*keep, "_not_array", "_n", "_rt", count.alias("_uc"))
     reason = (F.when(F.col(element).isNull(), F.lit(None).cast("string"))
               .when(F.col("_not_array"), F.lit("element is not an array"))
               .when(F.col("_n") < 2, F.lit("pair has fewer than two elements"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reflexa.functions.parsing import (format_utc, is_json_array_text, settle, type_bin_elements, type_test_messages,
+from reflexa.functions.parsing import (as_only_element, format_utc, is_json_array_text, settle, type_bin_elements, type_test_messages,
                                       utc_date)
 from reflexa.functions.stats import exact_median
 from reflexa.schemas import RECORD_KEY, TEST_FIELDS
@@ -101,10 +101,10 @@ def parse_histogram_elements(lines: DataFrame, keep_empty: bool = False) -> Data
     ``keep_empty`` it still gives one row with NULL values, so that its data
     set is seen.
     """
-    staged = lines.select("dataset", "line_no", "line", F.from_json(F.col("line"), "array<string>").alias("arr"))
+    staged = lines.select("dataset", "line_no", "line", F.from_json(as_only_element(F.col("line")), "array<array<string>>").alias("arr"))
     checked = staged.select(
         "dataset", "line_no", "line",
-        F.when(is_json_array_text(F.col("line")) & F.col("arr").isNotNull(), F.col("arr")).alias("elements"))
+        F.when(is_json_array_text(F.col("line")) & (F.size("arr") == 1), F.transform(F.get("arr", F.lit(0)), lambda x: F.coalesce(x, F.lit("null")))).alias("elements"))
     # Only an unreadable line keeps its text, so element rows do not each carry the whole line.
     exploded = checked.select(
         "dataset", "line_no",

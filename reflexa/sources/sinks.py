@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reflexa.functions.parsing import utc_date
+from reflexa.schemas import BIN_SCHEMA
 
 
 def write_results(df: DataFrame, path: str | None = None, fmt: str = "parquet",
@@ -69,7 +70,7 @@ def load_histograms(bins: DataFrame, table_path: str) -> None:
 
 def read_histograms(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored histogram table, in ``dataset, reactiontime, usercount`` order."""
-    return spark.read.parquet(table_path).select("dataset", "reactiontime", "usercount")
+    return spark.read.schema(BIN_SCHEMA).parquet(table_path).select("dataset", "reactiontime", "usercount")
 
 
 def new_version_path(table_root: str) -> str:

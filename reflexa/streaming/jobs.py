@@ -6,10 +6,10 @@ mechanisms: the file sink commits each micro-batch in its ``_spark_metadata``
 log, and ``foreachBatch`` writers overwrite a folder named by the batch id,
 so a batch replayed after a failure replaces its own output.
 
-Records dumped twice share their coordinates and arrival time. They are
-dropped with streaming deduplication bounded by a watermark on the arrival
-time, which the broker assigns in order within a partition; the state
-therefore holds only recent coordinates.
+Records dumped twice share their coordinates and are dropped by streaming
+deduplication. It has no watermark: under one, a record that arrives behind the
+newest of an earlier batch would be lost, repeat or not. Its state holds the
+coordinates of every record seen, so use the RocksDB state store for long topics.
 """
 
 from __future__ import annotations
@@ -25,10 +25,6 @@ from reflexa.operators.ingest import parse_messages
 from reflexa.operators.windows import DEFAULT_SIZE, window_partials
 from reflexa.schemas import PARSED_TEST_COLUMNS, RECORD_KEY, TEST_FIELDS
 
-# How far arrival stamps may run out of order across partitions before a
-# repeated record is no longer recognised.
-DEFAULT_DEDUPE_DELAY = "1 hour"
-
 
 def _start(writer, available_now: bool, path: str | None = None) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
@@ -44,15 +40,14 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise err
 
 
-def distinct_record_stream(messages: DataFrame, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Each broker record once, with bounded deduplication state."""
-    return (messages.withWatermark("timestamp", dedupe_delay)
-            .dropDuplicates([*RECORD_KEY, "timestamp"]))
+def distinct_record_stream(messages: DataFrame) -> DataFrame:
+    """Each broker record once, however late it arrives."""
+    return messages.dropDuplicates(RECORD_KEY)
 
 
-def parsed_stream(messages: DataFrame, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+def parsed_stream(messages: DataFrame) -> DataFrame:
     """Distinct records with parsed fields and a reject ``reason`` (NULL when valid)."""
-    return parse_messages(distinct_record_stream(messages, dedupe_delay))
+    return parse_messages(distinct_record_stream(messages))
 
 
 def valid_test_stream(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -62,9 +57,9 @@ def valid_test_stream(parsed: DataFrame, extra: list[str] | None = None) -> Data
 
 
 def capture_messages(messages: DataFrame, out: str, checkpoint: str,
-                     available_now: bool = True, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+                     available_now: bool = True) -> StreamingQuery:
     """Land the topic's records once each as a Parquet table, resuming from the checkpoint."""
-    recs = distinct_record_stream(messages, dedupe_delay).select(
+    recs = distinct_record_stream(messages).select(
         "topic", "partition", "offset", "timestamp", "key", "value")
     w = recs.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _start(w, available_now, out)
@@ -90,14 +85,14 @@ def cluster_by_date(tests: DataFrame, writers_per_date: int = WRITERS_PER_DATE)
 
 def archive_sink(messages: DataFrame, archive_path: str, checkpoint: str,
                  rejects_path: str | None = None, rejects_checkpoint: str | None = None,
-                 available_now: bool = True, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> list[StreamingQuery]:
+                 available_now: bool = True) -> list[StreamingQuery]:
     """Append every valid test to the archive (partitioned by UTC test date); quarantine rejects.
 
     The archive keeps the record coordinates, which name each test; a message
     resent under a new offset is archived again. Restarting on the same
     checkpoint neither loses nor repeats a record.
     """
-    parsed = parsed_stream(messages, dedupe_delay)
+    parsed = parsed_stream(messages)
     tests = cluster_by_date(valid_test_stream(parsed).withColumn("test_date", utc_date(F.col("datetime"))))
     w = (tests.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .partitionBy("test_date").outputMode("append"))
@@ -135,8 +130,7 @@ def window_partials_sink(tests: DataFrame, out_root: str, checkpoint: str, size:
 
 
 def ingest_and_monitor(messages: DataFrame, archive_path: str, rejects_path: str, metrics_root: str,
-                       checkpoint_root: str, size: str = DEFAULT_SIZE, available_now: bool = True,
-                       dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> list[StreamingQuery]:
+                       checkpoint_root: str, size: str = DEFAULT_SIZE, available_now: bool = True) -> list[StreamingQuery]:
     """Parse the topic, archive valid tests, quarantine rejects, and summarise windows.
 
     Three queries over the same source, each with its own checkpoint: the
@@ -144,8 +138,8 @@ def ingest_and_monitor(messages: DataFrame, archive_path: str, rejects_path: str
     itself; the parse is a projection, cheaper than a second store to share.
     """
     queries = archive_sink(messages, archive_path, f"{checkpoint_root}/archive",
-                           rejects_path, f"{checkpoint_root}/rejects", available_now, dedupe_delay)
-    tests = valid_test_stream(parsed_stream(messages, dedupe_delay))
+                           rejects_path, f"{checkpoint_root}/rejects", available_now)
+    tests = valid_test_stream(parsed_stream(messages))
     queries.append(window_partials_sink(tests, metrics_root, f"{checkpoint_root}/metrics", size,
                                         available_now=available_now))
     return queries

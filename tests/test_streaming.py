@@ -115,3 +115,18 @@ def test_merge_of_partials_is_order_free(spark, sf0001):
     assert same_rows(rows_of(merge_partials(parts, stats).select("window_start", "window_end", *stats)),
                      rows_of(window_stats(tests, stats=stats)))
     assert MESSAGE_SCHEMA.fieldNames()[:2] == ["key", "value"]
+
+
+def test_records_that_arrive_days_behind_are_kept(spark, scratch):
+    from reflexa.schemas import MESSAGE_SCHEMA
+    from reflexa.streaming.jobs import await_all, capture_messages
+    from tests.helpers import messages_df
+
+    newer = messages_df(spark, ["a", "b"], "2025-03-09 10:00:00")
+    older = messages_df(spark, ["c", "d", "e"], "2025-03-01 10:00:00").selectExpr(
+        "key", "value", "topic", "partition", "offset + 1 as offset", "timestamp", "timestampType")
+    for records in (newer, older.union(older)):  # offset 1 comes again, with the older file
+        records.coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/topic")
+        await_all([capture_messages(stream, f"{scratch}/out", f"{scratch}/checkpoint")])
+    assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == ["a", "b", "d", "e"]
