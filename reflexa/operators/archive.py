@@ -279,21 +279,28 @@ def match_count(requests: DataFrame, archive: DataFrame) -> DataFrame:
             .select("request_id", "field", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_matches")))
 
 
+# Parts in which the ids of one field value are ranked before they meet.
+VALUE_PARTS = 64
+
+
 def match_search(requests: DataFrame, archive: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
     """Top-k tests per request by score, then test id; ``(request_id, rank, test_id, score)``.
 
     Tests with an equal field value tie on score, so only the ``k`` smallest
-    ids of each value can reach any top k: the largest ``k`` over the
-    requests bounds the ids kept per value, computed by a ranked window that
-    Spark limits per partition before the shuffle. Results are exact.
+    ids of a value can reach a top k, where ``k`` is the largest of the requests
+    that match the value. They are picked within hashed parts of each value
+    first, so a value that half the archive shares is never ranked in one task.
     """
     req = requests.withColumn("k", F.coalesce(F.col("k"), F.lit(default_k)))
     k_max = req.agg(F.max("k")).collect()[0][0] or 0
     scored = _scored_values(req, archive)
-    values = _field_values(archive).filter(F.col("value").isNotNull())
-    per_value = Window.partitionBy("field", "value").orderBy("test_id")
-    top_ids = (values.withColumn("r", F.row_number().over(per_value))
-               .filter(F.col("r") <= F.lit(int(k_max))).drop("r"))
+    wanted = scored.join(req.select("request_id", "k"), "request_id").groupBy("field", "value").agg(F.max("k").alias("k"))
+    values = (_field_values(archive).filter(F.col("value").isNotNull()).join(wanted, ["field", "value"])
+              .withColumn("part", F.pmod(F.xxhash64("test_id"), F.lit(VALUE_PARTS))))
+    for group in (["field", "value", "part"], ["field", "value"]):
+        smallest = Window.partitionBy(*group).orderBy("test_id")
+        values = values.withColumn("r", F.row_number().over(smallest)).filter(F.col("r") <= F.col("k")).drop("r")
+    top_ids = values.drop("part", "k")
     cand = scored.join(top_ids, ["field", "value"])
     per_req = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("test_id"))
     ranked = (cand.withColumn("rank", F.row_number().over(per_req).cast("int"))

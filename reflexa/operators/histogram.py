@@ -21,6 +21,8 @@ V, W = "reactiontime", "usercount"
 
 # Observations per generated chunk when a histogram is expanded to rows.
 EXPAND_CHUNK = 10_000
+# Observations that one task generates.
+EXPAND_TASK = 2_000_000
 
 
 def is_valid_bin() -> Column:
@@ -122,12 +124,15 @@ def weighted_terms(bins: DataFrame) -> DataFrame:
         "dataset", V, W, (F.col(V) * F.col(W)).cast("double").alias("weighted"))
 
 
-def expand(bins: DataFrame, dataset: str | None = None, chunk: int = EXPAND_CHUNK) -> DataFrame:
+def expand(bins: DataFrame, dataset: str | None = None, chunk: int = EXPAND_CHUNK,
+           per_task: int = EXPAND_TASK) -> DataFrame:
     """One row ``(dataset, reactiontime, one=1)`` per observation of a histogram.
 
     A bin is first cut into chunks of at most ``chunk`` observations and the
     chunks are spread over partitions, so a bin holding billions of
-    observations is generated by many tasks, never by one.
+    observations is generated by many tasks, never by one. The number of
+    partitions is set from the total count: the chunk rows themselves are so
+    small that adaptive execution would merge them into one task.
     """
     b = valid_bins(bins)
     if dataset is not None:
@@ -140,7 +145,8 @@ def expand(bins: DataFrame, dataset: str | None = None, chunk: int = EXPAND_CHUN
     sized = chunks.select(
         "dataset", V, "chunk",
         F.least(F.lit(chunk).cast("bigint"), F.col(W) - F.col("chunk") * chunk).cast("int").alias("n"))
-    spread = sized.repartition("dataset", V, "chunk")
+    total = b.agg(F.sum(W)).first()[0] or 0
+    spread = sized.repartition(int(total // per_task) + 1, "dataset", V, "chunk")
     return spread.select("dataset", V, F.explode(F.array_repeat(F.lit(1), F.col("n"))).alias("one"))
 
 

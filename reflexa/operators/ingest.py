@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from reflexa.functions.parsing import (as_only_element, format_utc, is_json_array_text, settle, type_bin_elements, type_test_messages,
                                       utc_date)
-from reflexa.functions.stats import exact_median
+from reflexa.operators.quantiles import exact_medians, join_on_keys
 from reflexa.schemas import RECORD_KEY, TEST_FIELDS
+from reflexa.session import fresh_dir
+
+
+# A JSON string that starts with a bracket, plain or escaped.
+QUOTED_BRACKET = r'"\s*[\[\\]'
 
 
 class RejectedInput(ValueError):
@@ -101,10 +106,19 @@ def parse_histogram_elements(lines: DataFrame, keep_empty: bool = False) -> Data
     ``keep_empty`` it still gives one row with NULL values, so that its data
     set is seen.
     """
-    staged = lines.select("dataset", "line_no", "line", F.from_json(as_only_element(F.col("line")), "array<array<string>>").alias("arr"))
+    whole = as_only_element(F.col("line"))
+    # A string such as "[7,8]" reads like an array once its quotes are gone; only lines that may hold one are typed.
+    kinds = F.when(F.col("line").rlike(QUOTED_BRACKET), F.transform(
+        F.get(F.from_json(whole, "array<array<variant>>"), F.lit(0)), F.schema_of_variant))
+    staged = lines.select("dataset", "line_no", "line", F.from_json(whole, "array<array<string>>").alias("arr"), kinds.alias("kinds"))
+
+    def element_text(x: Column, i: Column) -> Column:
+        quoted = F.get("kinds", i) == "STRING"
+        return F.when(quoted, F.concat(F.lit('"'), x, F.lit('"'))).otherwise(F.coalesce(x, F.lit("null")))
+
     checked = staged.select(
         "dataset", "line_no", "line",
-        F.when(is_json_array_text(F.col("line")) & (F.size("arr") == 1), F.transform(F.get("arr", F.lit(0)), lambda x: F.coalesce(x, F.lit("null")))).alias("elements"))
+        F.when(is_json_array_text(F.col("line")) & (F.size("arr") == 1), F.transform(F.get("arr", F.lit(0)), element_text)).alias("elements"))
     # Only an unreadable line keeps its text, so element rows do not each carry the whole line.
     exploded = checked.select(
         "dataset", "line_no",
@@ -167,16 +181,21 @@ def key_mismatch(messages: DataFrame) -> DataFrame:
 def arrival_lag_stats(messages: DataFrame) -> DataFrame:
     """Per UTC test day: how late tests reach the broker, to size watermarks.
 
-    The lag is arrival minus test time in seconds. Lags are whole milliseconds
-    of test time against microsecond arrival stamps; the exact median keeps one
-    counter per distinct lag in the day.
+    The lag is arrival minus test time in seconds. Nearly every test has a lag
+    of its own, so the exact medians come from ``exact_medians``; the lags are
+    staged, so the messages are parsed once for both aggregates.
     """
-    tests = valid_tests_with(messages, ["timestamp"])
+    spark = messages.sparkSession
     lag = (F.unix_micros("timestamp") - F.unix_micros("datetime")) / F.lit(1_000_000.0)
-    return (tests.select(utc_date(F.col("datetime")).alias("test_date"), lag.alias("lag"))
-            .groupBy("test_date")
-            .agg(F.count(F.lit(1)).alias("n_tests"),
-                 exact_median("lag").alias("median_lag_s"),
-                 F.max("lag").alias("max_lag_s"),
-                 F.count_if(F.col("lag") > 60).alias("n_late_60s"),
-                 F.count_if(F.col("lag") > 86400).alias("n_late_1d")))
+    staged = fresh_dir(spark, "arrival-lags")
+    (valid_tests_with(messages, ["timestamp"])
+     .select(utc_date(F.col("datetime")).alias("test_date"), lag.alias("lag")).write.parquet(staged))
+    lags = spark.read.parquet(staged)
+    medians = exact_medians(lags, "lag", ["test_date"]).withColumnRenamed("median", "median_lag_s")
+    others = lags.groupBy("test_date").agg(
+        F.count(F.lit(1)).alias("n_tests"),
+        F.max("lag").alias("max_lag_s"),
+        F.count_if(F.col("lag") > 60).alias("n_late_60s"),
+        F.count_if(F.col("lag") > 86400).alias("n_late_1d"))
+    return (join_on_keys(others, medians, ["test_date"])
+            .select("test_date", "n_tests", "median_lag_s", "max_lag_s", "n_late_60s", "n_late_1d"))

@@ -147,6 +147,22 @@ def _per_test_mean() -> Column:
     return F.try_divide(array_sum(F.col("times")), F.size("times"))
 
 
+def subject_baselines(tests: DataFrame, phase: str = PRE_OPERATION) -> DataFrame:
+    """``(medicalid, preop_mean)``: the pooled mean of each subject's samples in one phase."""
+    return (tests.filter(F.col("type") == phase).groupBy("medicalid")
+            .agg(F.try_divide(F.sum(array_sum(F.col("times"))), F.sum(F.size("times"))).alias("preop_mean")))
+
+
+def slowdowns(tests: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
+    """Tests whose speed is under ``threshold`` percent of their subject's baseline; batch or stream.
+
+    Tests without samples, with a mean of 0 or of subjects without a baseline are never flagged.
+    """
+    percent = F.when(F.col("test_mean") != 0, F.try_divide(F.col("preop_mean") * 100.0, F.col("test_mean")))
+    return (tests.withColumn("test_mean", _per_test_mean()).join(baselines, "medicalid")
+            .withColumn("percent_of_baseline", percent).filter(F.col("percent_of_baseline") < threshold))
+
+
 def percent_of_baseline(tests: DataFrame, baseline_phase: str = PRE_OPERATION,
                         test_phase: str = IN_OPERATION) -> DataFrame:
     """Each test of ``test_phase`` as a percentage of its subject's ``baseline_phase`` mean.
@@ -155,9 +171,7 @@ def percent_of_baseline(tests: DataFrame, baseline_phase: str = PRE_OPERATION,
     subject means are an aggregate keyed by subject, joined by a shuffle join;
     adaptive execution splits a subject holding many tests over several tasks.
     """
-    base = (tests.filter(F.col("type") == baseline_phase)
-            .groupBy("medicalid")
-            .agg(F.try_divide(F.sum(array_sum(F.col("times"))), F.sum(F.size("times"))).alias("preop_mean")))
+    base = subject_baselines(tests, baseline_phase)
     cur = tests.filter(F.col("type") == test_phase).select(
         "test_id", "medicalid", "datetime", _per_test_mean().alias("test_mean"))
     return (cur.join(base, "medicalid", "left")

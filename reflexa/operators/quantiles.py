@@ -1,20 +1,11 @@
 """Exact medians and ordered running sums over groups of any size.
 
-``percentile`` keeps one counter per distinct value of a group and merges
-them in one task, in memory. That is cheap while a group holds few distinct
-values (whole milliseconds), but a group holding a large share of all samples
-with free-form values would need all of them in one task. Here the samples
-are first counted per (group, value) by a distributed aggregate; the widest
-group's count of distinct values then decides the method:
-
-* up to ``max_values`` distinct values, a weighted ``percentile`` over the
-  counts, whose buffer holds at most that many entries;
-* beyond it, a prefix sum over the counts in value order (``running_sums``,
-  computed on range-partitioned slices so that no group needs to fit in one
-  task), and a final aggregate that picks the middle value or values.
-
-Both give the exact median: the middle value, or the mean of the middle two
-for an even count.
+``percentile`` merges one counter per distinct value of a group in one task,
+in memory. A group holding a large share of all samples would need all its
+values there. Here the samples are first counted per (group, value) by a
+distributed aggregate, then a prefix sum over the counts in value order
+(``running_sums``, on range-partitioned slices so that no group needs to fit
+in one task) shows which value or values stand in the middle.
 """
 
 from __future__ import annotations
@@ -26,51 +17,31 @@ from pyspark.sql import functions as F
 
 from reflexa.session import fresh_dir
 
-# Largest number of distinct values of one group held in one task's buffer.
-MAX_VALUES_PER_GROUP = 1_000_000
-
 _ALL = "_all_rows"
 
 
-def exact_medians(rows: DataFrame, value: str, by: Sequence[str] = (), max_values: int = MAX_VALUES_PER_GROUP,
-                  slices: int | None = None) -> DataFrame:
+def exact_medians(rows: DataFrame, value: str, by: Sequence[str] = (), slices: int | None = None) -> DataFrame:
     """``(*by, median)`` for every group with at least one non-null ``value``.
 
-    ``slices`` fixes the number of ordered slices of the prefix-sum method;
-    by default adaptive execution sizes them.
+    The median is the middle value, or the mean of the middle two for an even
+    count. ``slices`` fixes the number of ordered slices; by default adaptive
+    execution sizes them.
     """
-    spark = rows.sparkSession
     keys = list(by) or [_ALL]
     src = rows if by else rows.withColumn(_ALL, F.lit(0))
-    staged = fresh_dir(spark, "value-counts")
-    (src.filter(F.col(value).isNotNull())
-     .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-     .write.parquet(staged))
-    counts = spark.read.parquet(staged)
-    widest = counts.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
-    if widest <= max_values:
-        out = counts.groupBy(*keys).agg(F.percentile(F.col(value), F.lit(0.5), F.col("cnt")).alias("median"))
-    else:
-        out = _sliced_medians(counts, value, keys, slices)
-    return out.drop(_ALL) if not by else out
-
-
-def _sliced_medians(counts: DataFrame, value: str, keys: list[str], slices: int | None) -> DataFrame:
-    """Medians from ``(*keys, value, cnt)`` by a prefix sum of counts in value order."""
-    ranked = running_sums(counts, [value], "cnt", keys, slices)
-    pos, n = F.col("running"), F.col("group_total")
-    low_rank = F.floor((n + 1) / 2)
-    high_rank = F.floor(n / 2) + 1
+    counts = src.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    ranked = running_sums(counts, [value], ["cnt"], keys, slices)
+    pos, n = F.col("running_cnt"), F.col("total_cnt")
     picks = ranked.groupBy(*keys).agg(
-        F.min(F.when(pos >= low_rank, F.col(value))).alias("low"),
-        F.min(F.when(pos >= high_rank, F.col(value))).alias("high"))
-    return picks.select(*keys, (F.col("low") + (F.col("high") - F.col("low")) * 0.5).alias("median"))
+        F.min(F.when(pos >= F.floor((n + 1) / 2), F.col(value))).alias("low"),
+        F.min(F.when(pos >= F.floor(n / 2) + 1, F.col(value))).alias("high"))
+    return picks.select(*by, (F.col("low") + (F.col("high") - F.col("low")) * 0.5).alias("median"))
 
 
-def running_sums(rows: DataFrame, order: Sequence[str], weight: str, keys: Sequence[str] = (),
+def running_sums(rows: DataFrame, order: Sequence[str], weights: Sequence[str], keys: Sequence[str] = (),
                  slices: int | None = None) -> DataFrame:
-    """Each row with ``running`` (the sum of ``weight`` up to and including it in ``order``
-    within its ``keys`` group) and ``group_total``.
+    """Each row with ``running_<w>`` (the sum of weight ``w`` up to and including it in ``order``
+    within its ``keys`` group) and ``total_<w>`` of the whole group, for every one of ``weights``.
 
     Rows tied in ``order`` are summed in any order among themselves. The rows
     are range-partitioned on (keys, order) into slices pinned in a staged
@@ -89,17 +60,18 @@ def running_sums(rows: DataFrame, order: Sequence[str], weight: str, keys: Seque
     sliced = spark.read.parquet(staged)
     within = (Window.partitionBy(*keys, "_slice").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = sliced.withColumn("_local", F.sum(weight).over(within))
-    summary = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_slice_sum"))
+    local = sliced.select("*", *[F.sum(w).over(within).alias(f"_local_{w}") for w in weights])
+    summary = sliced.groupBy(*keys, "_slice").agg(*[F.sum(w).alias(f"_sum_{w}") for w in weights])
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_slice").alias("_c_slice"),
-        F.coalesce(F.sum("_slice_sum").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_slice_sum").over(Window.partitionBy(*keys)).alias("group_total"))
+        *[F.coalesce(F.sum(f"_sum_{w}").over(earlier), F.lit(0)).alias(f"_offset_{w}") for w in weights],
+        *[F.sum(f"_sum_{w}").over(Window.partitionBy(*keys)).alias(f"total_{w}") for w in weights])
     on = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys] + [F.col("_slice") == F.col("_c_slice")]
-    out = [c for c in rows.columns]
-    return (local.join(carry, on)
-            .select(*out, (F.col("_local") + F.col("_offset")).alias("running"), "group_total"))
+    return local.join(carry, on).select(
+        *rows.columns,
+        *[(F.col(f"_local_{w}") + F.col(f"_offset_{w}")).alias(f"running_{w}") for w in weights],
+        *[f"total_{w}" for w in weights])
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reflexa.functions.parsing import utc_date
 from reflexa.functions.stats import exact_median, explode_samples, mean_or_zero, n_samples, n_tests
 from reflexa.functions.text import normalize_space
-from reflexa.operators.joins import MAX_BROADCAST_STEPS, interval_lookup
+from reflexa.operators.histogram import is_valid_bin
 from reflexa.operators.quantiles import exact_medians, join_on_keys, running_sums
 
 SAMPLE_STATS = ("n_tests", "n_samples", "mean", "variance", "stddev", "median", "min_rt", "max_rt")
@@ -99,49 +99,30 @@ def subject_means(tests: DataFrame) -> DataFrame:
     return rows.groupBy("medicalid").agg(F.count("rt").alias("n_samples"), F.avg("rt").alias("subject_mean"))
 
 
-def population_rank(tests: DataFrame, bins: DataFrame, population: str,
-                    max_steps: int = MAX_BROADCAST_STEPS) -> DataFrame:
+def population_rank(tests: DataFrame, bins: DataFrame, population: str) -> DataFrame:
     """Share of a population histogram that reacts faster than each subject's mean.
 
-    faster_share = (count below the mean + half the count equal to it) / total.
-    The histogram is reduced to its counts per distinct reaction time. Up to
-    ``max_steps`` distinct times, its cumulative step table is broadcast and
-    each subject finds its step by an interval lookup; beyond that, subjects
-    and the histogram are ordered together and the counts below each subject
-    come from ``running_sums``.
+    NULL for every subject if the histogram has no observations; see ``faster_shares``.
     """
-    pop = (bins.filter((F.col("dataset") == population) & F.col("reactiontime").isNotNull()
-                       & F.col("usercount").isNotNull() & (F.col("usercount") >= 0))
-           .groupBy("reactiontime").agg(F.sum("usercount").alias("w")))
-    subjects = subject_means(tests)
-    if pop.count() > max_steps:
-        return _rank_by_running_sums(subjects, pop)
-    cum = interval_lookup.cumulative(pop, "reactiontime", "w")
-    hit = interval_lookup.lookup(subjects, "subject_mean", cum)
-    share = F.when(F.col("total") > 0, F.when(
-        F.col("lo").isNull(), F.lit(0.0)
-    ).when(
-        F.col("subject_mean") == F.col("lo"), (F.col("below") + F.col("w") / 2.0) / F.col("total")
-    ).otherwise((F.col("below") + F.col("w")) / F.col("total")))
-    return hit.select("medicalid", "n_samples", "subject_mean", share.cast("double").alias("faster_share"))
-
-
-def _rank_by_running_sums(subjects: DataFrame, pop: DataFrame) -> DataFrame:
-    """``population_rank`` for a histogram too large to broadcast.
-
-    Subjects sort before histogram rows of an equal time and weigh nothing, so
-    a subject's running sum is the count strictly below its mean; the count
-    equal to it comes from an equi-join on the time, which matches at most one
-    histogram row.
+    return faster_shares(subject_means(tests), "subject_mean", bins, population)
+
+
+def faster_shares(rows: DataFrame, value: str, bins: DataFrame, population: str) -> DataFrame:
+    """``rows`` with ``faster_share``: how much of a population histogram lies below ``value``.
+
+    faster_share = (count below the value + half the count equal to it) / total,
+    NULL where the value is. Rows and histogram are put in one order, rows ahead
+    of histogram counts of an equal time and weighing nothing, so a row's running
+    sum is the count strictly below it. The count equal to it comes from an
+    equi-join on the time, which matches at most one histogram row.
     """
-    both = (pop.select(F.col("reactiontime").alias("v"), F.lit(1).alias("tag"), F.col("w").cast("bigint").alias("w"),
-                       F.lit(None).cast("string").alias("medicalid"), F.lit(None).cast("bigint").alias("n_samples"))
-            .unionByName(subjects.select(F.col("subject_mean").alias("v"), F.lit(0).alias("tag"),
-                                         F.lit(0).cast("bigint").alias("w"), "medicalid", "n_samples")))
-    # With an empty histogram the total is 0 and every share NULL.
-    below = running_sums(both, ["v", "tag"], "w").filter(F.col("tag") == 0)
-    equal = pop.select(F.col("reactiontime").alias("v"), F.col("w").alias("equal_w"))
-    hit = below.join(equal, "v", "left")
-    share = F.when(F.col("group_total") > 0,
-                   (F.col("running") + F.coalesce(F.col("equal_w"), F.lit(0)) / 2.0) / F.col("group_total"))
-    return hit.select("medicalid", "n_samples", F.col("v").alias("subject_mean"), share.cast("double").alias("faster_share"))
+    pop = (bins.filter((F.col("dataset") == population) & is_valid_bin())
+           .groupBy(F.col("reactiontime").alias("_v")).agg(F.sum("usercount").alias("_w")))
+    both = (rows.select(F.struct("*").alias("_row"), F.col(value).cast("double").alias("_v"), F.lit(0).alias("_tag"),
+                        F.lit(0).cast("bigint").alias("_w"))
+            .unionByName(pop.select("_v", F.lit(1).alias("_tag"), "_w"), allowMissingColumns=True))
+    below = running_sums(both, ["_v", "_tag"], ["_w"]).filter(F.col("_tag") == 0).drop("_w")
+    hit = below.join(pop, "_v", "left")
+    share = F.when(F.col("_v").isNotNull() & (F.col("total__w") > 0),
+                   (F.col("running__w") + F.coalesce(F.col("_w"), F.lit(0)) / 2.0) / F.col("total__w"))
+    return hit.select("_row.*", share.cast("double").alias("faster_share"))

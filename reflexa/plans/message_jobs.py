@@ -15,9 +15,9 @@ from reflexa.operators import ingest as I
 from reflexa.operators import predict as P
 from reflexa.operators.archive import content_dedup
 from reflexa.operators.samples import daily_summary
-from reflexa.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, merge_partials
+from reflexa.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, merge_partials, window_stats
 from reflexa.plans.common import load, path_of
-from reflexa.schemas import ARCHIVE_SCHEMA, PARSED_TEST_COLUMNS, RECORD_KEY
+from reflexa.schemas import ARCHIVE_SCHEMA, IN_OPERATION, PARSED_TEST_COLUMNS, PRE_OPERATION, RECORD_KEY
 from reflexa.session import ensure_utc, fresh_dir
 from reflexa.sources.readers import archive_replay as _archive_replay
 from reflexa.sources.readers import message_stream
@@ -143,21 +143,38 @@ def arrival_time_tumbling_count(spark: SparkSession, tables_dir: str, size: str
 
 
 def late_tolerant_tumbling_count(spark: SparkSession, tables_dir: str, size: str = DEFAULT_SIZE,
-                                 watermark: str = "1 minute") -> DataFrame:
+                                 watermark: str = "1 minute", runs: int = 4) -> DataFrame:
     """Event-time window counts in append mode; tests later than the watermark are dropped.
 
-    Returns the closed windows with ``n_tests`` and the query's running
-    total of dropped rows as ``n_dropped_late``.
+    A topic read in one piece has no late tests, so its records are replayed in
+    arrival order, in ``runs`` parts that the stream takes in one after another.
+    Returns every closed window with its counted tests ``n_tests`` and the
+    tests that came too late for it, ``n_dropped_late``.
     """
     root = fresh_dir(spark, "late-counts")
-    q = J.late_tolerant_counts(_messages_stream(spark, tables_dir), f"{root}/windows", f"{root}/checkpoint", size, watermark)
-    J.await_all([q])
-    dropped = J.dropped_by_watermark(q)
-    return spark.read.parquet(f"{root}/windows").withColumn("n_dropped_late", F.lit(dropped).cast("bigint"))
-
-
-def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    messages = messages_table(spark, tables_dir)
+    arrived = F.unix_micros("timestamp")
+    shares = F.array(*[F.lit(i / runs) for i in range(1, runs)])
+    cuts = sorted(set(messages.agg(F.percentile_approx(arrived, shares)).first()[0] or [])) if runs > 1 else []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = messages if low is None else messages.filter(F.col("timestamp") > F.timestamp_micros(F.lit(low)))
+        part = part if high is None else part.filter(F.col("timestamp") <= F.timestamp_micros(F.lit(high)))
+        part.write.mode("append").parquet(f"{root}/topic")
+        J.await_all([J.late_tolerant_counts(message_stream(spark, f"{root}/topic"), f"{root}/windows",
+                                            f"{root}/checkpoint", size, watermark)])
+    tests = I.valid_tests_with(messages, [])
+    latest = tests.agg(F.max(F.unix_micros("datetime"))).first()[0]
+    counted = spark.read.parquet(f"{root}/windows")
+    arrivals = window_stats(tests, size).withColumnRenamed("n_tests", "n_arrived")
+    closed = F.col("window_end") <= F.timestamp_micros(F.lit(latest)) - F.expr(f"INTERVAL {watermark}")
+    n_tests = F.coalesce(F.col("n_tests"), F.lit(0)).cast("bigint")
+    return (arrivals.filter(closed).join(counted, ["window_start", "window_end"], "left")
+            .select("window_start", "window_end", n_tests.alias("n_tests"), (F.col("n_arrived") - n_tests).alias("n_dropped_late")))
+
+
+def _stored_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, written from ``df`` only if there is none yet."""
+    df.write.mode("ignore").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -171,8 +188,8 @@ def next_reaction_prediction(spark: SparkSession, tables_dir: str, population: s
     """
     bins, tests = load(spark, tables_dir, "histogram_bins"), load(spark, tables_dir, "reaction_tests")
     base_root = baseline_dir or fresh_dir(spark, "baselines")
-    mean_b = _materialise(spark, P.mean_baseline(bins, tests, population), f"{base_root}/mean")
-    median_b = _materialise(spark, P.median_baseline(bins, tests, population), f"{base_root}/median")
+    mean_b = _stored_once(spark, P.mean_baseline(bins, tests, population), f"{base_root}/mean")
+    median_b = _stored_once(spark, P.median_baseline(bins, tests, population), f"{base_root}/median")
 
     def stream_tests() -> DataFrame:
         return J.valid_test_stream(J.parsed_stream(_messages_stream(spark, tables_dir)))
@@ -200,3 +217,21 @@ def results_sink(spark: SparkSession, tables_dir: str, out: str | None = None) -
     out = out or fresh_dir(spark, "results")
     write_results(daily_summary(load(spark, tables_dir, "reaction_tests")), out)
     return spark.read.parquet(out)
+
+
+def subject_slowdown_alerts(spark: SparkSession, tables_dir: str, baseline_phase: str = PRE_OPERATION,
+                            test_phase: str = IN_OPERATION, threshold: float = 80.0, root: str | None = None) -> DataFrame:
+    """Stream the topic and flag tests slower than the subject's own baseline allows.
+
+    A test of ``test_phase`` is flagged when its speed is under ``threshold``
+    percent of the subject's pooled ``baseline_phase`` mean in the archive. The
+    baselines are stored before the stream starts. With a given ``root``, a
+    later run keeps them and continues the stream where it stopped.
+    """
+    root = root or fresh_dir(spark, "slowdown-alerts")
+    baseline = _stored_once(spark, P.subject_baselines(load(spark, tables_dir, "reaction_tests"), baseline_phase), f"{root}/baseline")
+    tests = J.valid_test_stream(J.parsed_stream(_messages_stream(spark, tables_dir))).filter(F.col("type") == test_phase)
+    alerts = P.slowdowns(tests, baseline, threshold).select(
+        *RECORD_KEY, "medicalid", "datetime", "test_mean", "preop_mean", "percent_of_baseline")
+    J.await_all([write_results(alerts, f"{root}/alerts", checkpoint=f"{root}/checkpoint", available_now=True)])
+    return spark.read.schema(alerts.schema).parquet(f"{root}/alerts")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reflexa.operators import predict as P
+from reflexa.operators.samples import faster_shares
 from reflexa.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, window_stats
 from reflexa.plans.common import load
 from reflexa.schemas import IN_OPERATION, PRE_OPERATION
@@ -275,3 +276,10 @@ def subject_phase_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "P", "DataFrame", "SparkSession"}]
+
+
+def population_percentile_of_window(spark: SparkSession, tables_dir: str, population: str = "population-alltime",
+                                    size: str = DEFAULT_SIZE) -> DataFrame:
+    """Per window: the pooled median and the share of a population that reacts faster."""
+    windows = window_stats(load(spark, tables_dir, "reaction_tests"), size, stats=("n_samples", "median_rt"))
+    return faster_shares(windows, "median_rt", load(spark, tables_dir, "histogram_bins"), population)

@@ -151,8 +151,7 @@ def late_tolerant_counts(messages: DataFrame, out: str, checkpoint: str, size: s
 
     One watermark on the test time bounds both the deduplication of repeated
     records (copies share their test time) and the window state. Tests
-    arriving after the watermark passed their window are dropped; the query's
-    progress reports them as ``numRowsDroppedByWatermark``.
+    arriving after the watermark passed their window are dropped.
     """
     tests = (valid_test_stream(parse_messages(messages))
              .withWatermark("datetime", watermark)
@@ -164,18 +163,8 @@ def late_tolerant_counts(messages: DataFrame, out: str, checkpoint: str, size: s
     return _start(w, available_now, out)
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows dropped as late over the progress the query still remembers."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else (p.stateOperators or []):
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
-                      else (op.numRowsDroppedByWatermark or 0))
-    return total
-
-
 __all__ = [
     "PARSED_TEST_COLUMNS", "await_all", "capture_messages", "archive_sink", "partials_sink",
-    "window_partials_sink", "ingest_and_monitor", "late_tolerant_counts", "dropped_by_watermark",
+    "window_partials_sink", "ingest_and_monitor", "late_tolerant_counts",
     "parsed_stream", "valid_test_stream", "distinct_record_stream",
 ]

@@ -209,3 +209,14 @@ def test_results_sink_round_trip(spark, sf001, scratch):
     out = message_jobs.results_sink(spark, sf001, out=f"{scratch}/results")
     want = daily_summary(load(spark, sf001, "reaction_tests"))
     assert rows_of(out) == rows_of(want.select(*out.columns))
+
+
+def test_search_of_one_common_value_is_exact(spark):
+    ids = spark.range(12_000).select(F.col("id").alias("test_id"))
+    arch = ids.select("test_id", *[F.lit(v).alias(c) for c, v in (("medicalid", "m"), ("operationissue", "knee"), ("gender", "f"), ("type", "p"))],
+                      F.lit(40).alias("age"), F.current_timestamp().alias("datetime"), F.array(F.lit(1.0)).alias("times"))
+    req = spark.createDataFrame([(1, "operationissue", "knee", 5000), (2, "operationissue", "knee", 3)],
+                                "request_id long, field string, query_text string, k int")
+    hits = A.match_search(req, arch)
+    assert sorted(r.test_id for r in hits.filter("request_id = 1").collect()) == list(range(5000))
+    assert [(r.rank, r.test_id) for r in hits.filter("request_id = 2").orderBy("rank").collect()] == [(1, 0), (2, 1), (3, 2)]

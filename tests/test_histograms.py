@@ -184,3 +184,9 @@ def test_weighted_quantiles_equal_quantiles_of_the_expanded_histogram(spark):
     for p in H.QUANTILE_LEVELS:
         assert math.isclose(got["a"][H.quantile_name(p)], brute(expanded, p), rel_tol=1e-12), p
     assert got["b"]["total_count"] == 0 and got["b"]["p50"] is None
+
+
+def test_expanded_rows_are_spread_over_tasks(spark):
+    rows = H.expand(bins(spark, [("a", 250.0, 40_000)]), chunk=100, per_task=5_000)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and len(sizes) > 4 and max(sizes) < 20_000

@@ -120,7 +120,8 @@ def test_reject_summary_and_key_mismatch(spark):
 def test_text_after_the_first_value_is_rejected(spark):
     from reflexa.operators.ingest import parse_histogram_lines
 
-    lines = [("a", 1, "[[1,2]] [[3,4]]"), ("a", 2, "[null,[250,3]]"), ("a", 3, "[[7,9007199254740993]]"), ("a", 4, " [[5,6]] ")]
+    lines = [("a", 1, "[[1,2]] [[3,4]]"), ("a", 2, "[null,[250,3]]"), ("a", 3, "[[7,9007199254740993]]"), ("a", 4, " [[5,6]] "), ("a", 5, '["[7,8]",[8,9]]')]
     good, bad = parse_histogram_lines(spark.createDataFrame(lines, "dataset string, line_no int, line string"))
-    assert sorted((r.line_no, r.reactiontime, r.usercount) for r in good.collect()) == [(2, 250.0, 3), (3, 7.0, 9007199254740993), (4, 5.0, 6)]
-    assert sorted((r.line_no, r.reason) for r in bad.collect()) == [(1, "line is not one JSON array"), (2, "element is not an array")]
+    assert sorted((r.line_no, r.reactiontime, r.usercount) for r in good.collect()) == [(2, 250.0, 3), (3, 7.0, 9007199254740993), (4, 5.0, 6), (5, 8.0, 9)]
+    assert sorted((r.line_no, r.reason) for r in bad.collect()) == [(1, "line is not one JSON array"), (2, "element is not an array"),
+                                                                 (5, "element is not an array")]

@@ -53,15 +53,13 @@ def test_population_rank_against_brute_force(spark):
 
     def share(m):
         return (sum(w for v, w in valid if v < m) + sum(w for v, w in valid if v == m) / 2) / total
-    # max_steps=0 takes the running-sum method instead of the broadcast step table.
-    for kwargs in ({}, {"max_steps": 0}):
-        ranked = S.population_rank(df, bins(spark, [("p",) + b for b in pop]), "p", **kwargs)
-        got = {r[0]: r[3] for r in rows_of(ranked)}
-        assert got == {"low": share(50.0), "at": share(200.0), "mid": share(250.0), "top": share(999.0)}, kwargs
-        assert got["at"] == 0.25
-        assert {r.medicalid: r.subject_mean for r in ranked.collect()}["mid"] == 250.0
-        none = {r[0]: r[3] for r in rows_of(S.population_rank(df, bins(spark, [("q", 1.0, 0)]), "q", **kwargs))}
-        assert set(none.values()) == {None}, kwargs
+    ranked = S.population_rank(df, bins(spark, [("p",) + b for b in pop]), "p")
+    got = {r[0]: r[3] for r in rows_of(ranked)}
+    assert got == {"low": share(50.0), "at": share(200.0), "mid": share(250.0), "top": share(999.0)}
+    assert got["at"] == 0.25
+    assert {r.medicalid: r.subject_mean for r in ranked.collect()}["mid"] == 250.0
+    none = {r[0]: r[3] for r in rows_of(S.population_rank(df, bins(spark, [("q", 1.0, 0)]), "q"))}
+    assert set(none.values()) == {None}
 
 
 def test_percent_of_baseline(spark):
@@ -107,7 +105,7 @@ def test_learned_model_beats_constant_guess(spark, sf001):
     assert stats.mse < stats.var
 
 
-def test_exact_medians_both_methods_match_a_sort(spark):
+def test_exact_medians_match_a_sort(spark):
     import random
     import statistics
 
@@ -129,9 +127,17 @@ def test_exact_medians_both_methods_match_a_sort(spark):
         if v is not None:
             want.setdefault(g, []).append(v)
     want = {g: statistics.median(vs) for g, vs in want.items()}
-    for kwargs in ({}, {"max_values": 3, "slices": 8}):
+    for kwargs in ({}, {"slices": 8}):
         got = {r.g: r.median for r in exact_medians(df, "v", ["g"], **kwargs).collect()}
         assert set(got) == set(want), kwargs
         assert all(math.isclose(got[g], want[g], rel_tol=1e-12) for g in want), (kwargs, got, want)
         whole = exact_medians(df, "v", (), **kwargs).collect()[0].median
         assert math.isclose(whole, statistics.median([v for _, v in rows if v is not None]), rel_tol=1e-12)
+
+
+def test_a_later_test_leaves_earlier_features_unchanged(spark):
+    def history(last):
+        df = tests_df(spark, [_t(1, "a", [100.0]), _t(2, "a", [300.0, 500.0]), _t(3, "a", [last]), _t(4, "b", [])])
+        feats = model_jobs.test_features(df, bins(spark, [("p", 200.0, 4)]), "p")
+        return {r.test_id: r.past_mean for r in feats.collect()}
+    assert history(1.0) == history(9999.0) == {1: 200.0, 2: 100.0, 3: 300.0}

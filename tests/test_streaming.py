@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 
@@ -15,7 +16,7 @@ from reflexa.schemas import MESSAGE_SCHEMA, PARSED_TEST_COLUMNS
 from reflexa.sources.readers import message_stream
 from reflexa.streaming import jobs as J
 
-from .helpers import rows_of, same_rows
+from .helpers import messages_df, rows_of, same_rows, tests_df, ts
 
 
 def _split_topic(spark, sf, folder):
@@ -91,14 +92,12 @@ def test_stream_jobs_equal_batch(spark, sf0001):
         window_stats(tests, stats=("n_tests", "n_samples", "mean_rt")).drop("window_end")))
 
 
-def test_content_dedup_and_late_counts(spark, sf0001):
+def test_content_dedup(spark, sf0001):
     msgs = load(spark, sf0001, "reaction_messages")
     tests, _ = parse_tests(msgs)
     dedup = MJ.tests_content_dedup(spark, sf0001)
     assert dedup.agg(F.sum("n_copies")).collect()[0][0] == tests.count()
     assert dedup.count() == tests.select(*PARSED_TEST_COLUMNS[3:]).distinct().count()
-    late = MJ.late_tolerant_tumbling_count(spark, sf0001)
-    assert late.agg(F.sum("n_tests")).collect()[0][0] <= tests.count()
 
 
 def test_replay_is_complete(spark, sf0001):
@@ -120,7 +119,6 @@ def test_merge_of_partials_is_order_free(spark, sf0001):
 def test_records_that_arrive_days_behind_are_kept(spark, scratch):
     from reflexa.schemas import MESSAGE_SCHEMA
     from reflexa.streaming.jobs import await_all, capture_messages
-    from tests.helpers import messages_df
 
     newer = messages_df(spark, ["a", "b"], "2025-03-09 10:00:00")
     older = messages_df(spark, ["c", "d", "e"], "2025-03-01 10:00:00").selectExpr(
@@ -130,3 +128,34 @@ def test_records_that_arrive_days_behind_are_kept(spark, scratch):
         stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/topic")
         await_all([capture_messages(stream, f"{scratch}/out", f"{scratch}/checkpoint")])
     assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == ["a", "b", "d", "e"]
+
+
+def _message(subject, at, times, typ="InOperation"):
+    """A made-up test message."""
+    return json.dumps({"medicalid": subject, "operationissue": "x", "age": 40, "gender": "f", "datetime": at, "type": typ, "times": times})
+
+
+def test_late_tests_are_counted_as_dropped(spark, scratch):
+    times = ["10:00:00", "10:00:01", "10:05:00", "10:00:02", "09:00:00", "10:09:00"]
+    messages = [_message("a", f"2025-03-01 {t}.000", [300.0]) for t in times]
+    messages_df(spark, messages).write.parquet(f"{scratch}/reaction_messages.parquet")
+    late = MJ.late_tolerant_tumbling_count(spark, scratch, runs=2)
+    got = {r.start: (r.n_tests, r.n_dropped_late) for r in late.select(
+        F.date_format("window_start", "HH:mm:ss").alias("start"), "n_tests", "n_dropped_late").collect()}
+    assert got == {"10:00:00": (2, 1), "09:00:00": (0, 1), "10:05:00": (1, 0)}
+
+
+def test_slowdown_alerts_keep_their_baseline(spark, scratch):
+    archive = [(1, "a", "x", 40, "f", ts("2025-03-01 09:00:00"), "PreOperation", [200.0, 400.0])]
+    tests_df(spark, archive).write.parquet(f"{scratch}/reaction_tests.parquet")
+    at = "2025-03-01 10:00:00.000"
+    sent = [_message("a", at, [600.0]), _message("a", at, [310.0]), _message("a", at, []), _message("b", at, [900.0]),
+            _message("a", at, [600.0], "PreOperation")]
+    messages_df(spark, sent).write.parquet(f"{scratch}/reaction_messages.parquet")
+    first = MJ.subject_slowdown_alerts(spark, scratch, root=f"{scratch}/alerts")
+    assert [(r.offset, r.preop_mean, r.percent_of_baseline) for r in first.collect()] == [(0, 300.0, 50.0)]
+    tests_df(spark, [(2, *archive[0][1:-1], [9000.0])]).write.mode("append").parquet(f"{scratch}/reaction_tests.parquet")
+    late = messages_df(spark, [_message("a", "2024-01-01 10:00:00.000", [500.0])]).withColumn("offset", F.lit(9).cast("bigint"))
+    late.write.mode("append").parquet(f"{scratch}/reaction_messages.parquet")
+    again = MJ.subject_slowdown_alerts(spark, scratch, root=f"{scratch}/alerts")
+    assert sorted((r.offset, r.preop_mean) for r in again.collect()) == [(0, 300.0), (9, 300.0)]
