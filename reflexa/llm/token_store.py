@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,6 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Byte-level tokenizers write printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_NAMES = {byte: 0x100 + k for k, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
-_SPACES = regex.compile(r"\s").search
 
 
 class _Words(dict):
@@ -47,17 +47,21 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if not word:
             found = b""
-        elif max(word) < "\u0100" and not _SPACES(word):
-            # normal form C already, so only lower case and splitting come before the model
-            found = b"".join([self._pieces.get(piece) or self._piece(piece) for piece in _PIECES(word.lower())])
+        elif word.isprintable() and max(word) < "\u0100":
+            # normal form C and without white space, so only lower case and splitting come before the model
+            low = word.lower()
+            if low.isalpha():
+                found = self._pieces.get(low) or self._piece(low)
+            else:
+                found = b"".join([self._pieces.get(piece) or self._piece(piece) for piece in _PIECES(low)])
         else:
-            found = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self._kind).tobytes()
+            found = array(self._kind, self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = found
         return found
 
     def _piece(self, piece: str) -> bytes:
-        written = piece.encode().decode("latin-1").translate(_BYTE_NAMES)
-        found = self._pieces[piece] = np.array([token.id for token in self._model.tokenize(written)], self._kind).tobytes()
+        written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_NAMES)
+        found = self._pieces[piece] = array(self._kind, [token.id for token in self._model.tokenize(written)]).tobytes()
         return found
 
     def trim(self) -> None:
@@ -83,9 +87,9 @@ class WordEncoder:
 
             tokenizer = Tokenizer.from_str(definition)
             tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-            _remembered[key] = _Words(tokenizer, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+            _remembered[key] = _Words(tokenizer, "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I")
         self._words = _remembered[key]
-        self.id_bytes = int(self._words._kind[-1])
+        self.id_bytes = array(self._words._kind).itemsize
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned integers of ``id_bytes`` bytes."""
