@@ -54,9 +54,16 @@ def test_prediction_fixes_the_baseline_without_a_join(spark, sf0001):
     assert "Join" not in plan and "CartesianProduct" not in plan
 
 
-def test_median_is_aggregated_partially(spark, sf0001):
+def test_medians_keep_no_group_in_one_task(spark, sf0001):
     plan = _plan(SJ.subject_sample_stats(spark, sf0001))
-    assert "partial_percentile" in plan or "partial_median" in plan
+    assert "percentile" not in plan and "median(" not in plan
+    # rows are only sorted within a slice of a group
+    assert "hashpartitioning(medicalid" in plan and "_slice" in plan
+
+
+def test_population_rank_compares_no_pairs(spark, sf0001):
+    plan = _plan(SJ.subject_population_rank(spark, sf0001))
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
 def _optimized(df) -> str:
@@ -72,8 +79,10 @@ def test_messages_are_parsed_once(spark, sf0001):
 
 def test_histogram_elements_are_parsed_once(spark, sf0001):
     plan = _optimized(HJ.histogram_parse(spark, sf0001))
-    # The line is parsed once, then each of its elements once.
-    assert plan.count("from_json(") == 2
+    # The line is parsed once, then each of its elements once. Only a line that may hold a
+    # quoted array is parsed again, to tell strings from arrays.
+    assert plan.count("from_json(") == 3
+    assert plan.count("CASE WHEN RLIKE(line") + plan.count("CASE WHEN line#") == 1
 
 
 def test_window_summary_reads_each_batch_once(spark, sf0001):
