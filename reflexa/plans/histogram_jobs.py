@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reflexa.operators import histogram as H
-from reflexa.operators.ingest import histogram_lines, parse_histogram_elements, parse_histogram_lines
+from reflexa.operators.ingest import histogram_lines, parse_histogram_elements
 from reflexa.plans.common import load
 from reflexa.session import fresh_dir
 from reflexa.sources.sinks import load_histograms, read_histograms
@@ -178,11 +178,14 @@ def histogram_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def histogram_parse(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Bins parsed from the histogram lines; rejects go to ``quarantine`` when given."""
-    bins, rejects = parse_histogram_lines(histogram_scan(spark, tables_dir))
-    if quarantine:
-        rejects.write.mode("overwrite").parquet(quarantine)
-    return bins
+    """Bins parsed from the histogram lines; rejects with raw text and reason go to ``quarantine``.
+
+    The lines are parsed once into a staged table that both outputs read.
+    """
+    elements = _staged_elements(spark, tables_dir)
+    (elements.filter(F.col("reason").isNotNull()).select("dataset", "line_no", "pos", "raw", "reason")
+     .write.mode("overwrite").parquet(quarantine or fresh_dir(spark, "histogram-rejects")))
+    return elements.filter(F.col("reason").isNull()).select("dataset", "line_no", "pos", "reactiontime", "usercount")
 
 
 def _staged_elements(spark: SparkSession, tables_dir: str, keep_empty: bool = False) -> DataFrame:

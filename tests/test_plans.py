@@ -78,7 +78,9 @@ def test_messages_are_parsed_once(spark, sf0001):
 
 
 def test_histogram_elements_are_parsed_once(spark, sf0001):
-    plan = _optimized(HJ.histogram_parse(spark, sf0001))
+    from reflexa.operators.ingest import parse_histogram_lines
+    bins, _ = parse_histogram_lines(HJ.histogram_scan(spark, sf0001))
+    plan = _optimized(bins)
     # The line is parsed once, then each of its elements once. Only a line that may hold a
     # quoted array is parsed again, to tell strings from arrays.
     assert plan.count("from_json(") == 3
