@@ -4,16 +4,18 @@ Words that stand once in the text and once in the template are anchors. The long
 run of anchors in the same order is kept, and the gaps between them are aligned the
 same way. The share of template words that found a partner is the coverage.
 
-Only stretches around a word that names a licence are aligned, with room for the whole
-template on both sides, so a text of any length takes time in proportion to its notices.
+Only stretches around a template's seeds are aligned. Seeds are so many of its words that
+no notice with enough coverage lacks them all, so none is passed over, and a text of any
+length takes time in proportion to the seeds it holds.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,27 +24,24 @@ from pyspark.sql import functions as F
 from reflexa.session import table_path
 
 LEAST_COVERAGE = 0.8
-#: Licence names and their usual notices.
+#: Licence names and their usual notices. Words in asterisks name the licence: a match must hold them.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+    "Apache-2.0": "Licensed under the *Apache* License, Version 2.0",
+    "Apache-2.0 notice": "Licensed under the *Apache* License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
                          "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "MIT": "Released under the MIT License",
+    "MIT": "Released under the *MIT* License",
     "MIT notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, "
                   "to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0 notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+    "GPL-3.0": "This work is licensed under the *GNU* General Public License, version 3",
+    "GPL-3.0 notice": "This program is free software: you can redistribute it and/or modify it under the terms of the *GNU* General Public License "
                       "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+    "CC-BY-NC-4.0": "Licensed under *CC* BY-*NC* 4.0",
+    "CC-BY-4.0": "Licensed under *CC* BY 4.0",
+    "CC-BY-SA-4.0": "Licensed under *CC* BY-*SA* 4.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
 }
-#: Words that name a licence; every template holds one, and a match must hold the same.
-NAMES = {"Apache-2.0": "apache", "Apache-2.0 notice": "apache", "MIT": "mit", "MIT notice": "granted", "GPL-3.0": "gnu", "GPL-3.0 notice": "gnu",
-         "CC-BY-NC-4.0": "nc", "CC-BY-4.0": "cc", "CC-BY-SA-4.0": "sa", "BSD": "redistribution"}
 _WORD = re.compile(r"[^\W_]+")
-_NAMED = re.compile(rf"(?<![^\W_])(?:{'|'.join(sorted(set(NAMES.values())))})(?![^\W_])", re.IGNORECASE)
+_MARKED = re.compile(r"\*([^*]+)\*")
 
 
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -86,43 +85,112 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-_TEMPLATE_WORDS = {name: [w.lower() for w in _WORD.findall(text)] for name, text in TEMPLATES.items()}
-
-
-def notices(text: str | None) -> list[tuple[str, float, int, int]]:
+class Template(NamedTuple):
+    """A notice to look for: its words, the places of those that must match, its seeds with their places, and how many words may lack."""
+
+    name: str
+    words: list[str]
+    distinct: frozenset[str]
+    marked: frozenset[int]
+    seeds: dict[str, int]
+    spare: int
+
+
+def _words(text: str) -> list[str]:
+    # the one letter whose small form is longer would shift what follows
+    return _WORD.findall(text.replace("\u0130", "I").lower())
+
+
+def _template(name: str, text: str) -> Template:
+    words: list[str] = []
+    marked: set[int] = set()
+    for k, part in enumerate(_MARKED.split(text)):
+        new = _words(part)
+        marked.update(range(len(words), len(words) + len(new)) if k % 2 else ())
+        words += new
+    spare = sum(k / len(words) >= LEAST_COVERAGE for k in range(len(words)))
+    times = Counter(words)
+    single = [k for k, w in enumerate(words) if times[w] == 1]
+    if named := [k for k in single if k in marked]:
+        seeds = {words[k]: k for k in sorted(named, key=lambda k: not words[k].isalpha())[:1]}
+    elif len(single) > spare:
+        # long words are the rarer ones in other text
+        seeds = {words[k]: k for k in sorted(single, key=lambda k: -len(words[k]))[: spare + 1]}
+    else:
+        seeds = {w: words.index(w) for w in words}
+    return Template(name, words, frozenset(words), frozenset(marked), seeds, spare)
+
+
+class Templates:
+    """Templates by their seeds."""
+
+    def __init__(self, texts: Mapping[str, str]) -> None:
+        self.by_seed: dict[str, list[Template]] = defaultdict(list)
+        for name, text in texts.items():
+            for line in filter(_WORD.search, text.splitlines()):
+                template = _template(name, line)
+                for seed in template.seeds:
+                    self.by_seed[seed].append(template)
+
+
+_DEFAULT = Templates(TEMPLATES)
+
+
+def _match(words: list[str], at: int, before: int, after: int, template: Template, own: int) -> list[int] | None:
+    """Places of the text words that match a template whose word ``own`` stands at ``at``; ``before`` and ``after`` are that word's next places."""
+    size = len(template.words)
+    rest = size - own - 1
+    best: list[tuple[int, int]] = []
+    # first with room for a quarter more words, which keeps the next notice out; then with room for a whole template more on both sides
+    for low, high in ((at - own - own // 4 - 1, at + 2 + rest + rest // 4), (max(before + 1, at - own - size), min(after, at + 1 + rest + size))):
+        low = max(0, low)
+        if len(template.distinct.difference(words[low:high])) > template.spare:
+            continue
+        pairs = [(low + a, b) for a, b in align(words[low:at], template.words[:own])] + [(at, own)]
+        pairs += [(at + 1 + a, own + 1 + b) for a, b in align(words[at + 1 : high], template.words[own + 1 :])]
+        # words strewn over more than twice the template's length are no notice: the ends farthest off go
+        while pairs[-1][0] - pairs[0][0] >= 2 * size:
+            pairs.pop(0 if pairs[1][0] - pairs[0][0] > pairs[-1][0] - pairs[-2][0] else -1)
+        if len(pairs) > len(best) and template.marked.issubset(b for _, b in pairs):
+            best = pairs
+        if len(best) == size:
+            break
+    return [a for a, _ in best] if len(best) >= size - template.spare else None
+
+
+def notices(text: str | None, templates: Templates = _DEFAULT) -> list[tuple[str, float, int, int]]:
     """(licence, coverage, first character, end) of each notice in a text; of notices that overlap, the longest match."""
-    if not text or not _NAMED.search(text):
+    words = _words(text or "")
+    seen = set(words)
+    wanted = {}
+    for seed in seen.intersection(templates.by_seed):
+        if near := [t for t in templates.by_seed[seed] if len(t.distinct - seen) <= t.spare and all(t.words[k] in seen for k in t.marked)]:
+            wanted[seed] = near
+    if not wanted:
         return []
-    spans = [m.span() for m in _WORD.finditer(text)]
-    words = [text[a:b].lower() for a, b in spans]
-    named: dict[str, list[int]] = {}
+    places: dict[str, list[int]] = {seed: [] for seed in wanted}
     for k, word in enumerate(words):
-        if word in _NAMING:
-            named.setdefault(word, []).append(k)
-    found = []
-    for name, template in _TEMPLATE_WORDS.items():
-        own = template.index(NAMES[name])
-        for at in named.get(NAMES[name], ()):
-            # each side of the naming word is aligned alone, with room for a quarter more words than the template has
-            low, high = max(0, at - own - own // 4 - 1), at + 1 + (len(template) - own) * 5 // 4
-            left = align(words[low:at], template[:own])
-            right = align(words[at + 1 : high], template[own + 1 :])
-            places = [low + k for k, _ in left] + [at] + [at + 1 + k for k, _ in right]
-            coverage = len(places) / len(template)
-            if coverage >= LEAST_COVERAGE:
-                found.append((len(places), coverage, name, places[0], places[-1]))
+        if word in places:
+            places[word].append(k)
+    found = set()
+    for seed, near in wanted.items():
+        for before, at, after in zip([-1, *places[seed]], places[seed], [*places[seed][1:], len(words)]):
+            for template in near:
+                if match := _match(words, at, before, after, template, template.seeds[seed]):
+                    found.add((-len(match), -len(match) / len(template.words), match[0], template.name, match[-1]))
+    if not found:
+        return []
+    spans = [m.span() for m in _WORD.finditer(text)]
     taken: list[tuple[int, int]] = []
     out = []
-    for _, coverage, name, first, last in sorted(found, key=lambda x: (-x[0], -x[1], x[3], x[2])):
-        if all(last < a or first > b for a, b in taken):
-            taken.append((first, last))
-            out.append((name, coverage, spans[first][0], spans[last][1]))
+    for _, coverage, first, name, last in sorted(found):
+        k = bisect_left(taken, (first, last))
+        if (k == 0 or taken[k - 1][1] < first) and (k == len(taken) or last < taken[k][0]):
+            taken.insert(k, (first, last))
+            out.append((name, -coverage, spans[first][0], spans[last][1]))
     return sorted(out, key=lambda x: x[2])
 
 
-_NAMING = set(NAMES.values())
-
-
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``notices`` (``license``, ``coverage``, ``start``, ``end`` in characters), a row for each input row.
 

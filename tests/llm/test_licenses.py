@@ -21,6 +21,15 @@ def test_notices_in_odd_texts(spark):
     assert licenses.scan_licenses(rows.where("false")).count() == 0
 
 
+def test_notices_with_other_words_between_or_instead():
+    mit = licenses.TEMPLATES["MIT notice"].replace("granted", "given")
+    lines = {"Released under the terms of the MIT License": "MIT", "Licensed under the terms of the Apache License, Version 2.0": "Apache-2.0", mit: "MIT notice"}
+    for line, name in lines.items():
+        for text in (line, f"Some words before. {line}. " * 3):
+            assert [(n, text[a:b]) for n, _, a, b in licenses.notices(text)] == [(name, line)] * text.count(line)
+    assert licenses.notices("Released in spring by a label of the north, under the roof of the hall that MIT had let, without a license") == []
+
+
 def test_corpus(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     lines = {"Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0", "Licensed under the Apache License, Version 2.0": "Apache-2.0",
