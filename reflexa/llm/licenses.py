@@ -24,23 +24,113 @@ from pyspark.sql import functions as F
 from reflexa.session import table_path
 
 LEAST_COVERAGE = 0.8
-#: Licence names and their usual notices. Words in asterisks name the licence: a match must hold them.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the *Apache* License, Version 2.0",
-    "Apache-2.0 notice": "Licensed under the *Apache* License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
-                         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "MIT": "Released under the *MIT* License",
-    "MIT notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, "
-                  "to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the *GNU* General Public License, version 3",
-    "GPL-3.0 notice": "This program is free software: you can redistribute it and/or modify it under the terms of the *GNU* General Public License "
-                      "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "CC-BY-NC-4.0": "Licensed under *CC* BY-*NC* 4.0",
-    "CC-BY-4.0": "Licensed under *CC* BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under *CC* BY-*SA* 4.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+_LEADS = ("This work is licensed under the", "Licensed under the", "Licensed under", "Released under the", "Released under", "under")
+_VERSIONED = {
+    "Apache": ("1.0 1.1 2.0", ["*Apache* License", "*Apache* Software License"]),
+    "GPL": ("1.0 2.0 3.0", ["*GNU* *General* Public License", "*GNU* *GPL*", "*GPL*"]),
+    "LGPL": ("2.0 2.1 3.0", ["*GNU* *Lesser* General Public License", "*GNU* *Library* General Public License", "*GNU* *LGPL*", "*LGPL*"]),
+    "AGPL": ("1.0 3.0", ["*GNU* *Affero* General Public License", "*GNU* *AGPL*", "*AGPL*"]),
+    "GFDL": ("1.1 1.2 1.3", ["*GNU* *Free* *Documentation* License", "*GFDL*"]),
+    "MPL": ("1.0 1.1 2.0", ["*Mozilla* Public License", "*MPL*"]),
+    "EPL": ("1.0 2.0", ["*Eclipse* Public License", "*EPL*"]),
+    "EUPL": ("1.0 1.1 1.2", ["*European* *Union* Public Licence", "*EUPL*"]),
+    "CDDL": ("1.0 1.1", ["*Common* *Development* and *Distribution* License", "*CDDL*"]),
+    "CPL": ("1.0", ["*Common* *Public* License"]),
+    "Artistic": ("1.0 2.0", ["*Artistic* License"]),
+    "AFL": ("1.1 1.2 2.0 2.1 3.0", ["*Academic* *Free* License"]),
+    "OSL": ("1.0 1.1 2.0 2.1 3.0", ["*Open* *Software* License"]),
+    "BSL": ("1.0", ["*Boost* Software License"]),
+    "BUSL": ("1.1", ["*Business* *Source* License"]),
+    "SSPL": ("1.0", ["*Server* *Side* Public License", "*SSPL*"]),
+    "Elastic": ("2.0", ["*Elastic* License"]),
+    "OFL": ("1.0 1.1", ["*SIL* Open Font License"]),
+    "ODbL": ("1.0", ["*Open* *Database* License", "*ODbL*"]),
+    "CC0": ("1.0", ["*CC0*", "*Creative* *Commons* *Zero*"]),
 }
-_WORD = re.compile(r"[^\W_]+")
+_PLAIN = {
+    "MIT": ["*MIT* License", "*Expat* License"],
+    "MIT-0": ["*MIT* *No* *Attribution* License"],
+    "ISC": ["*ISC* License"],
+    "BSD": ["*BSD* License"],
+    "0BSD": ["*BSD* *Zero* *Clause* License", "*Zero*-*Clause* *BSD* License"],
+    "BSD-2-Clause": ["*BSD* *2*-*Clause* License", "*2*-*Clause* *BSD* License", "*Simplified* *BSD* License"],
+    "BSD-3-Clause": ["*BSD* *3*-*Clause* License", "*3*-*Clause* *BSD* License", "*New* *BSD* License", "*Modified* *BSD* License", "*Revised* *BSD* License"],
+    "BSD-4-Clause": ["*BSD* *4*-*Clause* License", "*4*-*Clause* *BSD* License", "*Original* *BSD* License"],
+    "Unlicense": ["*Unlicense*"],
+    "Zlib": ["*zlib* License"],
+    "WTFPL": ["*WTFPL*"],
+    "PostgreSQL": ["*PostgreSQL* License"],
+    "Python-2.0": ["*Python* Software Foundation License"],
+    "MS-PL": ["*Microsoft* *Public* License"],
+    "MS-RL": ["*Microsoft* *Reciprocal* License"],
+}
+_COMMONS = {"BY": [""], "BY-SA": ["ShareAlike", "Share Alike"], "BY-ND": ["NoDerivatives", "NoDerivs"], "BY-NC": ["NonCommercial", "Non-Commercial"],
+            "BY-NC-SA": ["NonCommercial ShareAlike", "Non-Commercial Share Alike"], "BY-NC-ND": ["NonCommercial NoDerivatives", "NonCommercial NoDerivs"]}
+_GNU_NOTICE = ("This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation, "
+               "either version *{}* of the License, or (at your option) any later version")
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_TERMS = (f"{_BSD}: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+              "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation "
+              "and/or other materials provided with the distribution. ")
+_BSD_ADVERTISING = ("All *advertising* materials mentioning features or use of this software must display the following *acknowledgement*: "
+                    "This product includes software developed by the organization. ")
+_BSD_NAMES = ("*Neither* the name of the copyright holder nor the names of its contributors may be used to *endorse* or promote products derived from this software "
+              "without specific prior written permission. ")
+_BSD_END = "This software is provided by the copyright holders and contributors as is"
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+
+def _common_templates() -> dict[str, str]:
+    """Short lines of each licence and version, and the notices that stand in source files."""
+    names = {name: list(forms) for name, forms in _PLAIN.items()}
+    for family, (versions, forms) in _VERSIONED.items():
+        names[family] = list(forms)
+        for v in versions.split():
+            names[f"{family}-{v}"] = [f"{form}{between}*{v}*" for form in forms for between in (", Version ", " ")]
+        # written as one word, as in GPLv3
+        if family.endswith("PL"):
+            for v in versions.split():
+                names[f"{family}-{v}"].append(f"*{family}v{v}*")
+    for kind, long in _COMMONS.items():
+        parts = [f"*{part}*" for part in kind.split("-")]
+        shorts = {f"*CC* {' '.join([parts[0], *rest])}": None for rest in (parts[1:], parts[:0:-1])}
+        forms = [*shorts, *(" ".join(["*Creative* *Commons* *Attribution*", *(f"*{w}*" for w in form.replace("-", " ").split())]) for form in long)]
+        names[f"CC-{kind}"] = forms
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            names[f"CC-{kind}-{v}"] = [f"{form} *{v}*" for form in forms]
+    out = {name: "\n".join([*(f"{lead} {form}" for form in forms for lead in _LEADS), f"SPDX-License-Identifier: *{name}*"]) for name, forms in names.items()}
+    for family in ("GPL", "LGPL", "AGPL"):
+        for v in _VERSIONED[family][0].split():
+            out[f"{family}-{v} notice"] = "\n".join(_GNU_NOTICE.format(form, v) for form in _VERSIONED[family][1] if "Public" in form)
+    out["BSD"] += f"\n{_BSD}"
+    return out | {
+        "Apache-2.0 OR MIT": "Licensed under either of *Apache* License, Version *2.0* or *MIT* license at your option\n"
+                             "SPDX-License-Identifier: *Apache-2.0* OR *MIT*\nSPDX-License-Identifier: *MIT* OR *Apache-2.0*",
+        "Apache-2.0 notice": "Licensed under the *Apache* License, Version *2.0* (the \"License\"); you may not use this file except in compliance with the License. "
+                             "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "MPL-1.1 notice": "The contents of this file are subject to the *Mozilla* Public License Version *1.1* (the \"License\"); "
+                          "you may not use this file except in compliance with the License",
+        "MPL-2.0 notice": "This Source Code Form is subject to the terms of the *Mozilla* Public License, v. *2.0*",
+        "MIT notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, "
+                      "to deal in the Software without restriction",
+        "BSL-1.0 notice": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+                          "covered by this license to use, reproduce, display, distribute, execute, and transmit the Software",
+        "ISC notice": f"{_ISC}, *provided* that the above copyright notice and this permission notice *appear* in all copies",
+        "0BSD notice": _ISC,
+        "BSD-2-Clause notice": _BSD_TERMS + _BSD_END,
+        "BSD-3-Clause notice": _BSD_TERMS + _BSD_NAMES + _BSD_END,
+        "BSD-4-Clause notice": _BSD_TERMS + _BSD_ADVERTISING + _BSD_NAMES + _BSD_END,
+        "Unlicense notice": "This is free and unencumbered software released into the public domain. "
+                            "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software",
+        "Zlib notice": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    }
+
+
+#: Licence names and their notices, one on a line. Words in asterisks tell the licence and version from others: a match must hold them.
+#: A name without a version stands for notices that give none, or one that is not listed.
+TEMPLATES = _common_templates()
+# a version is one word, and 2.0 the same as 2
+_WORD = re.compile(r"([^\W\d_]+|\d+(?:\.\d*[1-9]\d*)*)(?:(?:\.0+)+(?!\d))?")
 _MARKED = re.compile(r"\*([^*]+)\*")
 
 
@@ -86,7 +176,8 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 class Template(NamedTuple):
-    """A notice to look for: its words, the places of those that must match, its seeds with their places, and how many words may lack."""
+    """A notice to look for: its words, the places of those that must match, its seeds with their places, how many words may lack,
+    and the words that make it another licence if they stand between the others."""
 
     name: str
     words: list[str]
@@ -94,6 +185,10 @@ class Template(NamedTuple):
     marked: frozenset[int]
     seeds: dict[str, int]
     spare: int
+    foreign: frozenset[str] = frozenset()
+
+    def names(self) -> frozenset[str]:
+        return frozenset(self.words[k] for k in self.marked)
 
 
 def _words(text: str) -> list[str]:
@@ -131,13 +226,17 @@ class Templates:
                 template = _template(name, line)
                 for seed in template.seeds:
                     self.by_seed[seed].append(template)
+        for seed, near in self.by_seed.items():
+            names = {t.names() for t in near}
+            foreign = {own: frozenset().union(*(other for other in names if own < other)) for own in names}
+            self.by_seed[seed] = [t._replace(foreign=foreign[t.names()] - t.distinct) if t.marked else t for t in near]
 
 
 _DEFAULT = Templates(TEMPLATES)
 
 
-def _match(words: list[str], at: int, before: int, after: int, template: Template, own: int) -> list[int] | None:
-    """Places of the text words that match a template whose word ``own`` stands at ``at``; ``before`` and ``after`` are that word's next places."""
+def _match(words: list[str], at: int, before: int, after: int, template: Template, own: int) -> list[tuple[int, int]] | None:
+    """Pairs of (text word, template word) for a template whose word ``own`` stands at ``at``; ``before`` and ``after`` are that word's next places."""
     size = len(template.words)
     rest = size - own - 1
     best: list[tuple[int, int]] = []
@@ -151,15 +250,23 @@ def _match(words: list[str], at: int, before: int, after: int, template: Templat
         # words strewn over more than twice the template's length are no notice: the ends farthest off go
         while pairs[-1][0] - pairs[0][0] >= 2 * size:
             pairs.pop(0 if pairs[1][0] - pairs[0][0] > pairs[-1][0] - pairs[-2][0] else -1)
-        if len(pairs) > len(best) and template.marked.issubset(b for _, b in pairs):
+        if len(pairs) < size - template.spare or best and _weight(pairs) <= _weight(best):
+            continue
+        if template.marked.issubset(b for _, b in pairs) and template.foreign.isdisjoint(words[pairs[0][0] : pairs[-1][0]]):
             best = pairs
         if len(best) == size:
             break
-    return [a for a, _ in best] if len(best) >= size - template.spare else None
+    return best or None
+
+
+def _weight(pairs: list[tuple[int, int]]) -> int:
+    """Matching words less the words that stand between them."""
+    return 2 * len(pairs) - (pairs[-1][0] - pairs[0][0] + 1)
 
 
 def notices(text: str | None, templates: Templates = _DEFAULT) -> list[tuple[str, float, int, int]]:
-    """(licence, coverage, first character, end) of each notice in a text; of notices that overlap, the longest match."""
+    """(licence, coverage, first character, end) of each notice in a text; of notices that overlap, the one with the most matching words
+    after those between them are taken off."""
     words = _words(text or "")
     seen = set(words)
     wanted = {}
@@ -177,7 +284,7 @@ def notices(text: str | None, templates: Templates = _DEFAULT) -> list[tuple[str
         for before, at, after in zip([-1, *places[seed]], places[seed], [*places[seed][1:], len(words)]):
             for template in near:
                 if match := _match(words, at, before, after, template, template.seeds[seed]):
-                    found.add((-len(match), -len(match) / len(template.words), match[0], template.name, match[-1]))
+                    found.add((-_weight(match), -len(match) / len(template.words), match[0][0], template.name, match[-1][0]))
     if not found:
         return []
     spans = [m.span() for m in _WORD.finditer(text)]
@@ -191,15 +298,17 @@ def notices(text: str | None, templates: Templates = _DEFAULT) -> list[tuple[str
     return sorted(out, key=lambda x: x[2])
 
 
-def scan_licenses(documents: DataFrame) -> DataFrame:
+def scan_licenses(documents: DataFrame, templates: Mapping[str, str] | None = None) -> DataFrame:
     """``doc_id`` and ``notices`` (``license``, ``coverage``, ``start``, ``end`` in characters), a row for each input row.
 
     A text that is null, empty or without notices has an empty array. Other columns are not read.
+    ``templates`` are written as in ``TEMPLATES``, which is the default.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _DEFAULT if templates is None else Templates(templates)
         for batch in batches:
-            found = [[dict(zip(("license", "coverage", "start", "end"), n, strict=True)) for n in notices(t)] for t in batch.column("text").to_pylist()]
+            found = [[dict(zip(("license", "coverage", "start", "end"), n, strict=True)) for n in notices(t, known)] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _NOTICES)], ["doc_id", "notices"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, notices array<struct<license:string,coverage:double,start:long,end:long>>")

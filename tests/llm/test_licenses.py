@@ -30,6 +30,25 @@ def test_notices_with_other_words_between_or_instead():
     assert licenses.notices("Released in spring by a label of the north, under the roof of the hall that MIT had let, without a license") == []
 
 
+def test_versions_and_variants_are_told_apart():
+    gnu = "This work is licensed under the GNU {}General Public License, version {}"
+    lines = {gnu.format("", 2): "GPL-2.0", gnu.format("", 3): "GPL-3.0", gnu.format("Lesser ", "2.1"): "LGPL-2.1", gnu.format("Affero ", "3.0"): "AGPL-3.0",
+             "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "Licensed under CC BY-SA-NC 4.0": "CC-BY-NC-SA-4.0", "Licensed under CC BY 3.0": "CC-BY-3.0",
+             "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+             "Licensed under the Mozilla Public License 2.0": "MPL-2.0", "Released under the ISC License": "ISC", "Released under the Unlicense": "Unlicense",
+             "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause", "Licensed under the Apache License": "Apache", "Released under the Harbour License": None}
+    assert {line: next((n[0] for n in licenses.notices(line)), None) for line in lines} == lines
+    for name, text in licenses.TEMPLATES.items():
+        for line in text.replace("*", "").splitlines():
+            assert [n[:2] for n in licenses.notices(line)] == [(name, 1.0)], line
+
+
+def test_own_templates(spark):
+    rows = spark.createDataFrame([(1, "Shared under the terms of the Harbour Licence 2"), (2, "Shared under the Harbour Licence 3"), (3, "Released under the MIT License")], "doc_id long, text string")
+    got = licenses.scan_licenses(rows, {"Harbour-2": "Shared under the *Harbour* Licence *2*"}).collect()
+    assert {r.doc_id: [n.license for n in r.notices] for r in got} == {1: ["Harbour-2"], 2: [], 3: []}
+
+
 def test_corpus(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     lines = {"Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0", "Licensed under the Apache License, Version 2.0": "Apache-2.0",
