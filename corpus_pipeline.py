@@ -25,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    # an id that stands for several texts stays if one of them does
+    dropped = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

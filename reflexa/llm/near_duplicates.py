@@ -67,8 +67,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = mix(bands + minima[:, k::ROWS] + np.arange(1, BANDS + 1, dtype=np.uint64))
         signature = (minima >> np.uint64(40)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys[0]), pa.array(keys[1]), pa.array(bands.view(np.int64).tolist(), pa.list_(pa.int64())), pa.array([s.tobytes() for s in signature], pa.binary())],
-            ["doc_id", "n_shingles", "key1", "key2", "bands", "signature"])
+            [batch.column("doc_id"), batch.column("print"), pa.array(sizes, pa.int64()), pa.array(keys[0]), pa.array(keys[1]), pa.array(bands.view(np.int64).tolist(), pa.list_(pa.int64())), pa.array([s.tobytes() for s in signature], pa.binary())],
+            ["doc_id", "print", "n_shingles", "key1", "key2", "bands", "signature"])
 
 
 def _stars(meetings: DataFrame, payload: str, linker: Callable[[list[bytes]], Callable[[int], np.ndarray]]) -> DataFrame:
@@ -130,20 +130,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the group)
     and ``kept`` (true for that document). A null text, or one without words, has no
-    shingles and is alone. A null id is alone and kept. Rows that share an id are kept
-    or dropped together. ``documents`` is read twice.
+    shingles and is alone. A null id is alone and kept. Different texts that share an id
+    have a row and a group each. ``documents`` is read twice.
     """
     spark = documents.sparkSession
     folder = fresh_dir(spark, "near-duplicates")
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    texts.mapInArrow(_profiles, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>, signature binary").write.parquet(f"{folder}/profiles")
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("print"))
+    texts.mapInArrow(_profiles, "doc_id long, print long, n_shingles long, key1 long, key2 long, bands array<long>, signature binary").write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
 
     known = profiles.where("n_shingles > 0 and doc_id is not null")
-    classes = known.groupBy("key1", "key2").agg(F.min("doc_id").alias("id"))
+    # a class is named by its content, as texts of different classes may share an id; its first row stands for it
+    classes = known.groupBy("key1", "key2").agg(F.min(F.struct("doc_id", "print")).alias("first")).select("key1", "key2", F.xxhash64("key1", "key2").alias("id"), F.col("first.doc_id").alias("least"), F.col("first.print").alias("least_print"))
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    members = known.join(classes, ["key1", "key2"]).where("doc_id = id").dropDuplicates(["id"]).select("id", "bands", "signature")
+    members = known.join(classes, ["key1", "key2"]).where("doc_id = least and print = least_print").dropDuplicates(["id"]).select("id", "least", "least_print", "n_shingles", "bands", "signature")
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
@@ -158,14 +159,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         for batch in chunks(batches):
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("component"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())], ["id", "component", "shingles"])
 
-    full = texts.dropna().join(candidates, texts["doc_id"] == candidates["id"]).select("id", "component", "text").mapInArrow(sets, "id long, component long, shingles binary")
+    chosen = candidates.join(members.select("id", F.col("least").alias("doc_id"), F.col("least_print").alias("print")), "id")
+    full = texts.dropna().join(chosen, ["doc_id", "print"]).select("id", "component", "text").mapInArrow(sets, "id long, component long, shingles binary")
     full.write.parquet(f"{folder}/sets")
     full = spark.read.parquet(f"{folder}/sets")
-    sizes = candidates.join(profiles.select(F.col("doc_id").alias("id"), "n_shingles"), "id").groupBy("component").agg(F.sum("n_shingles").alias("size"))
+    sizes = candidates.join(members.select("id", "n_shingles"), "id").groupBy("component").agg(F.sum("n_shingles").alias("size"))
     links = _stars(in_blocks(full.join(sizes, "component"), "component", "size", MEETING_SHINGLES), "shingles", similar_sets)
     groups = connected_components(links)
 
-    grouped = classes.join(groups, "id", "left").select("key1", "key2", F.coalesce("component", "id").alias("component"))
+    linked = groups.join(classes.select("id", "least"), "id")
+    linked = linked.select("id", "component").join(linked.groupBy("component").agg(F.min("least").alias("smallest")), "component")
+    grouped = classes.join(linked, "id", "left").select("key1", "key2", F.coalesce("smallest", "least").alias("component"))
     alone = F.col("n_shingles") == 0
     result = profiles.select("doc_id", "n_shingles", "key1", "key2").join(grouped, ["key1", "key2"], "left")
     component = F.when(alone, F.col("doc_id")).otherwise(F.coalesce("component", "doc_id"))

@@ -77,6 +77,13 @@ def test_empty_table_and_null_id(spark):
     assert near_duplicates.near_duplicates(documents.where("false")).count() == 0
 
 
+def test_different_texts_that_share_an_id(spark):
+    one, two = (" ".join(f"{x}{k}" for k in range(100)) for x in "ab")
+    rows = [(1, one), (1, two), (5, one + " end"), (6, two + " end"), (0, one + " more")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got) == [(0, 0, True), (1, 0, False), (1, 1, True), (5, 0, False), (6, 1, False)]
+
+
 def test_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(200)] + [(900, 1000), (1000, 950), (7, 7)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}
