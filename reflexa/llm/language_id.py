@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reflexa.llm.sampling import row_draw
 from reflexa.llm.text_arrays import chunks, text_bytes
 from reflexa.session import table_path
 
@@ -94,15 +95,15 @@ def _cluster(units: np.ndarray, count: int, seed: int) -> np.ndarray:
 def fit(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit from ``text`` and ``lang``; rows without either are skipped.
 
-    About ``texts_per_language`` whole texts of each language are used, drawn by a
-    hash of the text, so the driver holds a bounded sample.
+    About ``texts_per_language`` whole texts of each language are used, drawn by row
+    and not by text, so the driver holds a bounded sample even if a text has many copies.
     """
-    usable = labelled.where("text is not null and lang is not null").select("text", "lang")
+    usable = labelled.where("text is not null and lang is not null").select("text", "lang", row_draw(labelled, 17).alias("draw"))
     totals = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not totals:
         return LanguageModel(np.zeros(FEATURES, np.float32), np.zeros((0, FEATURES), np.float32), (), 0.0)
     share = F.create_map(*(F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, texts_per_language / n))))
-    drawn = usable.where(F.pmod(F.xxhash64("text", F.lit(17)), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    drawn = usable.where(F.col("draw") < share[F.col("lang")]).select("text", "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(_few_rows(batches)):

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reflexa.llm.sampling import row_draw
 from reflexa.llm.text_arrays import SPACED_WORD, SubstringHashes, byte_class, chunks, text_bytes, word_spans
 from reflexa.session import table_path
 
@@ -143,7 +144,7 @@ def fit(documents: DataFrame, texts: int = TRAINING_TEXTS) -> QualityModel:
             rows = features(batch.column("text"), found).astype("<f2")
             yield pa.RecordBatch.from_arrays([pa.array([known[v.tobytes()] for v in votes(found)]), pa.array([r.tobytes() for r in rows], pa.binary())], ["good", "features"])
 
-    drawn = documents.select("text").where(F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, texts / counts.sum())) + 1)
+    drawn = documents.select("text", row_draw(documents, 5).alias("draw")).where(F.col("draw") <= min(1.0, texts / float(counts.sum()))).select("text")
     table = drawn.mapInArrow(sample, "good double, features binary").toPandas().sort_values(["good", "features"])
     x = np.frombuffer(b"".join(map(bytes, table["features"])), "<f2").reshape(-1, FEATURES).astype(np.float32)
     target = table["good"].to_numpy()

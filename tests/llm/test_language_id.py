@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy and odd texts."""
 
+import math
+
 import pytest
 
 from reflexa.llm import language_id
@@ -32,6 +34,14 @@ def test_odd_texts(spark, model):
     assert got[2].score == 0 and got[2].rejected and not got[0].rejected
 
 
+def test_sample_is_bounded_when_texts_have_many_copies(spark):
+    rows = [(300 * t + k, f"text number {'abcdefghij'[t] * 3} and more", "en") for t in range(10) for k in range(300)]
+    for columns in (["doc_id", "text", "lang"], ["text", "lang"]):
+        model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string").select(columns), 150)
+        # a feature that no text has weighs log(1 + texts) + 0.1
+        assert 100 < math.exp(model.weights.max() - 0.1) - 1 < 200
+
+
 def test_empty_tables(spark, model):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language_id.identify(empty, model).count() == 0

@@ -36,3 +36,8 @@ def test_odd_texts(spark):
     assert not any(rows[k].kept for k in (0, 1, 2))
     empty = documents.where("false")
     assert quality.score(empty, quality.fit(empty)).count() == 0
+
+
+def test_scorer_learns_from_a_share_of_many_copies(spark):
+    copies = spark.range(2000).selectExpr("id doc_id", "'a plain line that occurs again and again' text")
+    assert quality.fit(copies, 100).weights.any()
