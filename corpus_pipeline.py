@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reflexa.llm.byte_pair import encode_documents
+from reflexa.llm.byte_pair import decode_documents, encode_documents
 from reflexa.llm.decontaminate import cut_spans, find_passages
 from reflexa.llm.language_id import fit, identify
 from reflexa.llm.near_duplicates import near_duplicates
@@ -46,8 +46,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of each text."""
-    return encode_documents(docs)
+    """Add the token ids of each text, and the SHA-256 of the bytes they decode to."""
+    return decode_documents(encode_documents(docs)).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """The corpus pipeline over a small corpus whose faults the test knows."""
 
+import hashlib
 import os
 import random
 
@@ -27,3 +28,4 @@ def test_stages_take_effect_and_keep_clean_documents(spark, scratch):
     library = tiktoken.Encoding("test", pat_str=byte_pair.SPLIT_PATTERN, special_tokens={},
                                 mergeable_ranks=byte_pair.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pair.RANK_FILE)))
     assert all(library.decode(r.token_ids) == r.text for r in got.values())
+    assert all(r.decoded_sha256 == hashlib.sha256(r.text.encode()).hexdigest() for r in got.values())
