@@ -4,7 +4,7 @@ Each of several tables hashes a unit vector by ``PROJECTIONS`` Gaussian directio
 the slot of a direction is the projection divided by a width, rounded down. A near
 neighbour's projections differ from the query's by a normal variable whose spread
 is the distance, so the chance that it lies in any bucket is a product of normal
-probabilities. A query visits buckets in the order of that chance until the chances
+probabilities. The distance is estimated for each query from a sample. A query visits buckets in the order of that chance until the chances
 add up to ``success``, in every table, and exact cosines rank what the tables found.
 
 Buckets are read in slices of bounded size, so a vector that occurs very often does
@@ -51,11 +51,11 @@ class Hasher:
         slots = np.clip(np.floor(self.positions(unit, table)).astype(np.int64) + _SLOTS // 2, 0, _SLOTS - 1)
         return slots @ (_SLOTS ** np.arange(PROJECTIONS))
 
-    def chances(self, unit: np.ndarray, table: int, buckets: np.ndarray, distance: float) -> np.ndarray:
-        """Per query and bucket, the chance that a neighbour at ``distance`` lies in the bucket."""
+    def chances(self, unit: np.ndarray, table: int, buckets: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """Per query and bucket, the chance that a neighbour at the query's distance lies in the bucket."""
         position = self.positions(unit, table)
         edges = np.arange(_SLOTS + 1) - _SLOTS // 2
-        below = _phi((edges - position[:, :, None]) * WIDTH / max(distance, 1e-6))
+        below = _phi((edges - position[:, :, None]) * WIDTH / np.maximum(distances, 1e-6)[:, None, None])
         below[:, :, 0], below[:, :, -1] = 0, 1
         inside = np.diff(below, axis=2)
         out = np.ones((len(unit), len(buckets)))
@@ -134,10 +134,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, succe
 
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
     units = _units(np.frombuffer(b"".join(map(bytes, sample["vector"])), "<f8").reshape(-1, dimensions))
-    cosines = units[:200] @ units.T
-    cosines[np.arange(len(cosines)), np.arange(len(cosines))] = -1
-    near = np.sort(cosines, axis=1)[:, -min(k, len(units)):][:, 0]
-    distance = math.sqrt(max(2 - 2 * float(np.quantile(near, 0.25)), 1e-4))
+    sample_ids = sample["vec_id"].to_numpy()
+
+    def distances(ids: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        """How far each query's ``k``-th neighbour in the sample is, itself excluded."""
+        cosines = unit @ units.T
+        cosines[ids[:, None] == sample_ids] = -1
+        near = np.partition(cosines, -min(k, len(units)), axis=1)[:, -min(k, len(units))]
+        return np.sqrt(np.maximum(2 - 2 * near, 1e-4))
+
+    # no query looks less far than three in four of the sample need, isolated ones look further
+    usual = float(np.quantile(distances(sample_ids[:200], units[:200]), 0.75))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,9 +165,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, succe
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 unit = _units(_matrix(part.column("vector"), dimensions))
+                far = np.maximum(distances(part.column("vec_id").to_numpy(), unit), usual)
                 for table in range(TABLES):
                     own = np.array(sorted(b for b in sizes if b % TABLES == table))
-                    chances = hasher.chances(unit, table, own // TABLES, distance)
+                    chances = hasher.chances(unit, table, own // TABLES, far)
                     order = np.argsort(-chances, axis=1, kind="stable")
                     rows = np.cumsum(np.array([sizes[b] for b in own.tolist()])[order], axis=1)
                     reached = np.cumsum(np.take_along_axis(chances, order, 1), axis=1)

@@ -55,6 +55,18 @@ def test_many_copies_are_sliced(spark, scratch, monkeypatch):
     assert np.mean([len(set(got[q]) & set(want[q])) / 5 for q in want]) >= 0.9
 
 
+def test_isolated_vectors_among_near_copies(spark, scratch):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(4000, 16))
+    vectors[600:] = vectors[rng.integers(0, 4, 3400)] + rng.normal(size=(3400, 16)) * 1e-3
+    vs.usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).write.parquet(f"{scratch}/v")
+    stored = spark.read.parquet(f"{scratch}/v")
+    isolated = range(4, 204)
+    got = found(vs.nearest_neighbours(stored, stored.where("vec_id between 4 and 203")))
+    want = brute(range(4000), vectors, isolated, 5)
+    assert np.mean([len(set(got[q]) & set(want[q])) / 5 for q in isolated]) >= 0.9
+
+
 def test_empty_table(spark, scratch):
     vs.usable_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).write.parquet(f"{scratch}/v")
     stored = spark.read.parquet(f"{scratch}/v")
