@@ -120,19 +120,24 @@ def _ranks_of(spark: SparkSession, path: str | None):
     return spark.sparkContext.broadcast(read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
 
 
-def _with_column(documents: DataFrame, source: str, target: str, kind: str, convert) -> DataFrame:
-    kept = [c for c in documents.columns if c != target]
-    schema = ", ".join([f"`{c.replace('`', '``')}` {documents.schema[c].dataType.simpleString()}" for c in kept] + [f"`{target}` {kind}"])
+def _with_columns(documents: DataFrame, source: str, added: dict[str, tuple[str, pa.DataType]], convert) -> DataFrame:
+    """Add the columns ``added`` (name: Spark's and Arrow's type), made of each value of ``source`` by what ``convert`` returns in a task."""
+    fields = [f for f in documents.schema if f.name not in added]
+    schema = ", ".join([f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in fields] + [f"`{name}` {kind}" for name, (kind, _) in added.items()])
+    kept, types = [f.name for f in fields], [kind for _, kind in added.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = convert()
-        for batch in batches:
-            values = pa.array([made(x) for x in batch.column(source).to_pylist()], pa.binary() if kind == "binary" else pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], [*kept, target])
+        for batch in chunks(batches, source):
+            values = zip(*map(made, batch.column(source).to_pylist()), strict=True) if batch.num_rows else [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array(x, t) for x, t in zip(values, types, strict=True))], [*kept, *added])
 
     return documents.mapInArrow(run, schema)
 
 
+_IDS = ("array<int>", pa.list_(pa.int32()))
+
+
 def encode_documents(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Add ``token_ids``, the ids of the whole ``text``; a column of that name is replaced.
 
@@ -140,7 +145,12 @@ def encode_documents(documents: DataFrame, rank_file: str | None = None) -> Data
     50,000-token vocabulary in the folder that TOKENIZER_DIR names.
     """
     ranks = _ranks_of(documents.sparkSession, rank_file)
-    return _with_column(documents, "text", "token_ids", "array<int>", lambda: BytePairCoder(ranks.value).encode)
+
+    def convert():
+        encode = BytePairCoder(ranks.value).encode
+        return lambda text: (encode(text),)
+
+    return _with_columns(documents, "text", {"token_ids": _IDS}, convert)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -149,9 +159,25 @@ def decode_documents(encoded: DataFrame, rank_file: str | None = None) -> DataFr
 
     def convert():
         decode = BytePairCoder(ranks.value).decode
-        return lambda ids: decode(ids or ())
+        return lambda ids: (decode(ids or ()),)
+
+    return _with_columns(encoded, "token_ids", {"decoded": ("binary", pa.binary())}, convert)
+
+
+def encode_checked(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Add ``token_ids`` as ``encode_documents`` does, and ``decoded_sha256``, the SHA-256 of the bytes they decode to."""
+    ranks = _ranks_of(documents.sparkSession, rank_file)
+
+    def convert():
+        coder = BytePairCoder(ranks.value)
+
+        def both(text: str | None) -> tuple[list[int], str]:
+            ids = coder.encode(text)
+            return ids, hashlib.sha256(coder.decode(ids)).hexdigest()
+
+        return both
 
-    return _with_column(encoded, "token_ids", "decoded", "binary", convert)
+    return _with_columns(documents, "text", {"token_ids": _IDS, "decoded_sha256": ("string", pa.string())}, convert)
 
 
 def token_digests(documents: DataFrame, rank_file: str | None = None) -> DataFrame:

@@ -56,9 +56,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Split record batches so that each holds about ``limit`` bytes of text at most, one row at least."""
+    """Split record batches so that each holds about ``limit`` bytes of text at most, or list entries, one row at least."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        length = pc.list_value_length if pa.types.is_list(batch.schema.field(column).type) else pc.binary_length
+        sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(sizes)
         start = 0
         while start < batch.num_rows:
