@@ -34,6 +34,8 @@ LONGEST = 5
 RETURNED = 2000
 #: Text bytes that a task counts at once; more text has more n-grams in common.
 CHUNK_BYTES = 1 << 21
+#: Phrases that a task gathers before it hands them on.
+GATHERED = 1 << 19
 #: The filter has 2 to this power bits, 32 MB on the driver and in every worker.
 FILTER_BITS = 28
 
@@ -100,6 +102,25 @@ class FingerprintFilter:
         return (self._bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _gathered(counted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of several chunks with one row for each phrase."""
+    waiting: list[pa.Table] = []
+    for batch in counted:
+        waiting.append(pa.table(batch))
+        if sum(x.num_rows for x in waiting) > GATHERED:
+            waiting = [_summed(waiting)]
+            if waiting[0].num_rows > GATHERED // 2:
+                yield from waiting.pop().to_batches()
+    if waiting:
+        yield from _summed(waiting).to_batches()
+
+
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    keys = ["lang", "phrase", "size"]
+    sums = pa.concat_tables(counts).group_by(keys).aggregate([("n", "sum"), ("doc_id", "min")])
+    return sums.select([*keys, "n_sum", "doc_id_min"]).rename_columns([*keys, "n", "doc_id"])
+
+
 def _frequent_prints(documents: DataFrame, widths: range, known, parts: int, least: int) -> DataFrame:
     """Fingerprints of the n-grams of these ``widths`` that occur ``least`` times, if all their parts of ``parts`` words are known."""
 
@@ -164,7 +185,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT, longest: in
                     [words.language_names.take(pa.array(words.languages[first])), text.cast(pa.large_string()).cast(pa.string()), pa.array(np.full(len(first), width, np.int32)), pa.array(counts), pa.array(ids[words.rows[first]], pa.int64(), from_pandas=True)],
                     ["lang", "phrase", "size", "n", "doc_id"])
 
-    counted = texts.mapInArrow(run, "lang string, phrase string, size int, n long, doc_id long")
+    counted = texts.mapInArrow(lambda batches: _gathered(run(batches)), "lang string, phrase string, size int, n long, doc_id long")
     counted = counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id")).where((F.col("n") >= least) | (F.col("size") == 0))
     counted.write.parquet(f"{folder}/counts")
     known.unpersist()
