@@ -217,11 +217,11 @@ def histogram_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def histogram_load(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Load parsed histogram files into the stored histogram table; reruns replace data sets."""
-    elements = _staged_elements(spark, tables_dir)
+    elements = _staged_elements(spark, tables_dir, keep_empty=True)
     elements.filter(F.col("reason").isNotNull()).write.parquet(fresh_dir(spark, "histogram-rejects"))
-    bins = elements.filter(F.col("reason").isNull()).select("dataset", "reactiontime", "usercount")
+    bins = elements.filter(F.col("reason").isNull() & F.col("pos").isNotNull()).select("dataset", "reactiontime", "usercount")
     table = table or fresh_dir(spark, "histogram-store")
-    load_histograms(bins, table)
+    load_histograms(bins, table, elements)
     return read_histograms(spark, table)
 
 

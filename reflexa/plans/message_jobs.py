@@ -3,7 +3,8 @@
 The streaming jobs read the topic's Parquet dump as a stream, run with
 ``trigger(availableNow=True)`` into folders under the shared folder, and
 return the written result; on a live topic the same functions run with a
-processing-time trigger against Kafka.
+processing-time trigger against Kafka. With a given ``root`` folder, a later run
+continues where the last one stopped and returns the result of all runs.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from reflexa.operators import ingest as I
 from reflexa.operators import predict as P
 from reflexa.operators.archive import content_dedup
+from reflexa.operators.offsets import ledger_report
 from reflexa.operators.samples import daily_summary
-from reflexa.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, merge_partials, window_stats
+from reflexa.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, merge_partials, window_partials, window_stats
 from reflexa.plans.common import load, path_of
-from reflexa.schemas import ARCHIVE_SCHEMA, IN_OPERATION, PARSED_TEST_COLUMNS, PRE_OPERATION, RECORD_KEY
+from reflexa.schemas import ARCHIVE_SCHEMA, IN_OPERATION, MESSAGE_SCHEMA, PARSED_TEST_COLUMNS, PARSED_TEST_SCHEMA, PRE_OPERATION, RECORD_KEY
 from reflexa.session import ensure_utc, fresh_dir
 from reflexa.sources.readers import archive_replay as _archive_replay
 from reflexa.sources.readers import message_stream
-from reflexa.sources.sinks import write_results
+from reflexa.sources.sinks import read_ledger, write_results
 from reflexa.streaming import jobs as J
 
 DEFAULT_POPULATION = "population-2025-04"
@@ -74,20 +76,29 @@ def event_arrival_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming jobs
 
-def message_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def message_stream_source(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The topic consumed as a stream, each record once, landed as a table."""
-    out, chk = fresh_dir(spark, "messages"), fresh_dir(spark, "messages-checkpoint")
-    J.await_all([J.capture_messages(_messages_stream(spark, tables_dir), out, chk)])
-    return spark.read.parquet(out).select("topic", "partition", "offset", "timestamp", "key", "value")
+    root = root or fresh_dir(spark, "messages")
+    J.await_all([J.capture_messages(_messages_stream(spark, tables_dir), f"{root}/records", f"{root}/checkpoint")])
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{root}/records").select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
-def archive_stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _archived(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Stream the topic's valid tests into the archive of ``root``, and its rejects beside it."""
+    J.await_all(J.archive_sink(_messages_stream(spark, tables_dir), f"{root}/archive", f"{root}/checkpoint", f"{root}/rejects"))
+    return spark.read.schema(PARSED_TEST_SCHEMA).parquet(f"{root}/archive").select(*PARSED_TEST_COLUMNS)
+
+
+def archive_stream_sink(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Every valid test of the stream appended to a date-partitioned archive."""
-    root = fresh_dir(spark, "stream-archive")
-    queries = J.archive_sink(_messages_stream(spark, tables_dir), f"{root}/archive", f"{root}/checkpoint",
-                             f"{root}/rejects", f"{root}/checkpoint-rejects")
-    J.await_all(queries)
-    return spark.read.parquet(f"{root}/archive").select(*PARSED_TEST_COLUMNS)
+    return _archived(spark, tables_dir, root or fresh_dir(spark, "stream-archive"))
+
+
+def topic_offset_ledger(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Which offsets of the topic were read so far: unbroken runs, the gaps between them, and repeated rows."""
+    root = root or fresh_dir(spark, "offsets")
+    J.await_all([J.each_record_once(_messages_stream(spark, tables_dir), lambda records, batch_id: None, f"{root}/checkpoint")])
+    return ledger_report(read_ledger(spark, f"{root}/checkpoint-ledger"))
 
 
 def archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,46 +111,34 @@ def archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/out")
 
 
-def tests_content_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tests_content_dedup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Valid tests once per distinct content, with the number of copies.
 
     The stream lands every valid test (keyed by its record) in a table; the
     content grouping then runs over that whole table, so a copy arriving
     long after the first is still found, with no state kept in the stream.
     """
-    root = fresh_dir(spark, "content-dedup")
-    J.await_all(J.archive_sink(_messages_stream(spark, tables_dir), f"{root}/tests", f"{root}/checkpoint"))
-    landed = spark.read.parquet(f"{root}/tests").select(*PARSED_TEST_COLUMNS)
-    return content_dedup(landed, RECORD_KEY)
-
+    return content_dedup(_archived(spark, tables_dir, root or fresh_dir(spark, "content-dedup")), RECORD_KEY)
 
-def _window_job(spark: SparkSession, tests: DataFrame, purpose: str, size: str, slide: str | None = None,
-                time_col: str = "datetime") -> DataFrame:
-    """Stream per-batch window summaries into a fresh folder and return them."""
-    root = fresh_dir(spark, purpose)
-    J.await_all([J.window_partials_sink(tests, f"{root}/partials", f"{root}/checkpoint", size, slide, time_col)])
-    return spark.read.parquet(f"{root}/partials")
 
-
-def ingest_and_monitor(spark: SparkSession, tables_dir: str, size: str = DEFAULT_SIZE) -> DataFrame:
+def ingest_and_monitor(spark: SparkSession, tables_dir: str, size: str = DEFAULT_SIZE, root: str | None = None) -> DataFrame:
     """Archive valid tests, quarantine rejects and give exact 10-second window metrics.
 
     Window metrics are merged from the per-batch summaries, so late tests are
     counted in their windows however late they come.
     """
-    root = fresh_dir(spark, "ingest")
-    queries = J.ingest_and_monitor(_messages_stream(spark, tables_dir), f"{root}/archive", f"{root}/rejects",
-                                   f"{root}/metrics", f"{root}/checkpoints", size)
-    J.await_all(queries)
-    partials = spark.read.parquet(f"{root}/metrics")
-    return merge_partials(partials, ("n_tests", "n_samples", "mean_rt", "median_rt", "min_rt", "max_rt"))
+    root = root or fresh_dir(spark, "ingest")
+    J.await_all([J.ingest(_messages_stream(spark, tables_dir), f"{root}/checkpoint", f"{root}/archive", f"{root}/rejects",
+                          {f"{root}/metrics": lambda tests: window_partials(tests, size)})])
+    return merge_partials(spark.read.parquet(f"{root}/metrics"), ("n_tests", "n_samples", "mean_rt", "median_rt", "min_rt", "max_rt"))
 
 
-def arrival_time_tumbling_count(spark: SparkSession, tables_dir: str, size: str = DEFAULT_SIZE) -> DataFrame:
+def arrival_time_tumbling_count(spark: SparkSession, tables_dir: str, size: str = DEFAULT_SIZE, root: str | None = None) -> DataFrame:
     """Valid tests per window of broker arrival time (processing-time behaviour)."""
-    tests = J.valid_test_stream(J.parsed_stream(_messages_stream(spark, tables_dir)), ["timestamp"])
-    partials = _window_job(spark, tests, "arrival-windows", size, time_col="timestamp")
-    return merge_partials(partials, ("n_tests",))
+    root = root or fresh_dir(spark, "arrival-windows")
+    J.await_all([J.ingest(_messages_stream(spark, tables_dir), f"{root}/checkpoint",
+                          summaries={f"{root}/counts": lambda tests: window_partials(tests, size, time_col="timestamp")})])
+    return merge_partials(spark.read.parquet(f"{root}/counts"), ("n_tests",))
 
 
 def late_tolerant_tumbling_count(spark: SparkSession, tables_dir: str, size: str = DEFAULT_SIZE,
@@ -179,32 +178,25 @@ def _stored_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def next_reaction_prediction(spark: SparkSession, tables_dir: str, population: str = DEFAULT_POPULATION,
-                             baseline_dir: str | None = None) -> DataFrame:
+                             root: str | None = None) -> DataFrame:
     """Per method and window: blended baseline, live window value and prediction.
 
-    The mean and median baselines are written once before the streams start
-    (a restart reuses them from ``baseline_dir``); the three methods run as
-    independent stream queries; each result row joins its one-row baseline.
+    The mean and median baselines are written once before the stream starts
+    (a restart reuses them). One stream parses the topic and summarises tumbling and
+    sliding windows; each result row joins its one-row baseline.
     """
+    root = root or fresh_dir(spark, "predictions")
     bins, tests = load(spark, tables_dir, "histogram_bins"), load(spark, tables_dir, "reaction_tests")
-    base_root = baseline_dir or fresh_dir(spark, "baselines")
-    mean_b = _stored_once(spark, P.mean_baseline(bins, tests, population), f"{base_root}/mean")
-    median_b = _stored_once(spark, P.median_baseline(bins, tests, population), f"{base_root}/median")
-
-    def stream_tests() -> DataFrame:
-        return J.valid_test_stream(J.parsed_stream(_messages_stream(spark, tables_dir)))
-
-    methods = [("tumbling_mean", DEFAULT_SIZE, None, "mean_rt", mean_b),
-               ("tumbling_median", DEFAULT_SIZE, None, "median_rt", median_b),
-               ("sliding_mean", DEFAULT_SIZE, DEFAULT_SLIDE, "mean_rt", mean_b)]
-    root = fresh_dir(spark, "predictions")
-    queries = [J.window_partials_sink(stream_tests(), f"{root}/{name}", f"{root}/{name}-checkpoint", size, slide)
-               for name, size, slide, _, _ in methods]
-    J.await_all(queries)
+    mean_b = _stored_once(spark, P.mean_baseline(bins, tests, population), f"{root}/baselines/mean")
+    median_b = _stored_once(spark, P.median_baseline(bins, tests, population), f"{root}/baselines/median")
+    J.await_all([J.ingest(_messages_stream(spark, tables_dir), f"{root}/checkpoint", summaries={
+        f"{root}/tumbling": lambda tests: window_partials(tests, DEFAULT_SIZE),
+        f"{root}/sliding": lambda tests: window_partials(tests, DEFAULT_SIZE, DEFAULT_SLIDE)})])
 
     results = None
-    for name, _, _, stat, base in methods:
-        merged = merge_partials(spark.read.parquet(f"{root}/{name}"), ("n_tests", "n_samples", stat))
+    for name, windows, stat, base in [("tumbling_mean", "tumbling", "mean_rt", mean_b), ("tumbling_median", "tumbling", "median_rt", median_b),
+                                      ("sliding_mean", "sliding", "mean_rt", mean_b)]:
+        merged = merge_partials(spark.read.parquet(f"{root}/{windows}"), ("n_tests", "n_samples", stat))
         pred = P.predict(merged.withColumnRenamed(stat, "window_value"), base, "window_value")
         pred = pred.select(F.lit(name).alias("method"), "window_start", "window_end", "n_tests", "n_samples",
                            "window_value", "baseline", "prediction")
@@ -230,8 +222,9 @@ def subject_slowdown_alerts(spark: SparkSession, tables_dir: str, baseline_phase
     """
     root = root or fresh_dir(spark, "slowdown-alerts")
     baseline = _stored_once(spark, P.subject_baselines(load(spark, tables_dir, "reaction_tests"), baseline_phase), f"{root}/baseline")
-    tests = J.valid_test_stream(J.parsed_stream(_messages_stream(spark, tables_dir))).filter(F.col("type") == test_phase)
-    alerts = P.slowdowns(tests, baseline, threshold).select(
-        *RECORD_KEY, "medicalid", "datetime", "test_mean", "preop_mean", "percent_of_baseline")
-    J.await_all([write_results(alerts, f"{root}/alerts", checkpoint=f"{root}/checkpoint", available_now=True)])
-    return spark.read.schema(alerts.schema).parquet(f"{root}/alerts")
+    def alerts(tests: DataFrame) -> DataFrame:
+        return P.slowdowns(tests.filter(F.col("type") == test_phase), baseline, threshold).select(
+            *RECORD_KEY, "medicalid", "datetime", "test_mean", "preop_mean", "percent_of_baseline")
+
+    J.await_all([J.ingest(_messages_stream(spark, tables_dir), f"{root}/checkpoint", summaries={f"{root}/alerts": alerts})])
+    return spark.read.parquet(f"{root}/alerts").drop("batch")

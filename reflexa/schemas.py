@@ -41,6 +41,9 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 PARSED_TEST_COLUMNS = RECORD_KEY + TEST_FIELDS
 
+PARSED_TEST_SCHEMA = T.StructType(
+    [MESSAGE_SCHEMA[f] for f in RECORD_KEY] + [T.StructField(f, TEST_FIELD_TYPES[f]) for f in TEST_FIELDS])
+
 HISTOGRAM_LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),

@@ -12,9 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reflexa.functions.parsing import utc_date
+from reflexa.operators.offsets import LEDGER_SCHEMA
 from reflexa.schemas import BIN_SCHEMA
 
 
@@ -42,6 +44,7 @@ def write_results(df: DataFrame, path: str | None = None, fmt: str = "parquet",
         return w.start(path)
     if path is None:
         df.show(console_rows, truncate=False)
+        print(f"{min(console_rows, total := df.count())} of {total} rows")
         return None
     w = df.write.mode(mode).format(fmt)
     if partition_by:
@@ -50,9 +53,12 @@ def write_results(df: DataFrame, path: str | None = None, fmt: str = "parquet",
     return None
 
 
-def load_histograms(bins: DataFrame, table_path: str) -> None:
+def load_histograms(bins: DataFrame, table_path: str, loaded: DataFrame | None = None) -> None:
     """Store ``(dataset, reactiontime, usercount)`` bins, partitioned by data set.
 
+    ``loaded`` lists every ``dataset`` of the load. Each gets one row without values,
+    which readers skip, so that one whose pairs are all rejected is emptied too.
+
     Dynamic partition overwrite replaces exactly the data sets present in
     ``bins``; other data sets stay as they were, and a rerun of the same load
     gives the same content instead of a second copy.
@@ -62,15 +68,18 @@ def load_histograms(bins: DataFrame, table_path: str) -> None:
     plus one per data set, and a data set larger than a task's share is
     split over several tasks instead of landing in one.
     """
-    (bins.select("dataset", "reactiontime", "usercount")
-     .repartitionByRange("dataset", "reactiontime")
+    rows = bins.select("dataset", "reactiontime", "usercount", F.lit(True).alias("is_bin"))
+    if loaded is not None:
+        rows = rows.unionByName(loaded.select("dataset", F.lit(False).alias("is_bin")).distinct(), allowMissingColumns=True)
+    (rows.repartitionByRange("dataset", "reactiontime")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset").parquet(table_path))
 
 
 def read_histograms(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored histogram table, in ``dataset, reactiontime, usercount`` order."""
-    return spark.read.schema(BIN_SCHEMA).parquet(table_path).select("dataset", "reactiontime", "usercount")
+    stored = spark.read.schema(T.StructType([*BIN_SCHEMA.fields, T.StructField("is_bin", T.BooleanType())])).parquet(table_path)
+    return stored.where(F.coalesce("is_bin", F.lit(True))).select("dataset", "reactiontime", "usercount")
 
 
 def new_version_path(table_root: str) -> str:
@@ -97,3 +106,29 @@ def write_archive(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_json_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one text column of JSON documents as a folder of JSON-lines files."""
     df.select(column).write.mode("overwrite").text(path)
+
+
+# Versions of a ledger that are kept: the newest, the one it was made from, and one that is being written.
+LEDGER_VERSIONS = 3
+
+
+def write_ledger(ledger: DataFrame, root: str, version: int) -> None:
+    """Store the ledger of offsets as it is after step ``version``, counted from 0.
+
+    A step that is repeated after a failure replaces its own version and still
+    finds the one before it, so no record is counted twice.
+    """
+    (ledger.withColumn("version", F.lit(version).cast("bigint"))
+     .write.mode("overwrite").parquet(f"{root}/slot={version % LEDGER_VERSIONS}"))
+
+
+def read_ledger(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
+    """The ledger after step ``version``, or the newest; None before the first step."""
+    if version is not None and version < 0:
+        return None
+    stored = spark.read.schema(f"{LEDGER_SCHEMA}, version long")
+    if version is None:
+        ledger = stored.parquet(root)
+        newest = ledger.agg(F.max("version")).first()[0]
+        return ledger.where(F.col("version") == F.lit(newest)).drop("version", "slot")
+    return stored.parquet(f"{root}/slot={version % LEDGER_VERSIONS}").where(F.col("version") == version).drop("version")

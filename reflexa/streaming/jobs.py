@@ -1,15 +1,12 @@
 """Structured Streaming jobs over the broker topic and the archive.
 
 Every job takes a streaming frame and output folders, starts checkpointed
-queries and returns them. Exactly-once output comes from Spark's own
-mechanisms: the file sink commits each micro-batch in its ``_spark_metadata``
-log, and ``foreachBatch`` writers overwrite a folder named by the batch id,
-so a batch replayed after a failure replaces its own output.
-
-Records dumped twice share their coordinates and are dropped by streaming
-deduplication. It has no watermark: under one, a record that arrives behind the
-newest of an earlier batch would be lost, repeat or not. Its state holds the
-coordinates of every record seen, so use the RocksDB state store for long topics.
+queries and returns them. Every output of a micro-batch goes to a folder named by
+the batch id, so a batch replayed after a failure replaces its own output.
+
+Records dumped twice share their coordinates. They are recognised, however late
+they come, by a ledger of the offsets seen so far, which is stored beside the
+checkpoint as unbroken runs. It grows with the gaps in the topic, not with its records.
 """
 
 from __future__ import annotations
@@ -22,8 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reflexa.functions.parsing import utc_date
 from reflexa.operators.ingest import parse_messages
+from reflexa.operators.offsets import merged_runs, offset_runs, unseen_records
 from reflexa.operators.windows import DEFAULT_SIZE, window_partials
-from reflexa.schemas import PARSED_TEST_COLUMNS, RECORD_KEY, TEST_FIELDS
+from reflexa.schemas import RECORD_KEY, TEST_FIELDS
+from reflexa.sources.sinks import read_ledger, write_ledger
 
 
 def _start(writer, available_now: bool, path: str | None = None) -> StreamingQuery:
@@ -40,70 +39,91 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise err
 
 
-def distinct_record_stream(messages: DataFrame) -> DataFrame:
-    """Each broker record once, however late it arrives."""
-    return messages.dropDuplicates(RECORD_KEY)
+def valid_test_stream(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The valid tests of parsed records, flat, with optional record columns."""
+    return parsed.filter(F.col("reason").isNull()).select(
+        *RECORD_KEY, *(extra or []), *[F.col(f"t.{f}").alias(f) for f in TEST_FIELDS])
 
 
-def parsed_stream(messages: DataFrame) -> DataFrame:
-    """Distinct records with parsed fields and a reject ``reason`` (NULL when valid)."""
-    return parse_messages(distinct_record_stream(messages))
+def batch_folder(root: str, batch_id: int) -> str:
+    return f"{root}/batch={batch_id:012d}"
 
 
-def valid_test_stream(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """The valid tests of a parsed stream, flat, with optional record columns."""
-    return parsed.filter(F.col("reason").isNull()).select(
-        *RECORD_KEY, *(extra or []), *[F.col(f"t.{f}").alias(f) for f in TEST_FIELDS])
+def each_record_once(messages: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Give every batch's records that were never seen before to ``write(records, batch_id)``.
+
+    ``write`` must replace what it wrote for the same batch id earlier. The ledger is
+    stored last, at ``<checkpoint>-ledger``, so a batch that fails half-way is given again.
+    """
+    def take(batch: DataFrame, batch_id: int) -> None:
+        seen = read_ledger(batch.sparkSession, f"{checkpoint}-ledger", batch_id - 1)
+        write(unseen_records(batch, seen), batch_id)
+        runs = offset_runs(batch)
+        write_ledger(runs if seen is None else merged_runs(runs.unionByName(seen)), f"{checkpoint}-ledger", batch_id)
+
+    return _start(messages.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint), available_now)
 
 
 def capture_messages(messages: DataFrame, out: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Land the topic's records once each as a Parquet table, resuming from the checkpoint."""
-    recs = distinct_record_stream(messages).select(
-        "topic", "partition", "offset", "timestamp", "key", "value")
-    w = recs.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _start(w, available_now, out)
+    def write(records: DataFrame, batch_id: int) -> None:
+        (records.select("topic", "partition", "offset", "timestamp", "key", "value")
+         .write.mode("overwrite").parquet(batch_folder(out, batch_id)))
+
+    return each_record_once(messages, write, checkpoint, available_now)
 
 
-# Tasks that write one date of one micro-batch into the date-partitioned archive.
-WRITERS_PER_DATE = 8
+# Tests of one date and one micro-batch that a task writes into the date-partitioned archive, about.
+TESTS_PER_FILE = 1_000_000
 
 
-def cluster_by_date(tests: DataFrame, writers_per_date: int = WRITERS_PER_DATE) -> DataFrame:
+def cluster_by_date(tests: DataFrame, tests_per_file: int = TESTS_PER_FILE) -> DataFrame:
     """Gather a batch's rows of each test date into a few tasks before a date-partitioned write.
 
     Without it every task writes a file for every date it holds, so a batch
     spanning many dates (a replay of history) leaves tasks x dates small files.
-    Here each date goes to ``writers_per_date`` tasks, picked by a hash of the
-    record: a batch writes at most that many files per date, and a date that
-    holds most of a batch is still written by several tasks. No sampling pass
-    is needed, so the stateful stages above run once per batch.
+    Here the rows of a date decide how many tasks write it, picked by a hash of
+    the record, so a date that holds most of a batch is written by many tasks.
+    There is one count for each calendar date at most, so the counts are broadcast.
     """
-    salt = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(writers_per_date))
-    return tests.repartition(F.col("test_date"), salt)
+    writers = tests.groupBy(F.col("test_date").alias("_date")).agg(F.ceil(F.count(F.lit(1)) / tests_per_file).alias("_writers"))
+    dealt = tests.join(F.broadcast(writers), F.col("test_date").eqNullSafe(F.col("_date")))
+    return dealt.repartition(F.col("test_date"), F.pmod(F.xxhash64(*RECORD_KEY), F.col("_writers"))).drop("_date", "_writers")
 
 
-def archive_sink(messages: DataFrame, archive_path: str, checkpoint: str,
-                 rejects_path: str | None = None, rejects_checkpoint: str | None = None,
-                 available_now: bool = True) -> list[StreamingQuery]:
-    """Append every valid test to the archive (partitioned by UTC test date); quarantine rejects.
+def ingest(messages: DataFrame, checkpoint: str, archive_path: str | None = None, rejects_path: str | None = None,
+           summaries: dict[str, Callable[[DataFrame], DataFrame]] | None = None, available_now: bool = True) -> StreamingQuery:
+    """Parse the topic once, and write archive, rejects and summaries of every batch from that.
 
-    The archive keeps the record coordinates, which name each test; a message
-    resent under a new offset is archived again. Restarting on the same
-    checkpoint neither loses nor repeats a record.
+    The archive holds each valid test under its record coordinates and is
+    partitioned by UTC test date; a message resent under a new offset is archived
+    again. ``summaries`` maps a folder to a function of the batch's valid tests,
+    which also have the arrival ``timestamp``. Restarting on the same checkpoint
+    neither loses nor repeats a record.
     """
-    parsed = parsed_stream(messages)
-    tests = cluster_by_date(valid_test_stream(parsed).withColumn("test_date", utc_date(F.col("datetime"))))
-    w = (tests.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .partitionBy("test_date").outputMode("append"))
-    queries = [_start(w, available_now, archive_path)]
-    if rejects_path:
-        rej = parsed.filter(F.col("reason").isNotNull()).select(
-            *RECORD_KEY, "timestamp", F.col("value").alias("raw"), "reason")
-        rw = (rej.writeStream.format("parquet")
-              .option("checkpointLocation", rejects_checkpoint or checkpoint + "-rejects").outputMode("append"))
-        queries.append(_start(rw, available_now, rejects_path))
-    return queries
+    def write(records: DataFrame, batch_id: int) -> None:
+        parsed = parse_messages(records).persist()
+        tests = valid_test_stream(parsed, ["timestamp"])
+        outputs = {path: summarize(tests) for path, summarize in (summaries or {}).items()}
+        if rejects_path:
+            outputs[rejects_path] = parsed.filter(F.col("reason").isNotNull()).select(
+                *RECORD_KEY, "timestamp", F.col("value").alias("raw"), "reason")
+        if archive_path:
+            dated = tests.drop("timestamp").withColumn("test_date", utc_date(F.col("datetime")))
+            cluster_by_date(dated).write.mode("overwrite").partitionBy("test_date").parquet(batch_folder(archive_path, batch_id))
+        for path, frame in outputs.items():
+            frame.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+        parsed.unpersist()
+
+    return each_record_once(messages, write, checkpoint, available_now)
+
+
+def archive_sink(messages: DataFrame, archive_path: str, checkpoint: str, rejects_path: str | None = None,
+                 available_now: bool = True) -> list[StreamingQuery]:
+    """Append every valid test to the archive; quarantine rejects. See ``ingest``."""
+    return [ingest(messages, checkpoint, archive_path, rejects_path, available_now=available_now)]
 
 
 def partials_sink(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], out_root: str,
@@ -115,7 +135,7 @@ def partials_sink(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame]
     which is how windows receive late rows without holding state.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        summarize(batch).write.mode("overwrite").parquet(f"{out_root}/batch={batch_id:012d}")
+        summarize(batch).write.mode("overwrite").parquet(batch_folder(out_root, batch_id))
 
     w = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(w, available_now)
@@ -129,22 +149,6 @@ def window_partials_sink(tests: DataFrame, out_root: str, checkpoint: str, size:
                          checkpoint, available_now)
 
 
-def ingest_and_monitor(messages: DataFrame, archive_path: str, rejects_path: str, metrics_root: str,
-                       checkpoint_root: str, size: str = DEFAULT_SIZE, available_now: bool = True) -> list[StreamingQuery]:
-    """Parse the topic, archive valid tests, quarantine rejects, and summarise windows.
-
-    Three queries over the same source, each with its own checkpoint: the
-    archive, the rejects and the window summaries. Each parses the records
-    itself; the parse is a projection, cheaper than a second store to share.
-    """
-    queries = archive_sink(messages, archive_path, f"{checkpoint_root}/archive",
-                           rejects_path, f"{checkpoint_root}/rejects", available_now)
-    tests = valid_test_stream(parsed_stream(messages))
-    queries.append(window_partials_sink(tests, metrics_root, f"{checkpoint_root}/metrics", size,
-                                        available_now=available_now))
-    return queries
-
-
 def late_tolerant_counts(messages: DataFrame, out: str, checkpoint: str, size: str = DEFAULT_SIZE,
                          watermark: str = "1 minute", available_now: bool = True) -> StreamingQuery:
     """Event-time window counts of valid tests in append mode: a window is written once, when it closes.
@@ -171,10 +175,3 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
             total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
                       else (op.numRowsDroppedByWatermark or 0))
     return total
-
-
-__all__ = [
-    "PARSED_TEST_COLUMNS", "await_all", "capture_messages", "archive_sink", "partials_sink",
-    "window_partials_sink", "ingest_and_monitor", "late_tolerant_counts", "dropped_by_watermark",
-    "parsed_stream", "valid_test_stream", "distinct_record_stream",
-]

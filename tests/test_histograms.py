@@ -190,3 +190,14 @@ def test_expanded_rows_are_spread_over_tasks(spark):
     rows = H.expand(bins(spark, [("a", 250.0, 40_000)]), chunk=100, per_task=5_000)
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40_000 and len(sizes) > 4 and max(sizes) < 20_000
+
+
+def test_a_reload_with_rejects_only_empties_its_data_set(spark, scratch):
+    from reflexa.plans.histogram_jobs import histogram_load
+    from reflexa.schemas import HISTOGRAM_LINE_SCHEMA
+    for step, first in enumerate(["[[200, 3], [210, 4]]", '[[200, "x"]]', "[]"]):
+        lines = [("a.json", 1, first), ("b.json" if step == 0 else "c.json", 1, "[[300, 1]]")]
+        spark.createDataFrame(lines, HISTOGRAM_LINE_SCHEMA).write.parquet(f"{scratch}/{step}/histogram_lines.parquet")
+        got = rows_of(histogram_load(spark, f"{scratch}/{step}", table=f"{scratch}/store"))
+        want = [("a.json", 200.0, 3), ("a.json", 210.0, 4), ("b.json", 300.0, 1)] if step == 0 else [("b.json", 300.0, 1), ("c.json", 300.0, 1)]
+        assert got == want
