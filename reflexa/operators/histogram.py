@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 V, W = "reactiontime", "usercount"
@@ -221,3 +221,31 @@ def combine_by_month(bins: DataFrame) -> DataFrame:
     month = F.substring(F.substring_index(F.col("dataset"), "/", -1), 1, 7)
     return (bins.select(F.concat(F.lit("sites-"), month).alias("dataset"), V, W)
             .groupBy("dataset", V).agg(F.sum(W).cast("bigint").alias(W)))
+
+
+def site_drift(bins: DataFrame, population: DataFrame) -> DataFrame:
+    """How far each site's monthly distribution lies from that month's population histogram.
+
+    ``bins`` are valid and named by their file, ``<site>/<month>...``; all files of a site and
+    month are pooled. ``distance`` is the largest difference between the two shares of
+    observations at or below any reaction time (the Kolmogorov-Smirnov distance), and
+    ``median_shift`` the site's weighted median minus the population's. Both are NULL
+    if either side has no observations.
+
+    Counts are summed per reaction time before they are put in order, so a site
+    costs as much as its distinct times and the population's, however many files it has.
+    """
+    keys = ["site", "month"]
+    named = bins.select(
+        F.regexp_extract("dataset", "(?s)^(.*)/[^/]*$", 1).alias("site"), F.substring(F.substring_index("dataset", "/", -1), 1, 7).alias("month"), "dataset", V, W)
+    sites = named.groupBy(*keys).agg(F.count_distinct("dataset").alias("n_files"), F.sum(W).alias("total_count"))
+    usual = (valid_bins(population).withColumn("month", F.regexp_extract("dataset", "(?s)^population-(.*)$", 1))
+             .where(F.col("dataset") == F.concat(F.lit("population-"), F.col("month"))).groupBy("month", V).agg(F.sum(W).alias("usual")))
+    both = (named.groupBy(*keys, V).agg(F.sum(W).alias("own")).select(*keys, V, "own", F.lit(0).cast("bigint").alias("usual"))
+            .unionByName(sites.select(*keys).join(usual, "month").select(*keys, V, F.lit(0).cast("bigint").alias("own"), "usual")))
+    both = both.groupBy(*keys, V).agg(F.sum("own").alias("own"), F.sum("usual").alias("usual"))
+    upto, whole = Window.partitionBy(*keys).orderBy(V), Window.partitionBy(*keys)
+    shares = [F.try_divide(F.sum(c).over(upto), F.sum(c).over(whole)) for c in ("own", "usual")]
+    compared = both.withColumn("gap", F.abs(shares[0] - shares[1])).groupBy(*keys).agg(
+        F.max("gap").alias("distance"), (F.percentile(V, F.lit(0.5), F.col("own")) - F.percentile(V, F.lit(0.5), F.col("usual"))).alias("median_shift"))
+    return sites.join(compared, keys).select(*keys, "n_files", "total_count", "distance", "median_shift")

@@ -6,12 +6,12 @@ one ``(operation_id, medicalid)``; tests without an operation id are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reflexa.functions.stats import array_sum
 from reflexa.functions.text import normalize_space
-from reflexa.schemas import IN_OPERATION, PRE_OPERATION
+from reflexa.schemas import IN_OPERATION, POST_OPERATION, PRE_OPERATION
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -58,3 +58,39 @@ def effect_by_issue(tests: DataFrame) -> DataFrame:
         (F.min("diff") < F.max("diff")).alias("differ"))
     t_value = F.when(F.col("differ"), F.try_divide(F.col("mean_diff"), F.col("sd_diff") / F.sqrt("n_operations")))
     return stats.select("issue", "n_operations", "mean_diff", "sd_diff", t_value.alias("t_value"))
+
+
+def operation_report(tests: DataFrame) -> DataFrame:
+    """Per operation: its speed against its own baseline, its slowest moment, and when the subject had recovered.
+
+    ``percent`` is the pre-operation mean as a percentage of the in-operation mean;
+    under 100 means slower. The slowest moment is the in-operation test with the largest
+    mean, the earliest on ties. The subject has recovered with the first
+    post-operation test whose mean is no larger than the pre-operation mean.
+    """
+    keys = ["operation_id", "medicalid"]
+    phases = {"preop": PRE_OPERATION, "inop": IN_OPERATION, "postop": POST_OPERATION}
+    total, n = array_sum(F.col("times")), F.size("times")
+    booked = tests.filter(F.col("operation_id").isNotNull() & F.col("type").isin(*phases.values())).select(
+        *keys, "type", F.unix_micros("datetime").alias("at"), total.alias("total"), n.alias("n"), F.try_divide(total, n).alias("own_mean"))
+
+    def pooled(phase: str) -> Column:
+        return F.try_divide(F.sum(F.when(F.col("type") == phase, F.col("total"))), F.sum(F.when(F.col("type") == phase, F.col("n"))))
+
+    slow = F.when((F.col("type") == IN_OPERATION) & F.col("own_mean").isNotNull(), F.struct("own_mean", (-F.col("at")).alias("at")))
+    summary = booked.groupBy(*keys).agg(
+        *[F.count_if(F.col("type") == phase).alias(f"n_{name}_tests") for name, phase in phases.items()],
+        pooled(PRE_OPERATION).alias("preop_mean"), pooled(IN_OPERATION).alias("inop_mean"), F.max(slow).alias("slowest"))
+    recovered = (booked.filter(F.col("type") == POST_OPERATION).join(summary.select(*keys, "preop_mean"), keys)
+                 .filter(F.col("own_mean") <= F.col("preop_mean")).groupBy(*keys).agg(F.min("at").alias("recovered")))
+    return summary.join(recovered, keys, "left").select(
+        *keys, *[f"n_{name}_tests" for name in phases], "preop_mean", "inop_mean",
+        F.try_divide(100 * F.col("preop_mean"), F.col("inop_mean")).alias("percent"), F.col("slowest.own_mean").alias("slowest_mean"),
+        F.timestamp_micros(-F.col("slowest.at")).alias("slowest_at"), F.timestamp_micros("recovered").alias("recovered_at"))
+
+
+def booked_on_several_subjects(tests: DataFrame) -> DataFrame:
+    """Operations whose tests name more than one subject, with the number of tests of each."""
+    per_subject = tests.filter(F.col("operation_id").isNotNull()).groupBy("operation_id", "medicalid").agg(F.count(F.lit(1)).alias("n_tests"))
+    several = per_subject.groupBy("operation_id").agg(F.count(F.lit(1)).alias("n_subjects")).filter("n_subjects > 1")
+    return per_subject.join(several, "operation_id").select("operation_id", "n_subjects", "medicalid", "n_tests")

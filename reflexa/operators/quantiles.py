@@ -10,9 +10,9 @@ in one task) shows which value or values stand in the middle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reflexa.session import fresh_dir
@@ -42,6 +42,21 @@ def running_sums(rows: DataFrame, order: Sequence[str], weights: Sequence[str],
                  slices: int | None = None) -> DataFrame:
     """Each row with ``running_<w>`` (the sum of weight ``w`` up to and including it in ``order``
     within its ``keys`` group) and ``total_<w>`` of the whole group, for every one of ``weights``.
+    """
+    return running(rows, order, weights, keys, slices, F.sum, lambda local, before: local + F.coalesce(before, F.lit(0)))
+
+
+def running_largest(rows: DataFrame, order: Sequence[str], values: Sequence[str], keys: Sequence[str] = (),
+                    slices: int | None = None) -> DataFrame:
+    """Like ``running_sums``, with the largest value so far in place of the sum; NULL counts for nothing."""
+    return running(rows, order, values, keys, slices, F.max, F.greatest)
+
+
+def running(rows: DataFrame, order: Sequence[str], weights: Sequence[str], keys: Sequence[str], slices: int | None,
+            merge: Callable[[str], Column], combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each row with ``running_<w>``, what ``merge`` makes of the rows up to it, and ``total_<w>`` of its group.
+
+    ``combine`` joins the value within a slice with that of all slices before, which may be NULL.
 
     Rows tied in ``order`` are summed in any order among themselves. The rows
     are range-partitioned on (keys, order) into slices pinned in a staged
@@ -60,17 +75,17 @@ def running_sums(rows: DataFrame, order: Sequence[str], weights: Sequence[str],
     sliced = spark.read.parquet(staged)
     within = (Window.partitionBy(*keys, "_slice").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = sliced.select("*", *[F.sum(w).over(within).alias(f"_local_{w}") for w in weights])
-    summary = sliced.groupBy(*keys, "_slice").agg(*[F.sum(w).alias(f"_sum_{w}") for w in weights])
+    local = sliced.select("*", *[merge(w).over(within).alias(f"_local_{w}") for w in weights])
+    summary = sliced.groupBy(*keys, "_slice").agg(*[merge(w).alias(f"_sum_{w}") for w in weights])
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_slice").alias("_c_slice"),
-        *[F.coalesce(F.sum(f"_sum_{w}").over(earlier), F.lit(0)).alias(f"_offset_{w}") for w in weights],
-        *[F.sum(f"_sum_{w}").over(Window.partitionBy(*keys)).alias(f"total_{w}") for w in weights])
+        *[merge(f"_sum_{w}").over(earlier).alias(f"_offset_{w}") for w in weights],
+        *[merge(f"_sum_{w}").over(Window.partitionBy(*keys)).alias(f"total_{w}") for w in weights])
     on = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys] + [F.col("_slice") == F.col("_c_slice")]
     return local.join(carry, on).select(
         *rows.columns,
-        *[(F.col(f"_local_{w}") + F.col(f"_offset_{w}")).alias(f"running_{w}") for w in weights],
+        *[combine(F.col(f"_local_{w}"), F.col(f"_offset_{w}")).alias(f"running_{w}") for w in weights],
         *[f"total_{w}" for w in weights])
 
 

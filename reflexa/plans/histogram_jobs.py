@@ -14,7 +14,8 @@ from reflexa.operators import histogram as H
 from reflexa.operators.ingest import histogram_lines, parse_histogram_elements
 from reflexa.plans.common import load
 from reflexa.session import fresh_dir
-from reflexa.sources.sinks import load_histograms, read_histograms
+from reflexa.sources.readers import histogram_files, stored_histogram_files
+from reflexa.sources.sinks import load_histograms, read_histograms, write_histogram_files
 
 DEFAULT_EXPAND_DATASET = "population-2025-04"
 DEFAULT_REFERENCE = "population-alltime"
@@ -188,14 +189,14 @@ def histogram_parse(spark: SparkSession, tables_dir: str, quarantine: str | None
     return elements.filter(F.col("reason").isNull()).select("dataset", "line_no", "pos", "reactiontime", "usercount")
 
 
-def _staged_elements(spark: SparkSession, tables_dir: str, keep_empty: bool = False) -> DataFrame:
+def _staged_elements(spark: SparkSession, tables_dir: str, keep_empty: bool = False, lines: DataFrame | None = None) -> DataFrame:
     """Parse every histogram line once into a staged table under the shared folder.
 
     Both the bins and the rejects are then read from the staged table, so the
     source is read once and the lineage is cut.
     """
     staged = fresh_dir(spark, "histogram-elements")
-    parse_histogram_elements(histogram_scan(spark, tables_dir), keep_empty=keep_empty) \
+    parse_histogram_elements(histogram_scan(spark, tables_dir) if lines is None else lines, keep_empty=keep_empty) \
         .write.parquet(staged)
     return spark.read.parquet(staged)
 
@@ -233,3 +234,20 @@ def site_histograms_combine(spark: SparkSession, tables_dir: str, table: str | N
     table = table or fresh_dir(spark, "histogram-store")
     load_histograms(combined, table)
     return read_histograms(spark, table)
+
+
+def site_drift_report(spark: SparkSession, tables_dir: str, files: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """How far each site's monthly histograms lie from the population's, read from the sites' files on disk.
+
+    ``files`` is a folder of histogram files, ``<site>/<month>...``. Without one, the lines of
+    ``histogram_lines`` are laid out as files first. Rejected pairs and lines go to ``quarantine``.
+    """
+    if files:
+        lines = histogram_files(spark, files)
+    else:
+        files = fresh_dir(spark, "histogram-files")
+        write_histogram_files(histogram_scan(spark, tables_dir), files)
+        lines = stored_histogram_files(spark, files)
+    elements = _staged_elements(spark, tables_dir, lines=lines)
+    elements.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine or fresh_dir(spark, "histogram-rejects"))
+    return H.site_drift(elements.filter(F.col("reason").isNull()), bins_table(spark, tables_dir))

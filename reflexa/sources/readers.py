@@ -6,7 +6,9 @@ an empty folder and a batch read does not scan the data to learn its types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,17 +73,29 @@ def message_stream(spark: SparkSession, path: str | None = None, *, kafka_server
     return stream_table(spark, path, MESSAGE_SCHEMA)
 
 
-def histogram_files(spark: SparkSession, path: str) -> DataFrame:
-    """Histogram files as ``(dataset, line_no, line)``, the data set named by its file.
-
-    Each file is read whole (histogram files are a few kilobytes) so that line
-    numbers are exact; files are spread over tasks like any other input.
-    """
-    whole = (spark.read.option("wholetext", "true").text(path)
-             .select(F.col("_metadata.file_path").alias("dataset"),
-                     F.split(F.col("value"), r"\r?\n").alias("parts")))
+def _numbered_lines(files: DataFrame, dataset: Column) -> DataFrame:
+    """``(dataset, line_no, line)`` of whole files in column ``value``."""
+    whole = files.select(dataset.alias("dataset"), F.split(F.col("value"), r"\r?\n").alias("parts"))
     # A trailing newline ends the last line; it does not start a new one.
     parts = F.when((F.size("parts") > 1) & (F.element_at("parts", -1) == ""),
                    F.slice("parts", 1, F.size("parts") - 1)).otherwise(F.col("parts"))
     return (whole.select("dataset", F.posexplode(parts).alias("i", "line"))
             .select("dataset", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
+
+
+def histogram_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All histogram files under a folder as ``(dataset, line_no, line)``; a file's path in the folder names its data set.
+
+    Each file is read whole (histogram files are a few kilobytes) so that line
+    numbers are exact; files are spread over tasks like any other input.
+    """
+    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    inside = re.sub(r"^\w+:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    return _numbered_lines(files, F.substring(path, F.instr(path, inside) + len(inside), F.length(path)))
+
+
+def stored_histogram_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``histogram_files``, for a folder that ``write_histogram_files`` laid out."""
+    files = spark.read.schema("value string, file_name string").option("wholetext", "true").text(folder)
+    return _numbered_lines(files, F.col("file_name"))

@@ -82,6 +82,13 @@ def read_histograms(spark: SparkSession, table_path: str) -> DataFrame:
     return stored.where(F.coalesce("is_bin", F.lit(True))).select("dataset", "reactiontime", "usercount")
 
 
+def write_histogram_files(lines: DataFrame, folder: str) -> None:
+    """Write histogram lines (``dataset``, ``line_no``, ``line``) as text files, one for each data set, in a folder named by it."""
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", F.coalesce("line", F.lit("")).alias("line")))), lambda x: x["line"]), "\n")
+    (lines.groupBy(F.col("dataset").alias("file_name")).agg(text.alias("value"))
+     .write.partitionBy("file_name").option("lineSep", "\n").text(folder))
+
+
 def new_version_path(table_root: str) -> str:
     """A folder for a new version of a table: ``<root>/version=<utc millis>-<random>``.
 

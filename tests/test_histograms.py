@@ -201,3 +201,37 @@ def test_a_reload_with_rejects_only_empties_its_data_set(spark, scratch):
         got = rows_of(histogram_load(spark, f"{scratch}/{step}", table=f"{scratch}/store"))
         want = [("a.json", 200.0, 3), ("a.json", 210.0, 4), ("b.json", 300.0, 1)] if step == 0 else [("b.json", 300.0, 1), ("c.json", 300.0, 1)]
         assert got == want
+
+
+def test_site_drift_by_hand(spark, scratch):
+    from reflexa.operators.histogram import site_drift
+    own = [("s/1/2025-03-a.json", 100.0, 1), ("s/1/2025-03-b.json", 300.0, 3), ("2025-04-a.json", 100.0, 1), ("s/2/2025-03.json", 200.0, 0)]
+    usual = [("population-2025-03", 100.0, 2), ("population-2025-03", 200.0, 1), ("population-2025-03", 200.0, 1), ("population-2025-03", None, 9), ("other", 1.0, 1)]
+    got = rows_of(site_drift(bins(spark, own), bins(spark, usual)))
+    # at 200 ms, 1 of 4 against 4 of 4; medians 300 and 150
+    assert got == [("", "2025-04", 1, 1, None, None), ("s/1", "2025-03", 2, 4, 0.75, 150.0), ("s/2", "2025-03", 1, 0, None, None)]
+    doubled = site_drift(bins(spark, [(d, t, 2 * n) for d, t, n in own]), bins(spark, usual))
+    assert [r[4:] for r in rows_of(doubled)] == [r[4:] for r in got]
+
+
+def test_site_drift_reads_files_from_disk(spark, sf0001, scratch):
+    import os
+
+    from reflexa.plans import histogram_jobs as HJ
+    from reflexa.sources.readers import histogram_files, stored_histogram_files
+    from reflexa.sources.sinks import write_histogram_files
+    lines = HJ.histogram_scan(spark, sf0001)
+    write_histogram_files(lines, f"{scratch}/laid-out")
+    assert rows_of(stored_histogram_files(spark, f"{scratch}/laid-out").select("dataset", "line_no")) == rows_of(lines.select("dataset", "line_no"))
+    texts = {}
+    for r in lines.orderBy("dataset", "line_no").collect():
+        texts.setdefault(r.dataset, []).append(r.line or "")
+    texts["odd name+1%/2025-03 é.json"] = ["[[200, 3]]", "[[210, 1]]"]
+    for name, own in texts.items():
+        os.makedirs(os.path.dirname(f"{scratch}/files/{name}"), exist_ok=True)
+        with open(f"{scratch}/files/{name}", "w") as out:
+            out.write("\n".join(own) + "\n")
+    assert {r.dataset for r in histogram_files(spark, f"{scratch}/files").collect()} == set(texts)
+    got = rows_of(HJ.site_drift_report(spark, sf0001, files=f"{scratch}/files"))
+    assert [r for r in got if r[0] != "odd name+1%"] == rows_of(HJ.site_drift_report(spark, sf0001))
+    assert [r[:4] for r in got if r[0] == "odd name+1%"] == [("odd name+1%", "2025-03", 1, 4)]
