@@ -116,3 +116,33 @@ def merge_partials(partials: DataFrame, stats: Sequence[str] = ("n_tests",),
     }
     return (partials.groupBy(*by, "window_start", "window_end")
             .agg(*[exprs[s].alias(s) for s in stats]))
+
+
+# Size of the quantile sketches: ranks are off by about a quarter of a percent of the samples.
+SKETCH_SIZE = 2000
+ROLLUP_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def minute_summaries(tests: DataFrame) -> DataFrame:
+    """Per UTC minute with a test: counts, sum and extremes of the pooled samples, and a quantile sketch of them.
+
+    The summaries of several batches may hold the same minute; ``rollup`` merges them.
+    """
+    rows = explode_samples(tests.select(F.date_trunc("minute", "datetime").alias("minute"), "times"), keep=["minute"])
+    return rows.groupBy("minute").agg(
+        n_tests().alias("n_tests"), F.count("rt").alias("n_samples"), F.sum("rt").alias("sum_rt"), F.min("rt").alias("min_rt"),
+        F.max("rt").alias("max_rt"), F.kll_sketch_agg_double("rt", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def rollup(summaries: DataFrame, span: str) -> DataFrame:
+    """Statistics per ``span`` (minute, hour or day) from stored minutes, without the samples.
+
+    Counts, mean and extremes are exact; the quantiles are samples whose rank is within 1% of the one asked for.
+    """
+    merged = summaries.groupBy(F.date_trunc(span, "minute").alias("window_start")).agg(
+        F.sum("n_tests").alias("n_tests"), F.sum("n_samples").alias("n_samples"),
+        F.coalesce(F.try_divide(F.sum("sum_rt"), F.sum("n_samples")), F.lit(0.0)).alias("mean_rt"), F.min("min_rt").alias("min_rt"),
+        F.max("max_rt").alias("max_rt"), F.kll_merge_agg_double(F.when(F.col("n_samples") > 0, F.col("sketch")), F.lit(SKETCH_SIZE)).alias("sketch"))
+    return merged.select(
+        F.lit(span).alias("span"), "window_start", "n_tests", "n_samples", "mean_rt", "min_rt", "max_rt",
+        *[F.when(F.col("n_samples") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q))).alias(name) for name, q in ROLLUP_QUANTILES.items()])

@@ -3,6 +3,7 @@
 A run gets some of the topic's records and works on the folders of its ``root``:
 
 - ``archive``: one test for each distinct content, partitioned by run and UTC test date;
+- ``contents``: a digest of each of them, by which a later run knows it;
 - ``rejects``: records that are no valid tests, with raw text and reason;
 - ``ledger``: the offsets seen so far;
 - ``log``: what each run did. It is written last, so a run that fails is not in the
@@ -13,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reflexa.functions.parsing import utc_date
 from reflexa.operators.ingest import parse_messages, split_parsed
@@ -39,16 +39,12 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
 
 
-def _archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(T.StructType([*PARSED_TEST_SCHEMA.fields, T.StructField("content", T.BinaryType())])).parquet(path)
-
-
 def stored_tests(spark: SparkSession, root: str) -> DataFrame:
     """The archive after the last finished run."""
     runs = run_log(spark, root).agg(F.max("run")).first()[0]
     if runs is None:
         return spark.createDataFrame([], PARSED_TEST_SCHEMA)
-    return _archive(spark, f"{root}/archive").where(F.col("run") <= runs).select(*PARSED_TEST_COLUMNS)
+    return spark.read.schema(PARSED_TEST_SCHEMA).parquet(f"{root}/archive").where(F.col("run") <= runs).select(*PARSED_TEST_COLUMNS)
 
 
 def ingest_run(records: DataFrame, root: str, label: str) -> bool:
@@ -68,11 +64,14 @@ def ingest_run(records: DataFrame, root: str, label: str) -> bool:
         rejects.write.mode("overwrite").parquet(f"{root}/rejects/run={run}")
         first = tests.groupBy(content_digest().alias("content")).agg(F.min(F.struct(*PARSED_TEST_COLUMNS)).alias("test"))
         if run:
-            known = _archive(spark, f"{root}/archive").where(F.col("run") < run).select("content")
+            known = spark.read.schema("content binary").parquet(f"{root}/contents").where(F.col("run") < run)
             first = first.join(known, "content", "left_anti")
-        dated = first.select("test.*", "content").withColumn("test_date", utc_date(F.col("datetime")))
+        new = first.persist()
+        n_new = new.count()
+        new.select("content").write.mode("overwrite").parquet(f"{root}/contents/run={run}")
+        dated = new.select("test.*").withColumn("test_date", utc_date(F.col("datetime")))
         dated.hint("rebalance", "test_date").write.mode("overwrite").partitionBy("test_date").parquet(f"{root}/archive/run={run}")
-        n_new = _archive(spark, f"{root}/archive/run={run}").count()
+        new.unpersist()
         runs = offset_runs(records)
         write_ledger(runs if seen is None else merged_runs(runs.unionByName(seen)), f"{root}/ledger", run)
         log = (run, label, n_records, n_rejected, n_new, n_records - n_rejected - n_new, size + n_new)

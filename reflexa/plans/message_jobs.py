@@ -17,12 +17,12 @@ from reflexa.operators import predict as P
 from reflexa.operators.archive import content_dedup
 from reflexa.operators.offsets import ledger_report
 from reflexa.operators.samples import daily_summary
-from reflexa.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, merge_partials, window_partials, window_stats
+from reflexa.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, merge_partials, minute_summaries, rollup, window_partials, window_stats
 from reflexa.plans.common import load, path_of
 from reflexa.schemas import ARCHIVE_SCHEMA, IN_OPERATION, MESSAGE_SCHEMA, PARSED_TEST_COLUMNS, PARSED_TEST_SCHEMA, PRE_OPERATION, RECORD_KEY
 from reflexa.session import ensure_utc, fresh_dir
 from reflexa.sources.readers import archive_replay as _archive_replay
-from reflexa.sources.readers import message_stream
+from reflexa.sources.readers import message_stream, stream_table
 from reflexa.sources.sinks import read_ledger, write_results
 from reflexa.streaming import jobs as J
 
@@ -141,6 +141,14 @@ def arrival_time_tumbling_count(spark: SparkSession, tables_dir: str, size: str
     return merge_partials(spark.read.parquet(f"{root}/counts"), ("n_tests",))
 
 
+def window_quantile_rollup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Minute, hour and day statistics of the stream, all from small summaries per minute that are stored and merged."""
+    root = root or fresh_dir(spark, "rollup")
+    J.await_all([J.ingest(_messages_stream(spark, tables_dir), f"{root}/checkpoint", summaries={f"{root}/minutes": minute_summaries})])
+    minutes = spark.read.parquet(f"{root}/minutes")
+    return rollup(minutes, "minute").unionByName(rollup(minutes, "hour")).unionByName(rollup(minutes, "day"))
+
+
 def late_tolerant_tumbling_count(spark: SparkSession, tables_dir: str, size: str = DEFAULT_SIZE,
                                  watermark: str = "1 minute", runs: int = 4) -> DataFrame:
     """Event-time window counts in append mode; tests later than the watermark are dropped.
@@ -159,8 +167,9 @@ def late_tolerant_tumbling_count(spark: SparkSession, tables_dir: str, size: str
         part = messages if low is None else messages.filter(F.col("timestamp") > F.timestamp_micros(F.lit(low)))
         part = part if high is None else part.filter(F.col("timestamp") <= F.timestamp_micros(F.lit(high)))
         part.write.mode("append").parquet(f"{root}/topic")
-        J.await_all([J.late_tolerant_counts(message_stream(spark, f"{root}/topic"), f"{root}/windows",
-                                            f"{root}/checkpoint", size, watermark)])
+    # files are read in the order in which they were written, one for each batch
+    J.await_all([J.late_tolerant_counts(stream_table(spark, f"{root}/topic", MESSAGE_SCHEMA, max_files_per_trigger=1), f"{root}/windows",
+                                        f"{root}/checkpoint", size, watermark)])
     tests = I.valid_tests_with(messages, [])
     latest = tests.agg(F.max(F.unix_micros("datetime"))).first()[0]
     counted = spark.read.parquet(f"{root}/windows")

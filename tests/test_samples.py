@@ -141,3 +141,34 @@ def test_a_later_test_leaves_earlier_features_unchanged(spark):
         feats = model_jobs.test_features(df, bins(spark, [("p", 200.0, 4)]), "p")
         return {r.test_id: r.past_mean for r in feats.collect()}
     assert history(1.0) == history(9999.0) == {1: 200.0, 2: 100.0, 3: 300.0}
+
+
+def test_archive_queries_by_hand(spark, scratch):
+    """Samples, lookups, daily and per-subject figures of a few made-up tests, worked out by hand."""
+    import datetime as dt
+
+    from reflexa.operators import archive as A
+    from reflexa.operators import samples as S
+    from reflexa.operators.predict import phase_comparison
+    from reflexa.operators.windows import window_stats
+    rows = [(1, "a", "x", 40, "Male", ts("2025-03-01 23:59:59"), "PreOperation", [200.0, 300.0]), (2, "a", "x", 40, "Male", ts("2025-03-02 00:00:00"), "InOperation", [500.0]),
+            (3, "b", "x", 40, "Male", ts("2025-03-02 12:00:00"), "InOperation", []), (4, "b", "x", 40, "Male", ts("2025-03-02 13:00:00"), "InOperation", [100.0, 102.0, 1000.0])]
+    tests = tests_df(spark, rows)
+    assert [(r.test_id, r.pos, r.rt) for r in S.flatten(tests).orderBy("test_id", "pos").collect()] == [
+        (1, 1, 200.0), (1, 2, 300.0), (2, 1, 500.0), (4, 1, 100.0), (4, 2, 102.0), (4, 3, 1000.0)]
+    assert sorted(r.test_id for r in A.lookup(tests, tests.where("test_id in (2, 4)").select("test_id")).collect()) == [2, 4]
+    days = {(r[0], r[1]): tuple(r[2:]) for r in S.daily_summary(tests).collect()}
+    assert days == {(dt.date(2025, 3, 1), "PreOperation"): (1, 1, 2, 250.0), (dt.date(2025, 3, 2), "InOperation"): (3, 2, 4, 425.5)}
+    compared = {r.medicalid: (r.n_preop_tests, r.n_inop_tests, r.preop_mean, r.inop_mean, r.percent) for r in phase_comparison(tests).collect()}
+    assert compared == {"a": (1, 1, 250.0, 500.0, 50.0), "b": (0, 2, None, 1202.0 / 3, None)}
+    daily = window_stats(tests, "1 day", stats=("n_tests", "n_samples", "mean_rt", "median_rt"), by=["medicalid"])
+    assert sorted((r.medicalid, r.window_start.day, r.n_tests, r.n_samples, r.median_rt) for r in daily.collect()) == [("a", 1, 1, 2, 250.0), ("a", 2, 1, 1, 500.0), ("b", 2, 2, 3, 102.0)]
+
+
+def test_population_percentile_of_windows_by_hand(spark, scratch):
+    rows = [(k, "a", "x", 40, "Male", ts(f"2025-03-01 10:00:{s:02d}"), "Other", times) for k, (s, times) in enumerate([(0, [100.0, 300.0]), (9, [200.0]), (10, [50.0]), (20, []), (30, [900.0])])]
+    tests_df(spark, rows).write.parquet(f"{scratch}/reaction_tests.parquet")
+    bins(spark, [("population-alltime", 100.0, 3), ("population-alltime", 200.0, 2), ("population-alltime", 300.0, 5), ("other", 1.0, 9)]).write.parquet(f"{scratch}/histogram_bins.parquet")
+    got = window_jobs.population_percentile_of_window(spark, scratch).orderBy("window_start").collect()
+    # of 10 observations, 3 are below 200 ms and 2 equal to it, which count half
+    assert [(r.n_samples, r.median_rt, r.faster_share) for r in got] == [(3, 200.0, 0.4), (1, 50.0, 0.0), (0, None, None), (1, 900.0, 1.0)]

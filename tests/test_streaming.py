@@ -159,3 +159,10 @@ def test_slowdown_alerts_keep_their_baseline(spark, scratch):
     late.write.mode("append").parquet(f"{scratch}/reaction_messages.parquet")
     again = MJ.subject_slowdown_alerts(spark, scratch, root=f"{scratch}/alerts")
     assert sorted((r.offset, r.preop_mean) for r in again.collect()) == [(0, 300.0), (9, 300.0)]
+
+
+def test_arrival_lags_by_hand(spark, scratch):
+    sent = [_message("a", f"2025-03-01 {t}.000", [1.0]) for t in ("10:00:00", "09:59:01", "08:00:00")] + [_message("a", "2025-02-27 10:00:00.000", [1.0]), "{"]
+    messages_df(spark, sent, "2025-03-01 10:00:10").write.parquet(f"{scratch}/reaction_messages.parquet")  # one a second
+    got = rows_of(MJ.event_arrival_lag_stats(spark, scratch).withColumn("test_date", F.col("test_date").cast("string")))
+    assert got == [("2025-02-27", 1, 172813.0, 172813.0, 1, 1), ("2025-03-01", 3, 70.0, 7212.0, 2, 0)]
