@@ -36,6 +36,8 @@ LEAST = 100
 ANCHOR = 32
 #: An anchor with more different contexts than this is settled by string hashes.
 CONTEXTS_PER_ANCHOR = 5_000
+#: Buckets of the table of chunks at most; Spark allows 100,000.
+TABLE_BUCKETS = 50_000
 #: Text whose contexts are compared in one task, about.
 BUCKET_BYTES = 8 << 20
 
@@ -76,8 +78,9 @@ class Contexts:
         self.whole = self.hashes.of(self.first, self.last + LEAST)
 
 
-def _store_chunks(documents: DataFrame, table: str, buckets: int, chunk_bytes: int) -> DataFrame:
+def _store_chunks(documents: DataFrame, folder: str, buckets: int, chunk_bytes: int) -> DataFrame:
     """Chunks of whole texts, numbered in order of ``doc_id``, stored by chunk so that joins do not move them."""
+    table = "repeats_" + folder.rpartition("-")[2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -93,7 +96,7 @@ def _store_chunks(documents: DataFrame, table: str, buckets: int, chunk_bytes: i
 
     ordered = documents.repartitionByRange(buckets, "doc_id").sortWithinPartitions("doc_id")
     rows = ordered.mapInArrow(run, "chunk long, others binary, offsets array<long>, data binary")
-    rows.write.bucketBy(buckets, "chunk").option("compression", "zstd").format("parquet").saveAsTable(table)
+    rows.write.bucketBy(min(buckets, TABLE_BUCKETS), "chunk").option("compression", "zstd").option("path", f"{folder}/chunks").format("parquet").saveAsTable(table)
     return documents.sparkSession.table(table)
 
 
@@ -282,7 +285,7 @@ def find_repeats(documents: DataFrame, contexts_per_anchor: int = CONTEXTS_PER_A
     folder = fresh_dir(spark, "repeats")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
-    stored = _store_chunks(documents, "repeats_" + folder.rpartition("-")[2], buckets, chunk_bytes)
+    stored = _store_chunks(documents, folder, buckets, chunk_bytes)
 
     sketch = stored.select("chunk", "offsets", "data").mapInArrow(_sketch(buckets), "bucket long, chunk long, anchors binary, wholes binary")
     _per_bucket(sketch, ["chunk", "anchors", "wholes"], buckets, partial(_judge, contexts_per_anchor), "chunk long, wholes binary, verdicts binary").write.parquet(f"{folder}/verdicts")

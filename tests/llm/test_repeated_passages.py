@@ -53,6 +53,16 @@ def test_odd_texts(spark, contexts):
     assert all(r.source == f"x{r.doc_id}" for r in found.select("doc_id", "source").collect())
 
 
+def test_more_buckets_of_text_than_a_table_may_have(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 500)
+    monkeypatch.setattr(repeated_passages, "TABLE_BUCKETS", 5)
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("abcdefgh") for _ in range(400)) for _ in range(20)]
+    rows = list(enumerate(texts + [t[50:300] for t in texts]))
+    found = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string"), chunk_bytes=900)
+    assert result(repeated_passages.repeat_digests(found)) == brute(rows)
+
+
 def test_empty_table(spark):
     assert repeated_passages.find_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
