@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from reflexa.operators import predict as P
 from reflexa.operators.samples import faster_shares
+from reflexa.operators.smoothing import mean_errors, smoothed_means
 from reflexa.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, window_stats
 from reflexa.plans.common import load
 from reflexa.schemas import IN_OPERATION, PRE_OPERATION
+from reflexa.session import fresh_dir
 
 DEFAULT_POPULATION = "population-2025-04"
 
@@ -275,6 +277,21 @@ def subject_phase_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.phase_comparison(tests_table(spark, tables_dir))
 
 
+def smoothed_prediction(spark: SparkSession, tables_dir: str, half_life_seconds: float = 86_400.0, size: str = DEFAULT_SIZE,
+                        population: str = DEFAULT_POPULATION, root: str | None = None) -> DataFrame:
+    """Each window's mean, predicted from all earlier samples with decaying weights, beside the fixed blending.
+
+    The table ``errors`` in the same folder holds the mean absolute error of both predictions.
+    """
+    root = root or fresh_dir(spark, "smoothed")
+    windows = predict_tumbling_mean(spark, tables_dir, population, size).filter(F.col("n_samples") > 0)
+    windows.select("window_start", "n_samples", "mean_rt", "prediction").write.parquet(f"{root}/windows")
+    smoothed_means(spark.read.parquet(f"{root}/windows"), half_life_seconds).write.parquet(f"{root}/predictions")
+    found = spark.read.parquet(f"{root}/predictions")
+    mean_errors(found).write.parquet(f"{root}/errors")
+    return found
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "P", "DataFrame", "SparkSession"}]
 
 
