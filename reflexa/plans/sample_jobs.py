@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reflexa.functions.parsing import utc_date
 from reflexa.functions.stats import explode_samples, n_tests
 from reflexa.operators import samples as S
+from reflexa.operators.confidence import median_intervals
 from reflexa.plans.common import load
 
 DEFAULT_POPULATION = "population-alltime"
@@ -194,3 +195,8 @@ def approx_samples_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (rows.groupBy("type").agg(F.count("rt").alias("n_samples"), q.alias("q"), n_tests().alias("_t"))
             .select("type", "n_samples",
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def median_confidence(spark: SparkSession, tables_dir: str, level: float = 0.95) -> DataFrame:
+    """How far each phase's median can be trusted: its confidence interval, with subjects as the unit of chance."""
+    return median_intervals(load(spark, tables_dir, "reaction_tests"), level)
