@@ -124,7 +124,10 @@ def apply_changes(archive: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
            .filter(F.col("reset_o").isNull() | (_order() > F.col("reset_o"))))
     patches = _field_patches(upd)
 
-    base_arch = archive.select("test_id", *[F.col(f).alias(f"a_{f}") for f in TEST_FIELDS], F.lit(True).alias("in_archive"))
+    # without a shuffle, tests that no change names pass by
+    touched = keyed.select("test_id").distinct()
+    untouched = archive.join(touched, "test_id", "left_anti")
+    base_arch = archive.join(touched, "test_id", "left_semi").select("test_id", *[F.col(f).alias(f"a_{f}") for f in TEST_FIELDS], F.lit(True).alias("in_archive"))
     state = (base_arch.join(resets, "test_id", "full_outer").join(patches, "test_id", "left"))
     from_reset = F.col("r").isNotNull()
     present = F.when(from_reset, F.col("r.action") == "index").otherwise(F.coalesce(F.col("in_archive"), F.lit(False)))
@@ -134,7 +137,7 @@ def apply_changes(archive: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
           for f in TEST_FIELDS])
 
     appended = _fresh_ids(archive, changes, changes.filter((F.col("action") == "index") & F.col("test_id").isNull()))
-    result = merged.select(*ARCHIVE_COLUMNS).unionByName(appended.select(*ARCHIVE_COLUMNS))
+    result = untouched.select(*ARCHIVE_COLUMNS).unionByName(merged.select(*ARCHIVE_COLUMNS)).unionByName(appended.select(*ARCHIVE_COLUMNS))
     return result, ignored_changes(archive, keyed)
 
 
