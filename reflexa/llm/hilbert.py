@@ -107,11 +107,10 @@ _NO_ID = -(1 << 63)
 def piece_of(curve: np.ndarray, ids: np.ndarray, cut_curves: np.ndarray, cut_ids: np.ndarray) -> np.ndarray:
     """How many cuts lie at or before each (curve, id)."""
     out = np.searchsorted(cut_curves, curve, side="left")
-    for value in np.unique(cut_curves):
+    for value in np.intersect1d(curve, cut_curves):
         same = curve == value
-        if same.any():
-            first, last = np.searchsorted(cut_curves, [value, value + 1])
-            out[same] = first + np.searchsorted(cut_ids[first:last], ids[same], side="right")
+        first, last = np.searchsorted(cut_curves, [value, value + 1])
+        out[same] = first + np.searchsorted(cut_ids[first:last], ids[same], side="right")
     return out
 
 
@@ -131,7 +130,8 @@ def write_shards(documents: DataFrame, path: str, shards: int = SHARDS) -> None:
     def piece(curve: pd.Series, ids: pd.Series) -> pd.Series:
         return pd.Series(piece_of(curve.to_numpy(), ids.to_numpy(), cut_curves, cut_ids))
 
-    placed = ordered.withColumn("piece", piece("curve", F.coalesce("doc_id", F.lit(_NO_ID))))
+    # a task for each piece, so tasks stay equal however large the corpus is
+    placed = ordered.withColumn("piece", piece("curve", F.coalesce("doc_id", F.lit(_NO_ID)))).repartitionById(shards * pieces, F.col("piece"))
     place = F.row_number().over(Window.partitionBy("piece").orderBy("curve", "doc_id")) - 1
     placed.withColumns({"place": place.cast("long"), "shard": F.floor(F.col("piece") / pieces).cast("int")}).write.partitionBy("shard").parquet(path)
 

@@ -34,6 +34,9 @@ def test_corpus_shards(spark, sf001):
     rows = hilbert.document_shards(spark, sf001).collect()
     sizes = check(rows, texts, 40)
     assert max(sizes) - min(sizes) <= 1
+    order = sorted(rows, key=lambda r: (r.curve, r.doc_id))
+    starts = [s * len(rows) // 40 for s in range(41)]
+    assert [(r.shard, r.slot) for r in order] == [(s, slot) for s in range(40) for slot in range(starts[s + 1] - starts[s])]
     by_id = dict(texts)
     for r in rows:
         assert (r.size, r.text_crc32) == (len(by_id[r.doc_id].encode()) + 16, zlib.crc32(by_id[r.doc_id].encode()))
@@ -49,6 +52,14 @@ def test_shards_prune(spark, sf001, scratch):
     assert np.mean([len(x) for x in langs.values()]) < 2.5
 
 
+def test_pieces_equal_a_loop_over_cuts():
+    rng = np.random.default_rng(3)
+    curve, ids = rng.integers(0, 9, 500), rng.integers(-4, 5, 500)
+    cuts = sorted(zip(rng.integers(0, 12, 30).tolist(), rng.integers(-4, 5, 30).tolist(), strict=True))
+    want = [sum(cut <= point for cut in cuts) for point in zip(curve.tolist(), ids.tolist(), strict=True)]
+    assert hilbert.piece_of(curve, ids, *np.array(cuts).T).tolist() == want
+
+
 def test_one_hot_point_in_pieces(spark, scratch, monkeypatch):
     monkeypatch.setattr(hilbert, "PIECE_BYTES", 200)
     texts = [(i, "same text") for i in range(500)]
