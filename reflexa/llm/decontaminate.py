@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reflexa.llm.fm_index import FMIndex
-from reflexa.llm.text_arrays import ALPHANUMERIC_WORD, SubstringHashes, chunks, text_bytes, without_spans, word_spans
+from reflexa.llm.text_arrays import ALPHANUMERIC_WORD, SubstringHashes, chunks, mix, text_bytes, without_spans, word_spans
 from reflexa.session import fresh_dir, table_path
 
 WINDOW = 10
 #: Benchmark text that tasks hold at once; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 16 << 20
+#: Phrases that are looked up at once.
+PART = 200_000
 #: Text that one index covers, about.
 INDEX_BYTES = 1 << 20
 ADDED = "n_words long, n_hit long, items array<string>, spans array<struct<start:long,end:long>>"
@@ -32,30 +34,54 @@ _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 @dataclass(frozen=True)
 class Phrases:
-    """The different test phrases of some benchmark items."""
+    """The different test phrases of some benchmark items, as places in the items' words."""
 
     vocabulary: np.ndarray  #: sorted hashes of the items' words; a word's id is its place from 1 on
-    by_length: dict[int, np.ndarray]  #: phrases as rows of word ids
-    items: dict[int, list[list[str]]]  #: item ids that hold each phrase
+    words: np.ndarray  #: word ids of all items, one after the other
+    starts: dict[int, np.ndarray]  #: by length: where each phrase stands first
+    bounds: dict[int, np.ndarray]  #: by length: where the holders of each phrase begin, and the end
+    holders: dict[int, np.ndarray]  #: by length: places in ``names`` of the items that hold each phrase
+    names: list[str | None]
+
+    def rows(self, length: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The phrases of one length as rows of word ids, in parts, each with the number of its first phrase."""
+        starts = self.starts[length]
+        for first in range(0, len(starts), PART):
+            yield first, self.words[starts[first : first + PART, None] + np.arange(length)].astype(np.int64)
+
+    def held_by(self, length: int, phrase: int) -> set[str]:
+        first, last = self.bounds[length][phrase : phrase + 2]
+        return {self.names[k] for k in self.holders[length][first:last]} - {None}
 
 
 def phrases_of(items: list[tuple[object, str | None]], window: int = WINDOW) -> Phrases:
     """Test phrases of (item id, text) pairs; a null id is searched for but not listed."""
-    column = pa.array([text for _, text in items], pa.string())
-    data, offsets = text_bytes(column)
-    starts, ends, firsts = word_spans(data, offsets, ALPHANUMERIC_WORD)
-    hashes = SubstringHashes(data, fold_case=True).of(starts, ends)
+    texts = pa.RecordBatch.from_arrays([pa.array([text for _, text in items], pa.string())], ["text"])
+    hashed, counted = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in chunks([texts], limit=INDEX_BYTES):
+        data, offsets = text_bytes(part.column("text"))
+        starts, ends, firsts = word_spans(data, offsets, ALPHANUMERIC_WORD)
+        hashed.append(SubstringHashes(data, fold_case=True).of(starts, ends))
+        counted.append(np.diff(firsts))
+    hashes, sizes = np.concatenate(hashed), np.concatenate(counted)
+    begins = np.cumsum(sizes) - sizes
     vocabulary = np.unique(hashes)
-    ids = np.searchsorted(vocabulary, hashes) + 1
-    found: dict[int, dict[tuple[int, ...], set[str]]] = {}
-    for k, (name, _) in enumerate(items):
-        words = ids[firsts[k] : firsts[k + 1]].tolist()
-        length = min(window, len(words))
-        for at in range(len(words) - length + 1 if length else 0):
-            holders = found.setdefault(length, {}).setdefault(tuple(words[at : at + length]), set())
-            if name is not None:
-                holders.add(str(name))
-    return Phrases(vocabulary, {n: np.array(list(x)) for n, x in found.items()}, {n: [sorted(s) for s in x.values()] for n, x in found.items()})
+    words = (np.searchsorted(vocabulary, hashes) + 1).astype(np.int32)
+    lengths = np.minimum(sizes, window)
+    found = Phrases(vocabulary, words, {}, {}, {}, [None if name is None else str(name) for name, _ in items])
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        own = np.flatnonzero(lengths == length)
+        count = sizes[own] - length + 1
+        start = np.repeat(begins[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        key = np.zeros(len(start), np.uint64)
+        for k in range(length):
+            key = mix(key + words[start + k].astype(np.uint64))
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1])))
+        found.starts[length] = start[order[first]]
+        found.bounds[length] = np.append(first, len(order))
+        found.holders[length] = np.repeat(own, count)[order].astype(np.int32)
+    return found
 
 
 def _segments(ids: np.ndarray, firsts: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,30 +107,35 @@ def find_in_chunk(column: pa.Array, phrases: Phrases) -> tuple[np.ndarray, np.nd
     data, offsets = text_bytes(column)
     starts, ends, firsts = word_spans(data, offsets, ALPHANUMERIC_WORD)
     hit, items = np.zeros(len(starts), bool), [set() for _ in range(len(column))]
-    if not len(starts) or not phrases.by_length:
+    if not len(starts) or not phrases.starts:
         return starts, ends, firsts, hit, items
     hashes = SubstringHashes(data, fold_case=True).of(starts, ends)
     at = np.minimum(np.searchsorted(phrases.vocabulary, hashes), len(phrases.vocabulary) - 1)
     ids = np.where(phrases.vocabulary[at] == hashes, at + 1, 0)
-    symbols, place = _segments(ids, firsts, min(phrases.by_length))
+    symbols, place = _segments(ids, firsts, min(phrases.starts))
     if not len(symbols):
         return starts, ends, firsts, hit, items
     index = FMIndex(symbols)
     change = np.zeros(len(starts) + 1, np.int64)
-    for length, rows in phrases.by_length.items():
-        first, last = index.search(rows)
-        count = last - first
-        phrase = np.repeat(np.arange(len(rows)), count)
-        row = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        word = place[index.locate(row)]
-        np.add.at(change, word, 1)
-        np.add.at(change, word + length, -1)
-        text = np.searchsorted(firsts, word, side="right") - 1
-        for pair in np.unique(text * len(rows) + phrase).tolist():
-            items[pair // len(rows)].update(phrases.items[length][pair % len(rows)])
+    for length in phrases.starts:
+        for number, rows in phrases.rows(length):
+            first, last = index.search(rows)
+            count = last - first
+            phrase = np.repeat(np.arange(len(rows)), count)
+            row = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            word = place[index.locate(row)]
+            np.add.at(change, word, 1)
+            np.add.at(change, word + length, -1)
+            text = np.searchsorted(firsts, word, side="right") - 1
+            for pair in np.unique(text * len(rows) + phrase).tolist():
+                items[pair // len(rows)].update(phrases.held_by(length, number + pair % len(rows)))
     return starts, ends, firsts, np.cumsum(change)[:-1] > 0, items
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _search(documents: DataFrame, phrases: Phrases) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(phrases)
     added = ["n_words", "n_hit", "items", "spans"]
@@ -136,7 +167,7 @@ def _search(documents: DataFrame, phrases: Phrases) -> DataFrame:
                 [*(batch.column(c) for c in kept), pa.array(np.diff(firsts)), pa.array(n_hit, pa.int64()), pa.array(listed, pa.list_(pa.string())), pa.array(spans, pa.list_(_SPAN))],
                 [*kept, *added])
 
-    schema = ", ".join([f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept] + [ADDED])
+    schema = ", ".join([f"{_quoted(c)} {documents.schema[c].dataType.simpleString()}" for c in kept] + [ADDED])
     return documents.mapInArrow(run, schema)
 
 
@@ -177,7 +208,7 @@ def cut_spans(documents: DataFrame) -> DataFrame:
                 texts[row] = without_spans(texts[row], [(s["start"], s["end"]) for s in spans or ()])
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if f.name == "text" else batch.column(f.name) for f in kept], [f.name for f in kept])
 
-    return documents.mapInArrow(run, ", ".join(f"`{f.name}` {'string' if f.name == 'text' else f.dataType.simpleString()}" for f in kept))
+    return documents.mapInArrow(run, ", ".join(f"{_quoted(f.name)} {'string' if f.name == 'text' else f.dataType.simpleString()}" for f in kept))
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

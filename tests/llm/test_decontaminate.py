@@ -1,6 +1,7 @@
 """Benchmark passages: the index against plain search, whole results against brute force."""
 
 import hashlib
+import pickle
 import re
 
 import numpy as np
@@ -81,3 +82,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_passages(documents, none).first().n_hit == 0
     assert decontaminate.find_passages(documents.where("false"), none).count() == 0
+
+
+def test_phrases_take_few_times_the_benchmark():
+    rng = np.random.default_rng(1)
+    items = [(k, " ".join(f"w{n}" for n in rng.integers(0, 60_000, 200))) for k in range(3000)]
+    size = sum(len(text) for _, text in items)
+    found = decontaminate.phrases_of(items)
+    assert sum(len(rows) for _, rows in found.rows(10)) == 3000 * 191
+    assert len(pickle.dumps(found)) < 5 * size
