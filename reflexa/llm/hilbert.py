@@ -144,10 +144,10 @@ def read_shards(spark: SparkSession, path: str, documents: DataFrame) -> DataFra
     added = {"size": "long", "curve": "long", "piece": "int", "place": "long", "shard": "int"}
     fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in documents.schema if f.name not in added]
     stored = spark.read.schema(", ".join(fields + [f"{name} {kind}" for name, kind in added.items()])).parquet(path)
-    # one row for each piece
+    # one row for each PIECE_BYTES of text, so it may be broadcast and the text stays where it is
     before = F.coalesce(F.sum("count").over(Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = stored.groupBy("shard", "piece").count().select("shard", "piece", before.alias("before"))
-    return stored.join(starts, ["shard", "piece"]).withColumn("slot", F.col("before") + F.col("place")).drop("before")
+    return stored.join(F.broadcast(starts), ["shard", "piece"]).withColumn("slot", F.col("before") + F.col("place")).drop("before")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
