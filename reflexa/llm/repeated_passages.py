@@ -295,7 +295,7 @@ def find_repeats(documents: DataFrame, contexts_per_anchor: int = CONTEXTS_PER_A
     _per_bucket(sent, ["chunk", "starts", "lengths", "data", "hashed"], buckets, _compare, "chunk long, starts binary, ends binary").write.parquet(f"{folder}/spans")
     spans = spark.read.parquet(f"{folder}/spans").groupBy("chunk").agg(F.collect_list(F.struct("starts", "ends")).alias("spans"))
 
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text"] + ["data binary", "spans array<struct<start:long,end:long>>"]
+    kept = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text"] + ["data binary", "spans array<struct<start:long,end:long>>"]
     return stored.join(told, "chunk", "left").join(spans, "chunk", "left").mapInArrow(_cut, ", ".join(kept))
 
 
