@@ -285,6 +285,9 @@ def find_repeats(documents: DataFrame, contexts_per_anchor: int = CONTEXTS_PER_A
     folder = fresh_dir(spark, "repeats")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    # mapInArrow refuses names with a backtick, so other columns travel under plain names
+    names = [f.name for f in documents.schema if f.name != "text"] + ["data", "spans"]
+    documents = documents.toDF(*[c if c in ("doc_id", "text") else f"given_{k}" for k, c in enumerate(documents.columns)])
     stored = _store_chunks(documents, folder, buckets, chunk_bytes)
 
     sketch = stored.select("chunk", "offsets", "data").mapInArrow(_sketch(buckets), "bucket long, chunk long, anchors binary, wholes binary")
@@ -295,8 +298,8 @@ def find_repeats(documents: DataFrame, contexts_per_anchor: int = CONTEXTS_PER_A
     _per_bucket(sent, ["chunk", "starts", "lengths", "data", "hashed"], buckets, _compare, "chunk long, starts binary, ends binary").write.parquet(f"{folder}/spans")
     spans = spark.read.parquet(f"{folder}/spans").groupBy("chunk").agg(F.collect_list(F.struct("starts", "ends")).alias("spans"))
 
-    kept = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text"] + ["data binary", "spans array<struct<start:long,end:long>>"]
-    return stored.join(told, "chunk", "left").join(spans, "chunk", "left").mapInArrow(_cut, ", ".join(kept))
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in documents.schema if f.name != "text"] + ["data binary", "spans array<struct<start:long,end:long>>"]
+    return stored.join(told, "chunk", "left").join(spans, "chunk", "left").mapInArrow(_cut, ", ".join(kept)).toDF(*names)
 
 
 def repeat_digests(found: DataFrame) -> DataFrame:

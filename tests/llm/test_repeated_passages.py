@@ -67,6 +67,12 @@ def test_empty_table(spark):
     assert repeated_passages.find_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_any_column_names_are_kept(spark):
+    documents = spark.createDataFrame([(k, "one two three " * 20, f"x{k}") for k in range(2)], ["doc_id", "text", "a`b c"])
+    found = repeated_passages.find_repeats(documents)
+    assert sorted((r.doc_id, r["a`b c"]) for r in found.collect()) == [(0, "x0"), (1, "x1")]
+
+
 def test_maximal_repeats_with_all_occurrences():
     text = b"xabcabcd|yabcabce|zabcabcd|"
     data = np.frombuffer(text, np.uint8)
