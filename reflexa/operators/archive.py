@@ -236,49 +236,73 @@ def content_dedup(tests: DataFrame, order: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- text search
 
-def _request_terms(requests: DataFrame) -> DataFrame:
-    """``(request_id, field, term)`` for every search request.
+def _terms(field: Column, text: Column) -> Column:
+    """What a text is matched by in ``field``: its sorted distinct tokens, or the whole text in an exact field."""
+    return F.when(field.isin(*TOKEN_FIELDS), F.array_sort(tokens(text))).when(field.isin(*EXACT_FIELDS), F.array(text))
 
-    Token fields get the distinct lower-cased tokens of the query text; the
-    exact field gets the query text itself as its one term.
-    """
-    tok = (requests.filter(F.col("field").isin(*TOKEN_FIELDS))
-           .select("request_id", "field", F.explode(tokens(F.col("query_text"))).alias("term")))
-    exact = (requests.filter(F.col("field").isin(*EXACT_FIELDS))
-             .select("request_id", "field", F.col("query_text").alias("term")))
-    return tok.unionByName(exact)
+
+def _request_terms(requests: DataFrame) -> DataFrame:
+    """Every search request with the ``terms`` that it asks for."""
+    return requests.withColumn("terms", _terms(F.col("field"), F.col("query_text")))
 
 
-def _field_values(archive: DataFrame) -> DataFrame:
-    """``(test_id, field, value)`` for every searchable field of every test."""
-    fields = list(TOKEN_FIELDS) + list(EXACT_FIELDS)
+def _field_values(archive: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """``(test_id, field, value)`` for the given fields of every test that has a value there."""
     stacked = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields]))
-    return archive.select("test_id", stacked.alias("fv")).select("test_id", "fv.field", "fv.value")
+    return (archive.select("test_id", stacked.alias("fv")).select("test_id", "fv.field", "fv.value")
+            .filter(F.col("value").isNotNull()))
+
+
+def _searched_values(requests: DataFrame, archive: DataFrame) -> DataFrame:
+    """The field values that a request can match; of the exact fields only those that one asks for."""
+    asked = requests.select("field", F.col("query_text").alias("value"))
+    exact = _field_values(archive, EXACT_FIELDS).join(asked, ["field", "value"], "left_semi")
+    return _field_values(archive, TOKEN_FIELDS).unionByName(exact)
 
 
-def _value_groups(archive: DataFrame) -> DataFrame:
-    """Distinct ``(field, value)`` pairs of the archive with their terms.
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a number in column ``name`` for each, pinned in a staged table.
 
-    Tests sharing a field value score alike for every request, so requests
-    are matched against distinct values, not against tests.
+    A field may hold long notes. With numbers, neither a note nor its tokens
+    are copied for every token, or for every request that matches it.
     """
-    values = _field_values(archive).filter(F.col("value").isNotNull())
-    groups = values.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n_tests"))
-    terms = F.when(F.col("field").isin(*EXACT_FIELDS), F.array(F.col("value"))).otherwise(tokens(F.col("value")))
-    return groups.select("field", "value", "n_tests", F.explode(terms).alias("term"))
+    staged = fresh_dir(rows.sparkSession, f"search-{name}")
+    rows.withColumn(name, F.monotonically_increasing_id()).write.parquet(staged)
+    return rows.sparkSession.read.parquet(staged)
 
 
-def _scored_values(requests: DataFrame, archive: DataFrame) -> DataFrame:
-    """``(request_id, field, value, score, n_tests)`` for every matching field value."""
-    hits = _request_terms(requests).join(_value_groups(archive), ["field", "term"])
-    return hits.groupBy("request_id", "field", "value").agg(
-        F.count(F.lit(1)).cast("int").alias("score"), F.first("n_tests").alias("n_tests"))
+def _scored_groups(asked: DataFrame, groups: DataFrame, kept: str) -> DataFrame:
+    """``(query, group, score)`` and the column ``kept`` of the group, for every query and group that share a term.
+
+    Of a group's terms only those that some query asks for are compared. Each
+    pair is made at the first term that it shares, so pairs need no shuffle.
+    """
+    wanted = asked.select("field", "query", "terms", F.posexplode("terms").alias("n_earlier", "term"))
+    held = (groups.select("field", "group", kept, F.explode("terms").alias("term"))
+            .join(wanted.select("field", "term").distinct(), ["field", "term"], "left_semi"))
+    # few bytes but many pairs: a fixed number of tasks keeps them from being merged into one
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = held.groupBy("field", "group", kept).agg(F.collect_list("term").alias("found")).repartition(tasks, "group")
+    shared = F.size(F.filter("terms", lambda term: F.array_contains("found", term)))
+    is_first = (F.col("n_earlier") == 0) | ~F.arrays_overlap("found", F.slice("terms", F.lit(1), F.col("n_earlier")))
+    return (found.withColumn("term", F.explode("found")).join(wanted, ["field", "term"]).filter(is_first)
+            .select("query", "group", kept, F.when(F.size("terms") == 1, 1).otherwise(shared).alias("score")))
 
 
 def match_count(requests: DataFrame, archive: DataFrame) -> DataFrame:
-    """For every request, how many archived tests match it (no limit on hits)."""
-    counts = _scored_values(requests, archive).groupBy("request_id").agg(F.sum("n_tests").alias("n"))
-    return (requests.select("request_id", "field").join(counts, "request_id", "left")
+    """For every request, how many archived tests match it (no limit on hits).
+
+    Tests with the same terms in a field match the same requests, and requests
+    with the same terms match the same tests, so only distinct ones are compared.
+    """
+    req = _request_terms(requests)
+    values = _searched_values(requests, archive).groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+    groups = _numbered(values.groupBy("field", _terms(F.col("field"), F.col("value")).alias("terms"))
+                       .agg(F.sum("n").alias("n_tests")), "group")
+    asked = _numbered(req.select("field", "terms").distinct(), "query")
+    counts = (_scored_groups(asked, groups, "n_tests").groupBy("query").agg(F.sum("n_tests").alias("n"))
+              .join(asked, "query"))
+    return (req.join(counts, ["field", "terms"], "left")
             .select("request_id", "field", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_matches")))
 
 
@@ -286,28 +310,37 @@ def match_count(requests: DataFrame, archive: DataFrame) -> DataFrame:
 VALUE_PARTS = 64
 
 
+def _first_rows(rows: DataFrame, by: list[str], order: list[Column | str], k: int, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group, with their ``rank``; the limit applies before rows are shuffled, too."""
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn(rank, place).filter(F.col(rank) <= k)
+
+
 def match_search(requests: DataFrame, archive: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
     """Top-k tests per request by score, then test id; ``(request_id, rank, test_id, score)``.
 
-    Tests with an equal field value tie on score, so only the ``k`` smallest
-    ids of a value can reach a top k, where ``k`` is the largest of the requests
-    that match the value. They are picked within hashed parts of each value
-    first, so a value that half the archive shares is never ranked in one task.
+    Tests with the same terms in a field tie on score, so only the ``k``
+    smallest ids of such a group can reach a top k, where ``k`` is the largest
+    of all requests. They are picked within hashed parts of each value first, so
+    a value that half the archive shares is never ranked in one task. Groups are
+    put in order by score and smallest id: the group in place ``p`` has a better
+    test in each of the ``p - 1`` groups before it, so it can add ``k - p + 1`` tests.
     """
-    req = requests.withColumn("k", F.coalesce(F.col("k"), F.lit(default_k)))
-    k_max = req.agg(F.max("k")).collect()[0][0] or 0
-    scored = _scored_values(req, archive)
-    wanted = scored.join(req.select("request_id", "k"), "request_id").groupBy("field", "value").agg(F.max("k").alias("k"))
-    values = (_field_values(archive).filter(F.col("value").isNotNull()).join(wanted, ["field", "value"])
-              .withColumn("part", F.pmod(F.xxhash64("test_id"), F.lit(VALUE_PARTS))))
-    for group in (["field", "value", "part"], ["field", "value"]):
-        smallest = Window.partitionBy(*group).orderBy("test_id")
-        values = values.withColumn("r", F.row_number().over(smallest)).filter(F.col("r") <= F.col("k")).drop("r")
-    top_ids = values.drop("part", "k")
-    cand = scored.join(top_ids, ["field", "value"])
-    per_req = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("test_id"))
-    ranked = (cand.withColumn("rank", F.row_number().over(per_req).cast("int"))
-              .filter(F.col("rank") <= F.lit(int(k_max))))
-    return (ranked.join(req.select("request_id", "k"), "request_id")
+    req = _request_terms(requests.withColumn("k", F.coalesce(F.col("k"), F.lit(default_k))))
+    k_max = int(req.agg(F.max("k")).collect()[0][0] or 0)
+    part = F.pmod(F.xxhash64("test_id"), F.lit(VALUE_PARTS))
+    values = _first_rows(_searched_values(requests, archive).withColumn("part", part), ["field", "value", "part"], ["test_id"], k_max)
+    tests = values.select("field", "test_id", _terms(F.col("field"), F.col("value")).alias("terms"))
+    groups = _numbered(_first_rows(tests, ["field", "terms"], ["test_id"], k_max).groupBy("field", "terms")
+                       .agg(F.array_sort(F.collect_list("test_id")).alias("test_ids")), "group")
+
+    asked = _numbered(req.groupBy("field", "terms").agg(F.max("k").alias("k")), "query")
+    scored = _scored_groups(asked, groups.withColumn("first_id", F.col("test_ids")[0]), "first_id")
+    best = _first_rows(scored, ["query"], [F.col("score").desc(), "first_id"], k_max, "place")
+    hits = (best.join(asked.select("query", "k"), "query").filter(F.col("place") <= F.col("k"))
+            .join(groups.select("group", "test_ids"), "group")
+            .select("query", "score", F.explode(F.slice("test_ids", F.lit(1), F.col("k") - F.col("place") + 1)).alias("test_id")))
+    ranked = _first_rows(hits, ["query"], [F.col("score").desc(), "test_id"], k_max).join(asked.select("query", "field", "terms"), "query")
+    return (req.select("request_id", "field", "terms", "k").join(ranked, ["field", "terms"])
             .filter(F.col("rank") <= F.col("k"))
-            .select("request_id", "rank", "test_id", "score"))
+            .select("request_id", F.col("rank").cast("int").alias("rank"), "test_id", "score"))

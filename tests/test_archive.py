@@ -220,3 +220,19 @@ def test_search_of_one_common_value_is_exact(spark):
     hits = A.match_search(req, arch)
     assert sorted(r.test_id for r in hits.filter("request_id = 1").collect()) == list(range(5000))
     assert [(r.rank, r.test_id) for r in hits.filter("request_id = 2").orderBy("rank").collect()] == [(1, 0), (2, 1), (3, 2)]
+
+
+def test_search_shuffles_long_notes_once(spark):
+    # made-up notes that all share their words, as many requests do
+    words = [f"w{i}" for i in range(200)]
+    arch = tests_df(spark, [_test(i, f"s{i}", f"n{i} " + " ".join(words)) for i in range(300)])
+    req = _requests(spark, [(i, "operationissue", f"{words[i % 200]} {words[i % 7]} n{i}", 3, T0) for i in range(250)])
+    groups = A._numbered(arch.select(F.lit("operationissue").alias("field"), A._terms(F.lit("operationissue"), F.col("operationissue")).alias("terms"),
+                                     F.lit(1).alias("n_tests")), "group")
+    asked = A._numbered(A._request_terms(req).select("field", "terms"), "query")
+    pairs = A._scored_groups(asked, groups, "n_tests")
+    assert pairs.count() == pairs.select("query", "group").distinct().count() == 250 * 300
+    assert set(pairs.columns) == {"query", "group", "n_tests", "score"}  # neither the note nor its tokens
+    assert {r.n_matches for r in A.match_count(req, arch).collect()} == {300}
+    hits = {(r.request_id, r.rank): (r.test_id, r.score) for r in A.match_search(req, arch).collect()}
+    assert hits[9, 1] == (9, 3) and hits[9, 2] == (0, 2) and hits[9, 3] == (1, 2) and len(hits) == 750
