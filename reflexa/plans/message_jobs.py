@@ -167,9 +167,9 @@ def late_tolerant_tumbling_count(spark: SparkSession, tables_dir: str, size: str
         part = messages if low is None else messages.filter(F.col("timestamp") > F.timestamp_micros(F.lit(low)))
         part = part if high is None else part.filter(F.col("timestamp") <= F.timestamp_micros(F.lit(high)))
         part.write.mode("append").parquet(f"{root}/topic")
-    # files are read in the order in which they were written, one for each batch
-    J.await_all([J.late_tolerant_counts(stream_table(spark, f"{root}/topic", MESSAGE_SCHEMA, max_files_per_trigger=1), f"{root}/windows",
-                                        f"{root}/checkpoint", size, watermark)])
+        # the stream goes on where it stopped and takes the new part as one batch, however many files it has
+        J.await_all([J.late_tolerant_counts(stream_table(spark, f"{root}/topic", MESSAGE_SCHEMA), f"{root}/windows",
+                                            f"{root}/checkpoint", size, watermark)])
     tests = I.valid_tests_with(messages, [])
     latest = tests.agg(F.max(F.unix_micros("datetime"))).first()[0]
     counted = spark.read.parquet(f"{root}/windows")

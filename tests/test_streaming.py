@@ -166,3 +166,13 @@ def test_arrival_lags_by_hand(spark, scratch):
     messages_df(spark, sent, "2025-03-01 10:00:10").write.parquet(f"{scratch}/reaction_messages.parquet")  # one a second
     got = rows_of(MJ.event_arrival_lag_stats(spark, scratch).withColumn("test_date", F.col("test_date").cast("string")))
     assert got == [("2025-02-27", 1, 172813.0, 172813.0, 1, 1), ("2025-03-01", 3, 70.0, 7212.0, 2, 0)]
+
+
+def test_late_counts_do_not_depend_on_the_files_of_the_topic(spark, scratch):
+    times = ["10:00:00", "10:05:00", "10:00:01", "10:00:02", "10:00:03", "10:09:00"]
+    messages = messages_df(spark, [_message("a", f"2025-03-01 {t}.000", [300.0]) for t in times])
+    found = []
+    for n_files in (1, 6):
+        messages.repartitionByRange(n_files, "offset").write.parquet(f"{scratch}/{n_files}/reaction_messages.parquet")
+        found.append(rows_of(MJ.late_tolerant_tumbling_count(spark, f"{scratch}/{n_files}", runs=2)))
+    assert found[0] == found[1] and sorted(r[2:] for r in found[0]) == [(1, 0), (2, 2)]
