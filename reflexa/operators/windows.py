@@ -118,6 +118,25 @@ def merge_partials(partials: DataFrame, stats: Sequence[str] = ("n_tests",),
             .agg(*[exprs[s].alias(s) for s in stats]))
 
 
+def window_sums(tests: DataFrame, size: str = DEFAULT_SIZE, slide: str | None = None, time_col: str = "datetime") -> DataFrame:
+    """Mergeable summary of a batch of tests for means alone: one row per window.
+
+    Samples are summed per test first, so a test in several sliding windows
+    does not repeat its samples in each of them.
+    """
+    per_test = tests.select(time_col, F.size("times").alias("n"), F.aggregate("times", F.lit(0.0), lambda a, x: a + x).alias("s"))
+    sums = per_test.groupBy(_window(time_col, size, slide).alias("window")).agg(
+        F.count(F.lit(1)).alias("n_tests"), F.sum("n").alias("n_samples"), F.sum("s").alias("sum_rt"))
+    return sums.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_tests", "n_samples", "sum_rt")
+
+
+def merge_sums(sums: DataFrame) -> DataFrame:
+    """Test and sample counts and ``mean_rt`` (0.0 without samples) from any number of summaries of ``window_sums``."""
+    return sums.groupBy("window_start", "window_end").agg(
+        F.sum("n_tests").alias("n_tests"), F.sum("n_samples").alias("n_samples"),
+        F.coalesce(F.try_divide(F.sum("sum_rt"), F.sum("n_samples")), F.lit(0.0)).alias("mean_rt"))
+
+
 # Size of the quantile sketches: ranks are off by about a quarter of a percent of the samples.
 SKETCH_SIZE = 2000
 ROLLUP_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -17,7 +17,7 @@ from reflexa.operators import predict as P
 from reflexa.operators.archive import content_dedup
 from reflexa.operators.offsets import ledger_report
 from reflexa.operators.samples import daily_summary
-from reflexa.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, merge_partials, minute_summaries, rollup, window_partials, window_stats
+from reflexa.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, merge_partials, merge_sums, minute_summaries, rollup, window_partials, window_stats, window_sums
 from reflexa.plans.common import load, path_of
 from reflexa.schemas import ARCHIVE_SCHEMA, IN_OPERATION, MESSAGE_SCHEMA, PARSED_TEST_COLUMNS, PARSED_TEST_SCHEMA, PRE_OPERATION, RECORD_KEY
 from reflexa.session import ensure_utc, fresh_dir
@@ -200,12 +200,13 @@ def next_reaction_prediction(spark: SparkSession, tables_dir: str, population: s
     median_b = _stored_once(spark, P.median_baseline(bins, tests, population), f"{root}/baselines/median")
     J.await_all([J.ingest(_messages_stream(spark, tables_dir), f"{root}/checkpoint", summaries={
         f"{root}/tumbling": lambda tests: window_partials(tests, DEFAULT_SIZE),
-        f"{root}/sliding": lambda tests: window_partials(tests, DEFAULT_SIZE, DEFAULT_SLIDE)})])
+        f"{root}/sliding": lambda tests: window_sums(tests, DEFAULT_SIZE, DEFAULT_SLIDE)})])
 
     results = None
-    for name, windows, stat, base in [("tumbling_mean", "tumbling", "mean_rt", mean_b), ("tumbling_median", "tumbling", "median_rt", median_b),
-                                      ("sliding_mean", "sliding", "mean_rt", mean_b)]:
-        merged = merge_partials(spark.read.parquet(f"{root}/{windows}"), ("n_tests", "n_samples", stat))
+    tumbling, sliding = spark.read.parquet(f"{root}/tumbling"), spark.read.parquet(f"{root}/sliding")
+    for name, merged, stat, base in [("tumbling_mean", merge_partials(tumbling, ("n_tests", "n_samples", "mean_rt")), "mean_rt", mean_b),
+                                     ("tumbling_median", merge_partials(tumbling, ("n_tests", "n_samples", "median_rt")), "median_rt", median_b),
+                                     ("sliding_mean", merge_sums(sliding), "mean_rt", mean_b)]:
         pred = P.predict(merged.withColumnRenamed(stat, "window_value"), base, "window_value")
         pred = pred.select(F.lit(name).alias("method"), "window_start", "window_end", "n_tests", "n_samples",
                            "window_value", "baseline", "prediction")

@@ -176,3 +176,13 @@ def test_late_counts_do_not_depend_on_the_files_of_the_topic(spark, scratch):
         messages.repartitionByRange(n_files, "offset").write.parquet(f"{scratch}/{n_files}/reaction_messages.parquet")
         found.append(rows_of(MJ.late_tolerant_tumbling_count(spark, f"{scratch}/{n_files}", runs=2)))
     assert found[0] == found[1] and sorted(r[2:] for r in found[0]) == [(1, 0), (2, 2)]
+
+
+def test_sums_of_sliding_windows_are_one_row_each(spark, sf0001):
+    from reflexa.operators.windows import merge_sums, window_sums
+
+    tests, _ = parse_tests(load(spark, sf0001, "reaction_messages"))
+    sums = window_sums(tests, "10 seconds", "3 seconds")
+    assert sums.count() == sums.select("window_start").distinct().count()
+    halves = window_sums(tests.filter("offset % 2 = 0"), slide="3 seconds").unionByName(window_sums(tests.filter("offset % 2 = 1"), slide="3 seconds"))
+    assert same_rows(rows_of(merge_sums(halves)), rows_of(window_stats(tests, slide="3 seconds", stats=("n_tests", "n_samples", "mean_rt"))))
