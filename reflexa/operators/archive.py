@@ -271,6 +271,10 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(staged)
 
 
+# Terms of a request that are compared one by one; further ones are compared in a loop.
+SHORT_REQUEST = 6
+
+
 def _scored_groups(asked: DataFrame, groups: DataFrame, kept: str) -> DataFrame:
     """``(query, group, score)`` and the column ``kept`` of the group, for every query and group that share a term.
 
@@ -283,7 +287,11 @@ def _scored_groups(asked: DataFrame, groups: DataFrame, kept: str) -> DataFrame:
     # few bytes but many pairs: a fixed number of tasks keeps them from being merged into one
     tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = held.groupBy("field", "group", kept).agg(F.collect_list("term").alias("found")).repartition(tasks, "group")
-    shared = F.size(F.filter("terms", lambda term: F.array_contains("found", term)))
+    # written out for short requests, as a lambda takes several times as long for each pair
+    shared = F.size(F.filter(F.slice("terms", SHORT_REQUEST + 1, F.size("terms")), lambda term: F.array_contains("found", term)))
+    shared = F.when(F.size("terms") > SHORT_REQUEST, shared).otherwise(0)
+    for i in range(SHORT_REQUEST):
+        shared = shared + F.when(F.array_contains("found", F.get("terms", F.lit(i))), 1).otherwise(0)
     is_first = (F.col("n_earlier") == 0) | ~F.arrays_overlap("found", F.slice("terms", F.lit(1), F.col("n_earlier")))
     return (found.withColumn("term", F.explode("found")).join(wanted, ["field", "term"]).filter(is_first)
             .select("query", "group", kept, F.when(F.size("terms") == 1, 1).otherwise(shared).alias("score")))
@@ -325,6 +333,7 @@ def match_search(requests: DataFrame, archive: DataFrame, default_k: int = DEFAU
     a value that half the archive shares is never ranked in one task. Groups are
     put in order by score and smallest id: the group in place ``p`` has a better
     test in each of the ``p - 1`` groups before it, so it can add ``k - p + 1`` tests.
+    Scores that enough groups exceed are left out by count, before groups are sorted.
     """
     req = _request_terms(requests.withColumn("k", F.coalesce(F.col("k"), F.lit(default_k))))
     k_max = int(req.agg(F.max("k")).collect()[0][0] or 0)
@@ -336,6 +345,10 @@ def match_search(requests: DataFrame, archive: DataFrame, default_k: int = DEFAU
 
     asked = _numbered(req.groupBy("field", "terms").agg(F.max("k").alias("k")), "query")
     scored = _scored_groups(asked, groups.withColumn("first_id", F.col("test_ids")[0]), "first_id")
+    better = Window.partitionBy("query").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = (scored.groupBy("query", "score").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("n_better", F.coalesce(F.sum("n").over(better), F.lit(0))).filter(F.col("n_better") < k_max))
+    scored = scored.join(F.broadcast(levels.select("query", "score")), ["query", "score"], "left_semi")
     best = _first_rows(scored, ["query"], [F.col("score").desc(), "first_id"], k_max, "place")
     hits = (best.join(asked.select("query", "k"), "query").filter(F.col("place") <= F.col("k"))
             .join(groups.select("group", "test_ids"), "group")

@@ -236,3 +236,10 @@ def test_search_shuffles_long_notes_once(spark):
     assert {r.n_matches for r in A.match_count(req, arch).collect()} == {300}
     hits = {(r.request_id, r.rank): (r.test_id, r.score) for r in A.match_search(req, arch).collect()}
     assert hits[9, 1] == (9, 3) and hits[9, 2] == (0, 2) and hits[9, 3] == (1, 2) and len(hits) == 750
+
+
+def test_search_counts_every_word_of_a_long_request(spark):
+    words = [f"w{i:02d}" for i in range(20)]
+    arch = tests_df(spark, [_test(i, f"s{i}", " ".join(words[:i])) for i in range(1, 21)])
+    req = _requests(spark, [(1, "operationissue", " ".join(words), 3, T0), (2, "operationissue", "w00 w19", 2, T0)])
+    assert rows_of(A.match_search(req, arch)) == [(1, 1, 20, 20), (1, 2, 19, 19), (1, 3, 18, 18), (2, 1, 20, 2), (2, 2, 1, 1)]
