@@ -1,11 +1,12 @@
 """Byte-level BPE: encode whole texts to token ids and decode them again.
 
 A text is cut by the vocabulary's split pattern, and each piece is merged on its
-own: always the adjacent pair of lowest rank, the leftmost of equals. A segment
-tree over the piece's byte positions holds the rank of the pair that starts at
-each live position, so finding the next merge is reading the root and a merge
-updates three leaves. A piece of n bytes takes O(n log n) steps, which also bounds
-the cost of a text that is one very long piece.
+own: always the adjacent pair of lowest rank, the leftmost of equals. Words and
+other short pieces keep the ranks of their pairs in a list, which is searched for
+each merge. For longer pieces, a segment tree over the byte positions holds the
+rank of the pair that starts at each live position, so finding the next merge is
+reading the root and a merge updates three leaves. A piece of n bytes takes
+O(n log n) steps, which also bounds the cost of a text that is one very long piece.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import regex
@@ -28,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded pieces that a task remembers; the memory is emptied when it is full.
 REMEMBERED_PIECES = 150_000
+#: Bytes of a piece up to which searching a list is faster than keeping a tree.
+SHORT_PIECE = 128
 
 _NO_PAIR = 1 << 62
 
@@ -46,6 +50,25 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(piece)
     if n < 2:
         return [ranks[piece]] if n else []
+    return _merge_short(piece, ranks) if n <= SHORT_PIECE else _merge_long(piece, ranks)
+
+
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    rank_of = ranks.get
+    starts = list(range(len(piece) + 1))  # of the tokens so far, and the end of the piece
+    pairs = [rank_of(piece[i : i + 2], _NO_PAIR) for i in starts[:-2]]
+    while pairs and (lowest := min(pairs)) != _NO_PAIR:
+        i = pairs.index(lowest)
+        del starts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank_of(piece[starts[i] : starts[i + 2]], _NO_PAIR)
+        if i:
+            pairs[i - 1] = rank_of(piece[starts[i - 1] : starts[i + 1]], _NO_PAIR)
+    return [ranks[piece[start:end]] for start, end in pairwise(starts)]
+
+
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    n = len(piece)
     leaves = 1 << (n - 1).bit_length()
     tree = [_NO_PAIR] * (2 * leaves)
     for i in range(n - 1):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 
 import pytest
 import tiktoken
@@ -32,6 +33,33 @@ def test_same_ids_as_the_library(ranks, library):
         assert coder.decode(ids) == (text or "").encode()
 
 
+def test_pieces_around_the_length_where_the_method_changes(ranks, library):
+    rng = random.Random(8)
+    for n in range(byte_pair.SHORT_PIECE - 3, byte_pair.SHORT_PIECE + 4):
+        for letters in ("a", "ab", "etaoinshr", "é漢"):
+            text = "".join(rng.choice(letters) for _ in range(n))
+            assert byte_pair.merge_piece(text.encode(), ranks) == library.encode_ordinary(text)
+
+
+def test_a_new_word_takes_few_steps(ranks):
+    lines = 0
+
+    def count(frame, event, _):
+        nonlocal lines
+        lines += event == "line"
+        return count
+
+    words = [b" thndessherhe", b" ingoaterenes", b" ouatonentith"]  # made up, so that no token is a whole word
+    before = sys.gettrace()
+    sys.settrace(count)
+    try:
+        for word in words:
+            byte_pair.merge_piece(word, ranks)
+    finally:
+        sys.settrace(before)
+    assert lines < 12 * sum(map(len, words))
+
+
 def test_documents_round_trip_with_clashing_columns(spark):
     rows = [(i, text, "en", [1]) for i, text in enumerate(ODD_TEXTS)] + [(0, ODD_TEXTS[4], None, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, decoded string, token_ids array<int>")
