@@ -18,6 +18,7 @@ infrequent phrases are counted in vain; results stay the same.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,14 @@ LEAST_COUNT = 100
 LONGEST = 5
 #: Phrases returned for each language.
 RETURNED = 2000
-#: Text bytes that a task counts at once; more text has more n-grams in common.
-CHUNK_BYTES = 1 << 21
+#: Text bytes that a task takes apart at once. Arrays of 8 bytes for each of them are most of its memory.
+CHUNK_BYTES = 1 << 19
+#: N-grams that a task counts at once; more of them have more in common.
+COUNTED = 1 << 20
 #: Phrases that a task gathers before it hands them on.
 GATHERED = 1 << 19
+#: Rows that a task hands on at once, as Spark holds each batch outside its heap.
+HANDED_ON = 1 << 16
 #: The filter has 2 to this power bits, 32 MB on the driver and in every worker.
 FILTER_BITS = 28
 
@@ -105,14 +110,16 @@ class FingerprintFilter:
 def _gathered(counted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of several chunks with one row for each phrase."""
     waiting: list[pa.Table] = []
+    added = 0
     for batch in counted:
         waiting.append(pa.table(batch))
-        if sum(x.num_rows for x in waiting) > GATHERED:
-            waiting = [_summed(waiting)]
+        added += batch.num_rows
+        if added > GATHERED // 4:
+            waiting, added = [_summed(waiting)], 0
             if waiting[0].num_rows > GATHERED // 2:
-                yield from waiting.pop().to_batches()
+                yield from waiting.pop().to_batches(HANDED_ON)
     if waiting:
-        yield from _summed(waiting).to_batches()
+        yield from _summed(waiting).to_batches(HANDED_ON)
 
 
 def _summed(counts: list[pa.Table]) -> pa.Table:
@@ -121,27 +128,37 @@ def _summed(counts: list[pa.Table]) -> pa.Table:
     return sums.select([*keys, "n_sum", "doc_id_min"]).rename_columns([*keys, "n", "doc_id"])
 
 
+def _counted(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Different fingerprints and their counts, for about ``COUNTED`` n-grams at a time."""
+    waiting, size = [], 0
+    for prints in chain(found, [None]):
+        if prints is not None:
+            waiting.append(prints)
+            size += len(prints)
+        if size >= COUNTED or (prints is None and size):
+            different, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting, size = [], 0
+            yield from pa.table([pa.array(different.view(np.int64)), pa.array(counts)], ["print", "n"]).to_batches(HANDED_ON)
+
+
 def _frequent_prints(documents: DataFrame, widths: range, known, parts: int, least: int) -> DataFrame:
     """Fingerprints of the n-grams of these ``widths`` that occur ``least`` times, if all their parts of ``parts`` words are known."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in chunks(batches, limit=CHUNK_BYTES):
             words = ChunkWords(batch)
             fine = np.zeros(len(words.rows), bool)
             if known is not None:
                 at, prints = words.fingerprints(parts)
                 fine[at] = known.value.holds(prints)
-            found = []
             for width in widths:
                 at, prints = words.fingerprints(width)
                 for k in range(width - parts + 1 if known is not None else 0):
                     left = fine[at + k]
                     at, prints = at[left], prints[left]
-                found.append(prints)
-            prints, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["print", "n"])
+                yield prints
 
-    return documents.mapInArrow(run, "print long, n long").groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("print")
+    return documents.mapInArrow(lambda batches: _counted(run(batches)), "print long, n long").groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("print")
 
 
 def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, filter_bits: int = FILTER_BITS) -> DataFrame:

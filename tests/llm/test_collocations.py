@@ -1,13 +1,16 @@
 """Collocations against plain counting of every phrase."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reflexa.llm import collocations as co
+from reflexa.llm.text_arrays import chunks
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -59,3 +62,31 @@ def test_limit_and_empty_table(spark):
     phrases = co.frequent_phrases(spark.createDataFrame(rows, SCHEMA), least=5)
     assert sorted(map(tuple, co.collocations(phrases, 4).drop("doc_id").collect())) == brute(rows, 5, limit=4)
     assert co.collocations(co.frequent_phrases(spark.createDataFrame([], SCHEMA))).count() == 0
+
+
+def test_memory_of_a_task_does_not_follow_its_batches():
+    text = " ".join(f"word{i % 997}" for i in range(250))
+    batch = pa.record_batch({"lang": ["en"] * 3000, "text": [text] * 3000})
+    tracemalloc.start()
+    try:
+        for part in chunks([batch], limit=co.CHUNK_BYTES):
+            co.ChunkWords(part).fingerprints(3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert batch.nbytes > 5_000_000
+    assert peak < 40_000_000
+
+
+def test_counts_are_whole_when_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(co, "COUNTED", 50)
+    monkeypatch.setattr(co, "HANDED_ON", 7)
+    rng = np.random.default_rng(2)
+    found = [rng.integers(0, 40, n).astype(np.uint64) for n in (30, 0, 30, 200, 3)]
+    batches = list(co._counted(iter(found)))
+    assert max(b.num_rows for b in batches) == 7
+    got = Counter()
+    for b in batches:
+        got.update(dict(zip(b["print"].to_pylist(), b["n"].to_pylist(), strict=True)))
+    assert got == Counter(np.concatenate(found).tolist())
+    assert list(co._counted(iter([]))) == []
