@@ -14,22 +14,24 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reflexa.llm.text_arrays import chunks
+from reflexa.llm.text_arrays import chunks, text_bytes
 from reflexa.session import table_path
 
 #: Split pattern of the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded pieces that a task remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 150_000
+REMEMBERED_PIECES = 400_000
 #: Bytes of a piece up to which searching a list is faster than keeping a tree.
 SHORT_PIECE = 128
 
@@ -109,6 +111,22 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
+class _PieceIds(dict):
+    """Token ids of pieces, packed as 32-bit integers; a missing piece is encoded, and kept if it is short."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__()
+        self._ranks = ranks
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", merge_piece(piece.encode(), self._ranks)).tobytes()
+        if len(piece) < 64:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class BytePairCoder:
     """Encoder and decoder for one vocabulary; made once per task."""
 
@@ -116,22 +134,15 @@ class BytePairCoder:
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._known: dict[str, list[int]] = {}
+        self._ids_of = _PieceIds(ranks).__getitem__
+
+    def encode_packed(self, text: str | None) -> bytes:
+        """Token ids of a whole text like ``encode``, as the bytes of 32-bit integers."""
+        return b"".join(map(self._ids_of, self.split(text or "")))
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a whole text, without special tokens; null encodes like an empty text."""
-        ids: list[int] = []
-        known = self._known
-        for piece in self.split(text or ""):
-            found = known.get(piece)
-            if found is None:
-                found = merge_piece(piece.encode(), self.ranks)
-                if len(piece) < 64:
-                    if len(known) >= REMEMBERED_PIECES:
-                        known.clear()
-                    known[piece] = found
-            ids += found
-        return ids
+        return np.frombuffer(self.encode_packed(text), np.int32).tolist()
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that the ids stand for; an unknown id is an error."""
@@ -203,6 +214,12 @@ def encode_checked(documents: DataFrame, rank_file: str | None = None) -> DataFr
     return _with_columns(documents, "text", {"token_ids": _IDS, "decoded_sha256": ("string", pa.string())}, convert)
 
 
+def _digests(values: pa.Array, bounds: np.ndarray, left_out: int = 0) -> list[str]:
+    """SHA-256 of the values between neighbouring ``bounds``, end to end, without the last ``left_out`` bytes."""
+    data, offsets = text_bytes(values)
+    return [hashlib.sha256(data[start : max(start, end - left_out)]).hexdigest() for start, end in pairwise(offsets[bounds].tolist())]
+
+
 def token_digests(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document in one pass and keep digests of both.
 
@@ -213,16 +230,17 @@ def token_digests(documents: DataFrame, rank_file: str | None = None) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = BytePairCoder(ranks.value)
-        names = {rank: str(rank) for rank in coder.tokens}
+        all_ids = range(max(coder.tokens) + 1)
+        tokens = pa.array([coder.tokens.get(i) for i in all_ids], pa.large_binary())
+        names = pa.array([b"%d " % i for i in all_ids], pa.large_binary())
         for batch in chunks(batches):
-            counts, written, decoded = [], [], []
-            for text in batch.column("text").to_pylist():
-                ids = coder.encode(text)
-                counts.append(len(ids))
-                written.append(hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest())
-                decoded.append(hashlib.sha256(coder.decode(ids)).hexdigest())
+            packed = [coder.encode_packed(text) for text in batch.column("text").to_pylist()]
+            counts = np.array([len(ids) // 4 for ids in packed], np.int64)
+            bounds = np.concatenate(([0], np.cumsum(counts)))
+            ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
+            written, decoded = _digests(names.take(ids), bounds, 1), _digests(tokens.take(ids), bounds)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(written, pa.string()), pa.array(decoded, pa.string())],
+                [batch.column("doc_id"), pa.array(counts), pa.array(written, pa.string()), pa.array(decoded, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
