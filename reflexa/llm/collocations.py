@@ -1,18 +1,17 @@
 """Phrases whose words stand together more often than chance, per language.
 
-Counting every n-gram as text would shuffle the corpus several times over. Instead a
-task hashes all n-grams of a chunk at once, from prefix sums of a polynomial over its
-words (Rabin-Karp fingerprints), and only fingerprints and their counts are shuffled:
-
-1. words, then pairs of frequent words, then longer phrases of which all pairs are
-   frequent. Fingerprints that occur often enough set bits in a filter of fixed size.
-2. A last pass over the text looks at the occurrences whose fingerprints are in the
-   filter. It compares their words, so that colliding fingerprints are told apart,
-   and writes each different phrase of a chunk once, with its count and the document
-   of an occurrence. Counts by text are final.
-
-The filter never misses a frequent phrase. The more of its bits are set, the more
-infrequent phrases are counted in vain; results stay the same.
+Counting every n-gram as text would shuffle the corpus several times over. Instead:
+
+1. Words are counted by their text. Those that occur often enough get numbers.
+2. Pairs of frequent words, then longer phrases of which all pairs are frequent, are
+   counted by the numbers of their words, so that different phrases are never mixed up.
+3. Only phrases that turn out frequent are written as text, once each. No task lists
+   them all, so the rows shuffled follow the text, whatever the number of tasks.
+
+Fingerprints (Rabin-Karp, from prefix sums of a polynomial over a chunk's words) find the
+numbers of words and the frequent pairs. A word's text is compared, so colliding fingerprints
+are told apart. Pairs set bits in a filter of fixed size, which never misses a frequent one. The
+more of its bits are set, the more infrequent phrases are counted in vain; results stay the same.
 """
 
 from __future__ import annotations
@@ -49,6 +48,9 @@ _WORD = ~(_BREAKS | byte_class(b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 _BASE = 0x9E3779B97F4A7C15
+#: Stands for a missing ``doc_id`` while the smallest is sought.
+_NO_ID = np.iinfo(np.int64).max
+_PHRASES = "lang string, phrase string, size int, n long, doc_id long"
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -82,12 +84,66 @@ class ChunkWords:
         at = np.flatnonzero(self._pieces[width - 1 :] == self._pieces[: max(0, len(self._pieces) - width + 1)])
         return at, mix((self._sums[at + width] - self._sums[at]) * self._back[at] + self._seeds[self.languages[at]])
 
-    def word_numbers(self) -> tuple[np.ndarray, pa.Array]:
-        """A number for each word, equal for equal lower-cased text, and the text for each number."""
+    def different(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Where each different word of a language first stands, which of them every word is, and their lower-cased texts."""
         offsets = np.concatenate(([0], np.cumsum(self.sizes)))
         packed = _LOWER[self.data[_WORD[self.data]]]
         words = pa.Array.from_buffers(pa.large_binary(), len(self.sizes), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]).dictionary_encode()
-        return words.indices.to_numpy().astype(np.int64), words.dictionary
+        numbers = words.indices.to_numpy().astype(np.int64)
+        _, first, which = np.unique(self.languages.astype(np.int64) * len(words.dictionary) + numbers, return_index=True, return_inverse=True)
+        return first, which, words.dictionary.take(pa.array(numbers[first]))
+
+
+class Vocabulary:
+    """Numbers from 1 for the frequent words of each language, given as ``lang`` and ``text``."""
+
+    def __init__(self, words: pa.Table) -> None:
+        prints = [ChunkWords(part).fingerprints(1)[1] for part in chunks(words.to_batches(), limit=CHUNK_BYTES)]
+        prints = np.concatenate([np.zeros(0, np.uint64), *prints])
+        order = np.argsort(prints)
+        self._prints = prints[order]
+        words = words.take(pa.array(order)).combine_chunks()
+        self._languages = pa.concat_arrays(words["lang"].cast(pa.string()).chunks or [pa.array([], pa.string())])
+        self._texts = pa.concat_arrays(words["text"].cast(pa.large_binary()).chunks or [pa.array([], pa.large_binary())])
+        _, alike = np.unique(prints, return_counts=True)
+        self._most_alike = int(alike.max(initial=0))
+
+    def numbers(self, words: ChunkWords) -> np.ndarray:
+        """The number of each word of a chunk, 0 for words that are not in here."""
+        first, which, texts = words.different()
+        languages = words.language_names.take(pa.array(words.languages[first]))
+        prints = words.fingerprints(1)[1][first]
+        start = np.searchsorted(self._prints, prints)
+        found = np.zeros(len(first), np.int64)
+        for k in range(self._most_alike):
+            near = np.flatnonzero(start + k < len(self._prints))
+            near = near[self._prints[start[near] + k] == prints[near]]
+            at, here = pa.array(start[near] + k), pa.array(near)
+            same = pc.and_(pc.equal(self._texts.take(at), texts.take(here)), pc.equal(self._languages.take(at), languages.take(here)))
+            near = near[same.to_numpy(zero_copy_only=False)]
+            found[near] = start[near] + k + 1
+        return found[which]
+
+    def phrases(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counted phrases with their texts in place of the numbers of their words."""
+        for batch in batches:
+            numbers = [part for name in batch.schema.names if name.startswith("words") for part in _unpacked(batch.column(name).to_numpy())]
+            sizes = np.count_nonzero(numbers, axis=0)
+            for size in np.unique(sizes):
+                rows = np.flatnonzero(sizes == size)
+                words = [pa.array(part[rows] - 1) for part in numbers[:size]]
+                text = pc.binary_join_element_wise(*(self._texts.take(w) for w in words), pa.scalar(b" ", pa.large_binary()))
+                counted = batch.take(pa.array(rows))
+                yield _phrase_rows(self._languages.take(words[0]), text, size, counted.column("n"), counted.column("doc_id"))
+
+
+def _unpacked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _phrase_rows(languages: pa.Array, texts: pa.Array, size: int, counts: pa.Array, ids: pa.Array) -> pa.RecordBatch:
+    texts = texts.cast(pa.large_string()).cast(pa.string())
+    return pa.RecordBatch.from_arrays([languages, texts, pa.array(np.full(len(texts), size, np.int32)), counts, ids], ["lang", "phrase", "size", "n", "doc_id"])
 
 
 class FingerprintFilter:
@@ -128,37 +184,80 @@ def _summed(counts: list[pa.Table]) -> pa.Table:
     return sums.select([*keys, "n_sum", "doc_id_min"]).rename_columns([*keys, "n", "doc_id"])
 
 
-def _counted(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Different fingerprints and their counts, for about ``COUNTED`` n-grams at a time."""
+def _counted(found: Iterator[np.ndarray], columns: tuple[str, ...] = ("print",)) -> Iterator[pa.RecordBatch]:
+    """Different n-grams and their counts, for about ``COUNTED`` n-grams at a time.
+
+    An array has a row for each of the ``columns``, which tell n-grams apart, but for ``doc_id``: its smallest value is kept.
+    """
+    keys = [c for c in columns if c != "doc_id"]
+    smallest = [("doc_id", "min")] if "doc_id" in columns else []
     waiting, size = [], 0
-    for prints in chain(found, [None]):
-        if prints is not None:
-            waiting.append(prints)
-            size += len(prints)
-        if size >= COUNTED or (prints is None and size):
-            different, counts = np.unique(np.concatenate(waiting), return_counts=True)
+    for ngrams in chain(found, [None]):
+        if ngrams is not None:
+            waiting.append(np.atleast_2d(ngrams))
+            size += waiting[-1].shape[1]
+        if size >= COUNTED or (ngrams is None and size):
+            table = pa.table(list(np.concatenate(waiting, axis=1).view(np.int64)), names=list(columns))
             waiting, size = [], 0
-            yield from pa.table([pa.array(different.view(np.int64)), pa.array(counts)], ["print", "n"]).to_batches(HANDED_ON)
+            counts = table.group_by(keys, use_threads=False).aggregate([([], "count_all"), *smallest])
+            counts = counts.select([*keys, "count_all", *("doc_id_min" for _ in smallest)])
+            yield from counts.rename_columns([*keys, "n", *("doc_id" for _ in smallest)]).to_batches(HANDED_ON)
+
+
+def _document_ids(batch: pa.RecordBatch) -> np.ndarray:
+    return pc.fill_null(batch.column("doc_id"), _NO_ID).to_numpy()
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's different words with their counts, and a row of size 0 for all words of a language."""
+    for batch in chunks(batches, limit=CHUNK_BYTES):
+        words = ChunkWords(batch)
+        totals = np.bincount(words.languages, minlength=len(words.language_names))
+        yield _phrase_rows(words.language_names, pa.array([""] * len(totals), pa.string()), 0, pa.array(totals), pa.array(np.full(len(totals), _NO_ID)))
+        first, which, texts = words.different()
+        ids = np.full(len(first), _NO_ID)
+        np.minimum.at(ids, which, _document_ids(batch)[words.rows])
+        yield _phrase_rows(words.language_names.take(pa.array(words.languages[first])), texts, 1, pa.array(np.bincount(which, minlength=len(first))), pa.array(ids))
 
 
-def _frequent_prints(documents: DataFrame, widths: range, known, parts: int, least: int) -> DataFrame:
-    """Fingerprints of the n-grams of these ``widths`` that occur ``least`` times, if all their parts of ``parts`` words are known."""
+def _often(counted: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """Sums of the tasks' counts that reach ``least``, and all totals of languages."""
+    sums = counted.groupBy(*keys).agg(F.sum("n").alias("n"), F.nullif(F.min("doc_id"), F.lit(int(_NO_ID))).alias("doc_id"))
+    return sums.where((F.col("n") >= least) | (F.col("size") == 0) if "size" in keys else F.col("n") >= least)
+
+
+def _frequent_ngrams(documents: DataFrame, widths: range, vocabulary, pairs, least: int) -> DataFrame:
+    """Phrases of these ``widths``, two or more, that occur ``least`` times; if ``pairs`` are given, only those made of them."""
+    keys = [f"words{k}" for k in range(widths.stop // 2)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in chunks(batches, limit=CHUNK_BYTES):
             words = ChunkWords(batch)
-            fine = np.zeros(len(words.rows), bool)
-            if known is not None:
-                at, prints = words.fingerprints(parts)
-                fine[at] = known.value.holds(prints)
-            for width in widths:
-                at, prints = words.fingerprints(width)
-                for k in range(width - parts + 1 if known is not None else 0):
-                    left = fine[at + k]
-                    at, prints = at[left], prints[left]
-                yield prints
-
-    return documents.mapInArrow(lambda batches: _counted(run(batches)), "print long, n long").groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("print")
+            numbers = vocabulary.value.numbers(words)
+            ids = _document_ids(batch)
+            at, prints = words.fingerprints(2)
+            fine = np.zeros(len(numbers), bool)
+            fine[at] = (numbers[at] > 0) & (numbers[at + 1] > 0)
+            if pairs is not None:
+                fine[at] &= pairs.value.holds(prints)
+            at = np.flatnonzero(fine)
+            for width in range(2, widths.stop):
+                at = at[fine[at + width - 2]]
+                if width in widths:
+                    found = np.zeros((len(keys) + 1, len(at)), np.int64)
+                    for k in range(width):
+                        found[k // 2] |= numbers[at + k] << (0 if k % 2 else 32)
+                    found[-1] = ids[words.rows[at]]
+                    yield found
+
+    schema = ", ".join(f"{c} long" for c in (*keys, "n", "doc_id"))
+    counted = documents.mapInArrow(lambda batches: _counted(run(batches), (*keys, "doc_id")), schema)
+    return _often(counted, keys, least).mapInArrow(lambda batches: vocabulary.value.phrases(batches), _PHRASES)
+
+
+def _pair_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, limit=CHUNK_BYTES):
+        yield pa.RecordBatch.from_arrays([pa.array(ChunkWords(batch).fingerprints(2)[1].view(np.int64))], ["print"])
 
 
 def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, filter_bits: int = FILTER_BITS) -> DataFrame:
@@ -168,45 +267,27 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT, longest: in
     count as ``und``. A-Z are lower-cased. Phrases end at ``.,;:!?`` and line ends; words at spaces
     and tabs. Null and empty texts have no words. Returns ``lang``, ``phrase`` (words joined by one
     space), ``size`` (its words), ``n`` and ``doc_id`` (the smallest id of the documents
-    that first show it in a chunk). A row of size 0 for each language counts all its words.
+    that hold it). A row of size 0 for each language counts all its words.
     """
     spark = documents.sparkSession
     folder = fresh_dir(spark, "phrases")
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    known = None
-    for step, widths in enumerate((range(1, 2), range(2, 3), range(3, longest + 1))):
-        _frequent_prints(texts.select("lang", "text"), widths, known, step, least).write.parquet(f"{folder}/prints/level={step}")
-        if known is not None:
-            known.unpersist()
-        known = spark.sparkContext.broadcast(FingerprintFilter(spark.read.parquet(f"{folder}/prints"), filter_bits))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, limit=CHUNK_BYTES):
-            words = ChunkWords(batch)
-            numbers, names = words.word_numbers()
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            totals = np.bincount(words.languages, minlength=len(words.language_names))
-            none = pa.nulls(len(totals), pa.int64())
-            yield pa.RecordBatch.from_arrays([words.language_names, pa.array([""] * len(totals)), pa.array(np.zeros(len(totals), np.int32)), pa.array(totals), none], ["lang", "phrase", "size", "n", "doc_id"])
-            for width in range(1, longest + 1):
-                at, prints = words.fingerprints(width)
-                at = at[known.value.holds(prints)]
-                if not len(at):
-                    continue
-                same = words.languages[at].astype(np.int64)
-                for k in range(width):
-                    _, first, same, counts = np.unique(same * len(names) + numbers[at + k], return_index=True, return_inverse=True, return_counts=True)
-                first = at[first]
-                text = pc.binary_join_element_wise(*(names.take(pa.array(numbers[first + k])) for k in range(width)), pa.scalar(b" ", pa.large_binary()))
-                yield pa.RecordBatch.from_arrays(
-                    [words.language_names.take(pa.array(words.languages[first])), text.cast(pa.large_string()).cast(pa.string()), pa.array(np.full(len(first), width, np.int32)), pa.array(counts), pa.array(ids[words.rows[first]], pa.int64(), from_pandas=True)],
-                    ["lang", "phrase", "size", "n", "doc_id"])
-
-    counted = texts.mapInArrow(lambda batches: _gathered(run(batches)), "lang string, phrase string, size int, n long, doc_id long")
-    counted = counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id")).where((F.col("n") >= least) | (F.col("size") == 0))
-    counted.write.parquet(f"{folder}/counts")
-    known.unpersist()
-    return spark.read.parquet(f"{folder}/counts")
+    parts = [f"{folder}/words"]
+    _often(texts.mapInArrow(lambda batches: _gathered(_words(batches)), _PHRASES), ["lang", "phrase", "size"], least).write.parquet(parts[0])
+    as_texts = ["lang", F.col("phrase").alias("text")]
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(spark.read.parquet(parts[0]).where("size = 1").select(*as_texts).toArrow()))
+    pairs = None
+    if longest > 1:
+        parts.append(f"{folder}/pairs")
+        _frequent_ngrams(texts, range(2, 3), vocabulary, None, least).write.parquet(parts[-1])
+    if longest > 2:
+        prints = spark.read.parquet(parts[-1]).select(*as_texts).mapInArrow(_pair_prints, "print long")
+        pairs = spark.sparkContext.broadcast(FingerprintFilter(prints, filter_bits))
+        parts.append(f"{folder}/longer")
+        _frequent_ngrams(texts, range(3, longest + 1), vocabulary, pairs, least).write.parquet(parts[-1])
+        pairs.unpersist()
+    vocabulary.unpersist()
+    return spark.read.parquet(*parts)
 
 
 def collocations(phrases: DataFrame, limit: int = RETURNED) -> DataFrame:

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from reflexa.llm import collocations as co
@@ -90,3 +91,40 @@ def test_counts_are_whole_when_handed_on_in_parts(monkeypatch):
         got.update(dict(zip(b["print"].to_pylist(), b["n"].to_pylist(), strict=True)))
     assert got == Counter(np.concatenate(found).tolist())
     assert list(co._counted(iter([]))) == []
+
+
+def test_each_phrase_is_written_once_for_any_number_of_tasks(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, "the new york times of new york", "en") for i in range(64)], SCHEMA).repartition(8)
+    written = spark.sparkContext.accumulator(0)
+    plain = type(documents).mapInArrow
+
+    def counting(frame, func, schema):
+        def run(batches):
+            for batch in func(batches):
+                if "phrase" in batch.schema.names:
+                    written.add(pc.sum(pc.greater(batch.column("size"), 1)).as_py() or 0)
+                yield batch
+
+        return plain(frame, run, schema)
+
+    monkeypatch.setattr(type(documents), "mapInArrow", counting)
+    phrases = co.frequent_phrases(documents, least=5).where("size > 1").count()
+    assert phrases == 5 + 5 + 4 + 3
+    assert written.value == phrases
+
+
+def test_words_with_equal_fingerprints_are_told_apart(monkeypatch):
+    plain = co.ChunkWords.fingerprints
+
+    def weak(words, width):
+        at, prints = plain(words, width)
+        return at, prints & np.uint64(1)
+
+    monkeypatch.setattr(co.ChunkWords, "fingerprints", weak)
+    known = [("en", "new"), ("de", "new"), ("en", "york"), ("en", "times"), ("de", "neu")]
+    vocabulary = co.Vocabulary(pa.table({"lang": [lang for lang, _ in known], "text": [text for _, text in known]}))
+    words = co.ChunkWords(pa.record_batch({"lang": ["en", "de", "fr"], "text": ["New York neu times new", "neu york NEW", "new"]}))
+    got = vocabulary.numbers(words).tolist()
+    assert [n > 0 for n in got] == [True, True, False, True, True, True, False, True, False]
+    assert got[0] == got[4]
+    assert len({got[0], got[1], got[3], got[5], got[7]}) == 5
