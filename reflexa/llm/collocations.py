@@ -3,15 +3,16 @@
 Counting every n-gram as text would shuffle the corpus several times over. Instead:
 
 1. Words are counted by their text. Those that occur often enough get numbers.
-2. Pairs of frequent words, then longer phrases of which all pairs are frequent, are
-   counted by the numbers of their words, so that different phrases are never mixed up.
-3. Only phrases that turn out frequent are written as text, once each. No task lists
-   them all, so the rows shuffled follow the text, whatever the number of tasks.
+2. Each frequent word opens a window: the numbers of the words from there on, up to the longest
+   phrase, the end of the piece or a rare word. Every phrase begins a window wherever it stands, so
+   in sorted windows its occurrences lie side by side. One row for a word counts phrases of all
+   lengths, so the rows shuffled follow the text, however many of its phrases are frequent.
+3. Only phrases that turn out frequent are written as text, once each.
 
 Fingerprints (Rabin-Karp, from prefix sums of a polynomial over a chunk's words) find the
-numbers of words and the frequent pairs. A word's text is compared, so colliding fingerprints
-are told apart. Pairs set bits in a filter of fixed size, which never misses a frequent one. The
-more of its bits are set, the more infrequent phrases are counted in vain; results stay the same.
+numbers of words. A word's text is compared, so colliding fingerprints are told apart. A filter of
+fixed size leaves out most rare words before that. It never misses a frequent one; the more of its
+bits are set, the more rare words are looked up in vain.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ COUNTED = 1 << 20
 GATHERED = 1 << 19
 #: Rows that a task hands on at once, as Spark holds each batch outside its heap.
 HANDED_ON = 1 << 16
-#: The filter has 2 to this power bits, 32 MB on the driver and in every worker.
-FILTER_BITS = 28
+#: The filter has 2 to this power bits, 2 MB on the driver and in every worker.
+FILTER_BITS = 24
 
 _BREAKS = byte_class([*b".,;:!?", *range(0x0A, 0x0E)])
 _WORD = ~(_BREAKS | byte_class(b" \t"))
@@ -79,55 +80,96 @@ class ChunkWords:
         np.cumsum(hashes * _powers(_BASE, len(hashes))[:-1], out=self._sums[1:])
         self._back = _powers(pow(_BASE, -1, 1 << 64), len(hashes))
 
+    def ngrams(self, width: int) -> np.ndarray:
+        """First words of all n-grams of ``width`` words."""
+        return np.flatnonzero(self._pieces[width - 1 :] == self._pieces[: max(0, len(self._pieces) - width + 1)])
+
     def fingerprints(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """First words of all n-grams of ``width`` words, and their fingerprints, which differ by language."""
-        at = np.flatnonzero(self._pieces[width - 1 :] == self._pieces[: max(0, len(self._pieces) - width + 1)])
+        at = self.ngrams(width)
         return at, mix((self._sums[at + width] - self._sums[at]) * self._back[at] + self._seeds[self.languages[at]])
 
-    def different(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Where each different word of a language first stands, which of them every word is, and their lower-cased texts."""
+    def different(self, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Where each different word of a language first stands, which of them every word is, and their lower-cased texts.
+
+        If only some words are looked ``among``, places count in these.
+        """
         offsets = np.concatenate(([0], np.cumsum(self.sizes)))
         packed = _LOWER[self.data[_WORD[self.data]]]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self.sizes), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]).dictionary_encode()
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.sizes), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+        words = (words if among is None else words.take(pa.array(among))).dictionary_encode()
         numbers = words.indices.to_numpy().astype(np.int64)
-        _, first, which = np.unique(self.languages.astype(np.int64) * len(words.dictionary) + numbers, return_index=True, return_inverse=True)
+        languages = self.languages if among is None else self.languages[among]
+        _, first, which = np.unique(languages.astype(np.int64) * len(words.dictionary) + numbers, return_index=True, return_inverse=True)
         return first, which, words.dictionary.take(pa.array(numbers[first]))
 
 
+class WordPacking:
+    """Numbers of up to ``longest`` words in few columns of 63 bits, the first word in the highest bits and 0 after the last."""
+
+    def __init__(self, largest: int, longest: int) -> None:
+        bits = max(1, largest.bit_length())
+        each = 63 // bits
+        self.columns = [f"words{k}" for k in range(-(-longest // each))]
+        #: Column and lowest bit of each word.
+        self.places = [(k // each, bits * (min(longest, k // each * each + each) - 1 - k)) for k in range(longest)]
+        self._mask = (1 << bits) - 1
+
+    def numbers(self, batch: pa.RecordBatch) -> list[np.ndarray]:
+        """The first words of all phrases, their second words and so on."""
+        packed = [batch.column(name).to_numpy() for name in self.columns]
+        return [packed[column] >> shift & self._mask for column, shift in self.places]
+
+    def beginnings(self, batch: pa.RecordBatch, rows: np.ndarray, size: int) -> list[np.ndarray]:
+        """The phrases of these rows without the words after the first ``size``."""
+        last, shift = self.places[size - 1]
+        packed = [batch.column(name).to_numpy()[rows] for name in self.columns[: last + 1]]
+        packed[last] = packed[last] >> shift << shift
+        return packed + [np.zeros(len(rows), np.int64)] * (len(self.columns) - len(packed))
+
+
 class Vocabulary:
-    """Numbers from 1 for the frequent words of each language, given as ``lang`` and ``text``."""
+    """Numbers from 1, in the order given, for the frequent words of each language: ``lang`` and ``text``."""
 
-    def __init__(self, words: pa.Table) -> None:
+    def __init__(self, words: pa.Table, filter_bits: int = FILTER_BITS) -> None:
         prints = [ChunkWords(part).fingerprints(1)[1] for part in chunks(words.to_batches(), limit=CHUNK_BYTES)]
         prints = np.concatenate([np.zeros(0, np.uint64), *prints])
-        order = np.argsort(prints)
-        self._prints = prints[order]
-        words = words.take(pa.array(order)).combine_chunks()
+        self._order = np.argsort(prints)
+        self._prints = prints[self._order]
+        self._filter = FingerprintFilter(prints, filter_bits)
         self._languages = pa.concat_arrays(words["lang"].cast(pa.string()).chunks or [pa.array([], pa.string())])
         self._texts = pa.concat_arrays(words["text"].cast(pa.large_binary()).chunks or [pa.array([], pa.large_binary())])
         _, alike = np.unique(prints, return_counts=True)
         self._most_alike = int(alike.max(initial=0))
 
+    def __len__(self) -> int:
+        return len(self._prints)
+
     def numbers(self, words: ChunkWords) -> np.ndarray:
         """The number of each word of a chunk, 0 for words that are not in here."""
-        first, which, texts = words.different()
-        languages = words.language_names.take(pa.array(words.languages[first]))
-        prints = words.fingerprints(1)[1][first]
+        prints = words.fingerprints(1)[1]
+        known = np.flatnonzero(self._filter.holds(prints))
+        first, which, texts = words.different(known)
+        languages = words.language_names.take(pa.array(words.languages[known[first]]))
+        prints = prints[known[first]]
         start = np.searchsorted(self._prints, prints)
         found = np.zeros(len(first), np.int64)
         for k in range(self._most_alike):
             near = np.flatnonzero(start + k < len(self._prints))
             near = near[self._prints[start[near] + k] == prints[near]]
-            at, here = pa.array(start[near] + k), pa.array(near)
+            word = self._order[start[near] + k]
+            at, here = pa.array(word), pa.array(near)
             same = pc.and_(pc.equal(self._texts.take(at), texts.take(here)), pc.equal(self._languages.take(at), languages.take(here)))
-            near = near[same.to_numpy(zero_copy_only=False)]
-            found[near] = start[near] + k + 1
-        return found[which]
+            same = same.to_numpy(zero_copy_only=False)
+            found[near[same]] = word[same] + 1
+        out = np.zeros(len(words.starts), np.int64)
+        out[known] = found[which]
+        return out
 
-    def phrases(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def phrases(self, batches: Iterator[pa.RecordBatch], packing: WordPacking) -> Iterator[pa.RecordBatch]:
         """Counted phrases with their texts in place of the numbers of their words."""
         for batch in batches:
-            numbers = [part for name in batch.schema.names if name.startswith("words") for part in _unpacked(batch.column(name).to_numpy())]
+            numbers = packing.numbers(batch)
             sizes = np.count_nonzero(numbers, axis=0)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
@@ -137,10 +179,6 @@ class Vocabulary:
                 yield _phrase_rows(self._languages.take(words[0]), text, size, counted.column("n"), counted.column("doc_id"))
 
 
-def _unpacked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
 def _phrase_rows(languages: pa.Array, texts: pa.Array, size: int, counts: pa.Array, ids: pa.Array) -> pa.RecordBatch:
     texts = texts.cast(pa.large_string()).cast(pa.string())
     return pa.RecordBatch.from_arrays([languages, texts, pa.array(np.full(len(texts), size, np.int32)), counts, ids], ["lang", "phrase", "size", "n", "doc_id"])
@@ -149,14 +187,11 @@ def _phrase_rows(languages: pa.Array, texts: pa.Array, size: int, counts: pa.Arr
 class FingerprintFilter:
     """A set of fingerprints by their leading bits: it may hold more than was put in, never less."""
 
-    def __init__(self, frequent: DataFrame, size: int) -> None:
+    def __init__(self, prints: np.ndarray, size: int) -> None:
         self._unused = np.uint64(64 - size)
-        bit = F.shiftrightunsigned("print", 64 - size) + 1
-        parts = frequent.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+        bit = np.unique(prints >> self._unused)
         self._bits = np.zeros(1 << (size - 3), np.uint8)
-        for row in parts.toLocalIterator():
-            at = (row["part"] - 1) * len(row["bits"])
-            self._bits[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)[: len(self._bits) - at]
+        np.bitwise_or.at(self._bits, bit >> np.uint64(3), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
 
     def holds(self, prints: np.ndarray) -> np.ndarray:
         bit = prints >> self._unused
@@ -200,8 +235,8 @@ def _counted(found: Iterator[np.ndarray], columns: tuple[str, ...] = ("print",))
             table = pa.table(list(np.concatenate(waiting, axis=1).view(np.int64)), names=list(columns))
             waiting, size = [], 0
             counts = table.group_by(keys, use_threads=False).aggregate([([], "count_all"), *smallest])
-            counts = counts.select([*keys, "count_all", *("doc_id_min" for _ in smallest)])
-            yield from counts.rename_columns([*keys, "n", *("doc_id" for _ in smallest)]).to_batches(HANDED_ON)
+            counts = counts.select([*keys, *("doc_id_min" for _ in smallest), "count_all"])
+            yield from counts.rename_columns([*keys, *("doc_id" for _ in smallest), "n"]).to_batches(HANDED_ON)
 
 
 def _document_ids(batch: pa.RecordBatch) -> np.ndarray:
@@ -226,38 +261,61 @@ def _often(counted: DataFrame, keys: list[str], least: int) -> DataFrame:
     return sums.where((F.col("n") >= least) | (F.col("size") == 0) if "size" in keys else F.col("n") >= least)
 
 
-def _frequent_ngrams(documents: DataFrame, widths: range, vocabulary, pairs, least: int) -> DataFrame:
-    """Phrases of these ``widths``, two or more, that occur ``least`` times; if ``pairs`` are given, only those made of them."""
-    keys = [f"words{k}" for k in range(widths.stop // 2)]
+def _windows(words: ChunkWords, numbers: np.ndarray, ids: np.ndarray, packing: WordPacking) -> np.ndarray:
+    """A column for each frequent word with another behind it: the packed numbers from there on, and the ``doc_id``."""
+    at = words.ngrams(2)
+    goes_on = np.zeros(len(numbers), bool)
+    goes_on[at] = (numbers[at] > 0) & (numbers[at + 1] > 0)
+    at = np.flatnonzero(goes_on)
+    found = np.zeros((len(packing.columns) + 1, len(at)), np.int64)
+    found[-1] = ids[words.rows[at]]
+    window = np.arange(len(at))
+    for column, shift in packing.places:
+        found[column, window] |= numbers[at] << shift
+        more = goes_on[at]
+        at, window = at[more] + 1, window[more]
+    return found
+
+
+def _beginnings(batches: Iterator[pa.RecordBatch], packing: WordPacking, least: int) -> Iterator[pa.RecordBatch]:
+    """Phrases of two or more words that begin ``least`` windows, from sorted windows.
+
+    Those at either end of a batch may go on in another, so they are handed on with any count, to be summed.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        counts, ids = batch.column("n").to_numpy(), batch.column("doc_id").to_numpy()
+        differs = np.zeros(batch.num_rows, bool)
+        differs[0] = True
+        found = []
+        for size, word in enumerate(packing.numbers(batch), 1):
+            differs[1:] |= word[1:] != word[:-1]
+            if size > 1:
+                first = np.flatnonzero(differs)
+                n = np.add.reduceat(counts, first)
+                kept = n >= least
+                kept[[0, -1]] = True
+                kept &= word[first] > 0
+                found.append([*packing.beginnings(batch, first[kept], size), np.minimum.reduceat(ids, first)[kept], n[kept]])
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(found, axis=1)], [*packing.columns, "doc_id", "n"])
+
+
+def _frequent_ngrams(documents: DataFrame, packing: WordPacking, vocabulary, least: int) -> DataFrame:
+    """Phrases of two or more words that occur ``least`` times."""
+    keys = packing.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in chunks(batches, limit=CHUNK_BYTES):
             words = ChunkWords(batch)
-            numbers = vocabulary.value.numbers(words)
-            ids = _document_ids(batch)
-            at, prints = words.fingerprints(2)
-            fine = np.zeros(len(numbers), bool)
-            fine[at] = (numbers[at] > 0) & (numbers[at + 1] > 0)
-            if pairs is not None:
-                fine[at] &= pairs.value.holds(prints)
-            at = np.flatnonzero(fine)
-            for width in range(2, widths.stop):
-                at = at[fine[at + width - 2]]
-                if width in widths:
-                    found = np.zeros((len(keys) + 1, len(at)), np.int64)
-                    for k in range(width):
-                        found[k // 2] |= numbers[at + k] << (0 if k % 2 else 32)
-                    found[-1] = ids[words.rows[at]]
-                    yield found
-
-    schema = ", ".join(f"{c} long" for c in (*keys, "n", "doc_id"))
-    counted = documents.mapInArrow(lambda batches: _counted(run(batches), (*keys, "doc_id")), schema)
-    return _often(counted, keys, least).mapInArrow(lambda batches: vocabulary.value.phrases(batches), _PHRASES)
-
-
-def _pair_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, limit=CHUNK_BYTES):
-        yield pa.RecordBatch.from_arrays([pa.array(ChunkWords(batch).fingerprints(2)[1].view(np.int64))], ["print"])
+            yield _windows(words, vocabulary.value.numbers(words), _document_ids(batch), packing)
+
+    schema = ", ".join(f"{c} long" for c in (*keys, "doc_id", "n"))
+    windows = documents.mapInArrow(lambda batches: _counted(run(batches), (*keys, "doc_id")), schema)
+    # shuffled rows are smaller if the first words stand last
+    windows = windows.select(*reversed(keys), "doc_id", "n").orderBy(*keys)
+    counted = windows.mapInArrow(lambda batches: _beginnings(batches, packing, least), schema)
+    return _often(counted, keys, least).mapInArrow(lambda batches: vocabulary.value.phrases(batches, packing), _PHRASES)
 
 
 def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, filter_bits: int = FILTER_BITS) -> DataFrame:
@@ -274,18 +332,13 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT, longest: in
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     parts = [f"{folder}/words"]
     _often(texts.mapInArrow(lambda batches: _gathered(_words(batches)), _PHRASES), ["lang", "phrase", "size"], least).write.parquet(parts[0])
-    as_texts = ["lang", F.col("phrase").alias("text")]
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(spark.read.parquet(parts[0]).where("size = 1").select(*as_texts).toArrow()))
-    pairs = None
+    words = spark.read.parquet(parts[0]).where("size = 1").select("lang", F.col("phrase").alias("text"), "n").toArrow()
+    # small numbers for common words make smaller rows
+    frequent = Vocabulary(words.sort_by([("n", "descending")]), filter_bits)
+    vocabulary = spark.sparkContext.broadcast(frequent)
     if longest > 1:
-        parts.append(f"{folder}/pairs")
-        _frequent_ngrams(texts, range(2, 3), vocabulary, None, least).write.parquet(parts[-1])
-    if longest > 2:
-        prints = spark.read.parquet(parts[-1]).select(*as_texts).mapInArrow(_pair_prints, "print long")
-        pairs = spark.sparkContext.broadcast(FingerprintFilter(prints, filter_bits))
         parts.append(f"{folder}/longer")
-        _frequent_ngrams(texts, range(3, longest + 1), vocabulary, pairs, least).write.parquet(parts[-1])
-        pairs.unpersist()
+        _frequent_ngrams(texts, WordPacking(len(frequent), longest), vocabulary, least).write.parquet(parts[-1])
     vocabulary.unpersist()
     return spark.read.parquet(*parts)
 

@@ -128,3 +128,47 @@ def test_words_with_equal_fingerprints_are_told_apart(monkeypatch):
     assert [n > 0 for n in got] == [True, True, False, True, True, True, False, True, False]
     assert got[0] == got[4]
     assert len({got[0], got[1], got[3], got[5], got[7]}) == 5
+
+
+def test_no_pass_makes_more_rows_than_the_text_has_words(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(rng.choice(list("abcdefghij"), 50)), "en") for i in range(60)]
+    passes = []
+    plain = type(spark.range(0)).mapInArrow
+
+    def noting(frame, func, schema):
+        passes.append(plain(frame, func, schema))
+        return passes[-1]
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", noting)
+    phrases = co.frequent_phrases(spark.createDataFrame(rows, SCHEMA), least=3)
+    assert phrases.where("size = 5").count() < phrases.where("size = 3").count()
+    assert max(frame.count() for frame in passes) <= 60 * 50
+
+
+@pytest.mark.parametrize("largest", [0, 1, 90_000, 5_000_000, 2**31 - 1])
+def test_packed_words_keep_order_and_beginnings(largest):
+    packing = co.WordPacking(largest, 5)
+    rng = np.random.default_rng(3)
+    numbers = rng.integers(largest // 2, largest + 1, (5, 200))
+    packed = np.zeros((len(packing.columns), 200), np.int64)
+    for (column, shift), word in zip(packing.places, numbers, strict=True):
+        packed[column] |= word << shift
+    batch = pa.RecordBatch.from_arrays(list(map(pa.array, packed)), packing.columns)
+    assert np.array_equal(packing.numbers(batch), numbers)
+    assert np.array_equal(np.lexsort(packed[::-1]), np.lexsort(numbers[::-1]))
+    for size in range(1, 6):
+        cut = pa.RecordBatch.from_arrays(list(map(pa.array, packing.beginnings(batch, np.arange(200), size))), packing.columns)
+        assert np.array_equal(packing.numbers(cut), np.where(np.arange(5)[:, None] < size, numbers, 0))
+
+
+def test_phrases_that_go_on_in_the_next_batch_are_counted_whole(spark):
+    rows = texts(90, 4)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        got = co.collocations(co.frequent_phrases(spark.createDataFrame(rows, SCHEMA), least=6)).drop("doc_id").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(map(tuple, got)) == brute(rows, 6)
