archive_weekly_ingest: read each week's records once, and only stored tests of their dates

Symptom: Every weekly run read its part of the topic twice, and the digests of all tests stored by the runs before it, so the work grew with the square of the number of weeks.
Evidence: With 652,700 messages over 15 weeks, 31 scans read 4.24 million topic rows and 14 scans read 4.59 million digests, which were also shuffled for the join.
Fix: Records are counted and kept once for the tests and the offset ledger. Equal tests have equal dates, so a run compares its tests only with the archive's partitions of those dates; the separate digest table is gone.
Effect: at 1 GB of input CPU 1968 -> 1586 s, shuffle 4.70 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 19.87 -> 10.89 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 4241 -> 4053 s, shuffle 27.17 -> 18.70 GB, spill 0.00 -> 0.00 GB, read 118.83 -> 65.21 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1818 -> 1915 s, shuffle 4.70 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 10.87 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -19,14 +19,21 @@ LEDGER_SCHEMA = "topic string, partition int, first_offset long, last_offset lon
 OFFSETS_PER_BLOCK = 20_000
 
 
-def offset_runs(records: DataFrame) -> DataFrame:
+def counted_records(records: DataFrame) -> DataFrame:
+    """Each record once, with its number of rows and the arrival times of the first and the last of them."""
+    others = [F.first(c).alias(c) for c in records.columns if c not in RECORD_KEY]
+    return records.groupBy(*RECORD_KEY).agg(
+        *others, F.count(F.lit(1)).alias("n_rows"), F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival"))
+
+
+def offset_runs(records: DataFrame, counted: bool = False) -> DataFrame:
     """The runs of the records' offsets, with the rows and the arrival times of each.
 
-    Copies are counted before the offsets are put in order, and that happens in
-    blocks of offsets, so a partition that holds most of the topic is spread over tasks.
+    Copies are counted before the offsets are put in order, unless ``counted_records``
+    has done so, and that happens in blocks of offsets, so a partition that holds most
+    of the topic is spread over tasks.
     """
-    seen = records.groupBy(*RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival"))
+    seen = records if counted else counted_records(records)
     block = F.floor(F.col("offset") / OFFSETS_PER_BLOCK)
     place = F.row_number().over(Window.partitionBy("topic", "partition", block).orderBy("offset"))
     pieces = seen.withColumn("run", F.col("offset") - place).groupBy("topic", "partition", block.alias("block"), "run")
@@ -46,9 +53,9 @@ def merged_runs(runs: DataFrame) -> DataFrame:
         F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")).select(*LEDGER_COLUMNS)
 
 
-def unseen_records(records: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """The records, each once, whose offsets are in no run of ``ledger``."""
-    once = records.dropDuplicates(RECORD_KEY)
+def unseen_records(records: DataFrame, ledger: DataFrame | None = None, counted: bool = False) -> DataFrame:
+    """The records, each once, whose offsets are in no run of ``ledger``; ``counted`` as in ``offset_runs``."""
+    once = records if counted else records.dropDuplicates(RECORD_KEY)
     if ledger is None:
         return once
     blocks = F.sequence(F.floor(F.col("first_offset") / OFFSETS_PER_BLOCK), F.floor(F.col("last_offset") / OFFSETS_PER_BLOCK))

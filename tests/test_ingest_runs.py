@@ -52,3 +52,19 @@ def test_a_failed_run_is_taken_over(spark, scratch, monkeypatch):
     assert R.stored_tests(spark, scratch).count() == 1
     assert R.ingest_run(records, scratch, "y") and not R.ingest_run(records, scratch, "z")
     assert R.stored_tests(spark, scratch).count() == 2
+
+
+def test_a_run_reads_its_records_once_and_finds_late_copies(spark, scratch):
+    sent = [_message("a", "2025-03-01 10:00:00.000", [1.0]), _message("b", "2025-03-08 10:00:00.000", [1.0])]
+    assert R.ingest_run(messages_df(spark, sent), scratch, "x")
+    again = messages_df(spark, ["{", None, *sent, _message("a", "2025-03-09 10:00:00.000", [1.0])])  # the first two offsets are known
+    rows = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        rows.add(1)
+        return row
+
+    assert R.ingest_run(spark.createDataFrame(again.rdd.map(read), again.schema), scratch, "y")
+    assert rows.value == 5
+    log = R.run_log(spark, scratch).select("run", "n_records", "n_rejected", "n_new", "n_resent", "archive_size")
+    assert rows_of(log) == [(0, 2, 0, 2, 0, 2), (1, 3, 0, 1, 2, 3)]

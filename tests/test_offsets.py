@@ -48,6 +48,17 @@ def test_runs_equal_brute_force_in_any_batches(spark, monkeypatch, block):
     assert sorted((r.partition, r.offset) for r in fresh.collect()) == sorted(set(offsets[1::2]) - set(offsets[::2]))
 
 
+def test_counted_records_give_the_same_runs_and_records(spark):
+    offsets = [(0, 1), (0, 2), (0, 2), (0, 9), (None, 3), (None, 3), (1, None), (1, None)]
+    records, ledger = _records(spark, offsets), O.offset_runs(_records(spark, [(0, 2)]))
+    counted = O.counted_records(records)
+    assert counted.count() == 5
+    assert rows_of(O.offset_runs(counted, counted=True)) == rows_of(O.offset_runs(records))
+    columns = ["partition", "offset", "value"]
+    for seen in (None, ledger):
+        assert rows_of(O.unseen_records(counted, seen, counted=True), columns) == rows_of(O.unseen_records(records, seen), columns)
+
+
 def test_a_repeated_step_replaces_its_version(spark, scratch):
     for version in (0, 1, 2, 3, 3, 4):
         before = read_ledger(spark, scratch + "/ledger", version - 1)
