@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reflexa.functions.parsing import utc_date
 from reflexa.operators.ingest import parse_messages
-from reflexa.operators.offsets import merged_runs, offset_runs, unseen_records
+from reflexa.operators.offsets import counted_records, merged_runs, offset_runs, unseen_records
 from reflexa.operators.windows import DEFAULT_SIZE, window_partials
 from reflexa.schemas import RECORD_KEY, TEST_FIELDS
 from reflexa.sources.sinks import read_ledger, write_ledger
@@ -50,17 +50,21 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def each_record_once(messages: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, read_once: bool = False) -> StreamingQuery:
     """Give every batch's records that were never seen before to ``write(records, batch_id)``.
 
     ``write`` must replace what it wrote for the same batch id earlier. The ledger is
     stored last, at ``<checkpoint>-ledger``, so a batch that fails half-way is given again.
+    With ``read_once`` a batch's records are kept until then, not read again for the ledger.
     """
     def take(batch: DataFrame, batch_id: int) -> None:
         seen = read_ledger(batch.sparkSession, f"{checkpoint}-ledger", batch_id - 1)
-        write(unseen_records(batch, seen), batch_id)
-        runs = offset_runs(batch)
+        records = counted_records(batch).persist() if read_once else batch
+        write(unseen_records(records, seen, counted=read_once), batch_id)
+        runs = offset_runs(records, counted=read_once)
         write_ledger(runs if seen is None else merged_runs(runs.unionByName(seen)), f"{checkpoint}-ledger", batch_id)
+        if read_once:
+            records.unpersist()
 
     return _start(messages.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint), available_now)
 
@@ -104,20 +108,23 @@ def ingest(messages: DataFrame, checkpoint: str, archive_path: str | None = None
     neither loses nor repeats a record.
     """
     def write(records: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(records).persist()
+        # the text of valid tests is not kept a second time
+        parsed = parse_messages(records).select(
+            *RECORD_KEY, "timestamp", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "t", "reason").persist()
         tests = valid_test_stream(parsed, ["timestamp"])
         outputs = {path: summarize(tests) for path, summarize in (summaries or {}).items()}
         if rejects_path:
             outputs[rejects_path] = parsed.filter(F.col("reason").isNotNull()).select(
                 *RECORD_KEY, "timestamp", F.col("value").alias("raw"), "reason")
+        for path, frame in outputs.items():
+            frame.write.mode("overwrite").parquet(batch_folder(path, batch_id))
         if archive_path:
+            # last, as it reads the parsed records twice at once, and both would parse them if no output had yet
             dated = tests.drop("timestamp").withColumn("test_date", utc_date(F.col("datetime")))
             cluster_by_date(dated).write.mode("overwrite").partitionBy("test_date").parquet(batch_folder(archive_path, batch_id))
-        for path, frame in outputs.items():
-            frame.write.mode("overwrite").parquet(batch_folder(path, batch_id))
         parsed.unpersist()
 
-    return each_record_once(messages, write, checkpoint, available_now)
+    return each_record_once(messages, write, checkpoint, available_now, read_once=True)
 
 
 def archive_sink(messages: DataFrame, archive_path: str, checkpoint: str, rejects_path: str | None = None,

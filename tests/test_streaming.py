@@ -186,3 +186,22 @@ def test_sums_of_sliding_windows_are_one_row_each(spark, sf0001):
     assert sums.count() == sums.select("window_start").distinct().count()
     halves = window_sums(tests.filter("offset % 2 = 0"), slide="3 seconds").unionByName(window_sums(tests.filter("offset % 2 = 1"), slide="3 seconds"))
     assert same_rows(rows_of(merge_sums(halves)), rows_of(window_stats(tests, slide="3 seconds", stats=("n_tests", "n_samples", "mean_rt"))))
+
+
+def test_a_batch_is_read_once(spark, scratch):
+    sent = [_message("a", "2025-03-01 10:00:00.000", [1.0]), "{", None, _message("b", "2025-03-01 10:00:05.000", [])]
+    records = messages_df(spark, sent)
+    records.union(records.limit(1)).coalesce(1).write.parquet(f"{scratch}/topic")
+    rows = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    stream = message_stream(spark, f"{scratch}/topic").mapInArrow(read, MESSAGE_SCHEMA)
+    J.await_all([J.ingest(stream, f"{scratch}/checkpoint", f"{scratch}/archive", f"{scratch}/rejects", {f"{scratch}/windows": window_partials})])
+    assert rows.value == 5
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/archive").collect()) == [0, 3]
+    assert sorted((r.offset, r.raw) for r in spark.read.parquet(f"{scratch}/rejects").collect()) == [(1, "{"), (2, None)]
+    assert [(r.n_rows, r.last_offset) for r in spark.read.parquet(f"{scratch}/checkpoint-ledger").collect()] == [(5, 3)]
